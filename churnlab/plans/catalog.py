@@ -104,10 +104,10 @@ ONE_HOT_ENCODE_SQL = (
     "WITH " + _CODES_CTE.format(src="bank_customers") + """
 SELECT b.id,
        CASE WHEN geo.code IS NOT NULL THEN
-         list_transform(range(0, CAST(geo.k AS BIGINT) - 1), i -> CASE WHEN i = geo.code THEN 1.0 ELSE 0.0 END::DOUBLE)
+         list_transform(range(0, CAST(geo.k AS BIGINT) - 1), lambda i: CASE WHEN i = geo.code THEN 1.0 ELSE 0.0 END::DOUBLE)
        END AS geography_onehot,
        CASE WHEN gen.code IS NOT NULL THEN
-         list_transform(range(0, CAST(gen.k AS BIGINT) - 1), i -> CASE WHEN i = gen.code THEN 1.0 ELSE 0.0 END::DOUBLE)
+         list_transform(range(0, CAST(gen.k AS BIGINT) - 1), lambda i: CASE WHEN i = gen.code THEN 1.0 ELSE 0.0 END::DOUBLE)
        END AS gender_onehot
 FROM bank_customers AS b
 LEFT JOIN geo ON b.Geography = geo.v
@@ -138,8 +138,8 @@ valid AS (
 
 _ENCODED_SELECT = """
 SELECT b.id, b.Geography, b.Gender, geo.code AS geography_code, gen.code AS gender_code,
-       list_transform(range(0, CAST(geo.k AS BIGINT) - 1), i -> CASE WHEN i = geo.code THEN 1.0 ELSE 0.0 END::DOUBLE) AS geography_onehot,
-       list_transform(range(0, CAST(gen.k AS BIGINT) - 1), i -> CASE WHEN i = gen.code THEN 1.0 ELSE 0.0 END::DOUBLE) AS gender_onehot,
+       list_transform(range(0, CAST(geo.k AS BIGINT) - 1), lambda i: CASE WHEN i = geo.code THEN 1.0 ELSE 0.0 END::DOUBLE) AS geography_onehot,
+       list_transform(range(0, CAST(gen.k AS BIGINT) - 1), lambda i: CASE WHEN i = gen.code THEN 1.0 ELSE 0.0 END::DOUBLE) AS gender_onehot,
        b.CreditScore, b.Age, b.Tenure, b.Balance, b.NumOfProducts, b.HasCrCard, b.IsActiveMember, b.EstimatedSalary
        {extra}
 FROM {src} AS b JOIN geo ON b.Geography = geo.v JOIN gen ON b.Gender = gen.v
