@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.operators import encoding_reports as er
+from churnlab.operators import profile as pf
+from churnlab.operators import runs as rn
+from churnlab.operators import table as tb
 from churnlab.operators.encoding import fit_vocabulary
 from churnlab.operators.split import fold_assignment, holdout_split
 from churnlab.plans.training import fit_unit, prepare, score_encoded
 from churnlab.sources.tables import read_table
-from churnlab.spec import CUSTOMER_SPEC
+from churnlab.spec import CUSTOMER_COLUMNS, CUSTOMER_SPEC
 
 BANK = "bank_customers"
 PENDING = "pending_customers"
@@ -195,3 +198,299 @@ def training_table_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = df.where(F.col("Churned").isin(0, 1))
     out = er.encode_valid(rows, CUSTOMER_SPEC, ["id", "Churned"])
     return out.select("id", "features", F.col("Churned").cast("int").alias("churned"))
+
+
+# --------------------------------------------------------------- table shaping
+
+_ALL = ", ".join(c for c, _ in CUSTOMER_COLUMNS)
+_NUMERIC = [c for c, t in CUSTOMER_COLUMNS if t != "string"]
+_TEXT = [c for c, t in CUSTOMER_COLUMNS if t == "string"]
+_DOUBLE = {c for c, t in CUSTOMER_COLUMNS if t == "double"}
+
+
+def _clean(c: str) -> str:
+    """SQL for a numeric column with NaN read as missing."""
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS DOUBLE) END" if c in _DOUBLE else f"CAST({c} AS DOUBLE)"
+
+
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM bank_customers"
+
+
+def row_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the labelled customer table, every copy counted."""
+    return tb.row_count(bank_customers(spark, tables_dir))
+
+
+SELECT_COLUMNS_SQL = "SELECT CreditScore, Gender, Age, Tenure FROM bank_customers"
+
+
+def select_columns_report(spark: SparkSession, tables_dir: str, names=("CreditScore", "Gender", "Age", "Tenure")) -> DataFrame:
+    """The asked columns in the asked order (names match ignoring case)."""
+    return tb.select_columns(bank_customers(spark, tables_dir), list(names))
+
+
+RENAME_LABEL_SQL = f"SELECT {_ALL.replace('Exited', 'Exited AS Churned')} FROM bank_customers"
+
+
+def rename_label_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled table with Exited renamed Churned."""
+    return tb.rename_label(bank_customers(spark, tables_dir), "exited", "Churned")
+
+
+DROP_COLUMNS_SQL = (
+    "SELECT CreditScore, Geography, Gender, Age, Tenure, Balance, NumOfProducts, HasCrCard, "
+    "IsActiveMember, EstimatedSalary FROM pending_customers"
+)
+
+
+def drop_columns_report(spark: SparkSession, tables_dir: str,
+                        names=("id", "CustomerId", "Surname", "Exited")) -> DataFrame:
+    """Unlabelled customers without identifiers and label (absent names ignored)."""
+    return tb.drop_columns(read_table(spark, tables_dir, PENDING), list(names))
+
+
+HEAD_ROWS_SQL = f"SELECT {_ALL} FROM bank_customers ORDER BY id LIMIT 5"
+
+
+def head_rows_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """First n customer records in id order."""
+    return tb.head_rows(bank_customers(spark, tables_dir), "id", n)
+
+
+TAIL_ROWS_SQL = f"SELECT {_ALL} FROM (SELECT * FROM bank_customers ORDER BY id DESC LIMIT 2) AS t ORDER BY id"
+
+
+def tail_rows_report(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    """Last n customer records in id order."""
+    return tb.tail_rows(bank_customers(spark, tables_dir), "id", n)
+
+
+# ------------------------------------------------------------------- profiling
+
+SUMMARY_STATS_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{c}' AS column_name, count({c}) AS count, avg({_clean(c)}) AS mean, "
+        f"stddev_samp({_clean(c)}) AS stddev, min({_clean(c)}) AS min_value, max({_clean(c)}) AS max_value, "
+        f"CAST(NULL AS VARCHAR) AS min_text, CAST(NULL AS VARCHAR) AS max_text FROM bank_customers"
+        for c in _NUMERIC
+    ]
+    + [
+        f"SELECT '{c}', count({c}), NULL, NULL, NULL, NULL, min({c}), max({c}) FROM bank_customers"
+        for c in _TEXT
+    ]
+)
+
+
+def summary_stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of every column."""
+    return pf.summary_stats(bank_customers(spark, tables_dir))
+
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM bank_customers"
+    for c, _ in CUSTOMER_COLUMNS
+)
+
+
+def null_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls in every column, in one pass."""
+    return pf.null_counts(bank_customers(spark, tables_dir))
+
+
+DISTINCT_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS row_count "
+    f"FROM bank_customers GROUP BY {c}"
+    for c in ("Exited", "Geography", "Gender")
+)
+
+
+def distinct_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct values of the label and the category columns, with row counts."""
+    return pf.distinct_values(bank_customers(spark, tables_dir), ["Exited", "Geography", "Gender"])
+
+
+DROP_DUPLICATES_SQL = f"SELECT DISTINCT {_ALL} FROM bank_customers"
+
+
+def drop_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct customer row once."""
+    return pf.drop_duplicates(bank_customers(spark, tables_dir))
+
+
+DUPLICATE_CHECK_SQL = f"""
+SELECT sum(copies) AS total_rows, count(*) AS distinct_rows, sum(copies) - count(*) AS surplus_rows,
+       count(*) FILTER (WHERE copies > 1) AS repeated_groups, sum(copies) > count(*) AS has_duplicates
+FROM (SELECT count(*) AS copies FROM bank_customers GROUP BY {_ALL}) AS g
+"""
+
+
+def duplicate_check_report(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
+    """Fully repeated rows, identifiers included; raise on request."""
+    return pf.check_duplicates(bank_customers(spark, tables_dir), fail=fail)
+
+
+CORRELATION_VARIABLES = ("CreditScore", "Geography", "Gender", "Age", "Tenure", "Balance", "NumOfProducts",
+                         "HasCrCard", "IsActiveMember", "EstimatedSalary")
+
+
+def _corr_sql() -> str:
+    coded = {c: _clean(c) for c in CORRELATION_VARIABLES}
+    coded["Geography"] = "geo.code"
+    coded["Gender"] = "gen.code"
+    parts = []
+    for a in CORRELATION_VARIABLES:
+        for b in CORRELATION_VARIABLES:
+            x, y = coded[a], coded[b]
+            both = f"({x}) IS NOT NULL AND ({y}) IS NOT NULL"
+            r = (f"CASE WHEN stddev_samp({x}) FILTER (WHERE {both}) > 0 AND stddev_samp({y}) FILTER (WHERE {both}) > 0 "
+                 f"THEN greatest(-1.0, least(1.0, {'1.0' if a == b else f'corr({x}, {y}) FILTER (WHERE {both})'})) END")
+            parts.append(f"SELECT '{a}' AS var_a, '{b}' AS var_b, {r} AS r FROM coded")
+    return (
+        "WITH " + _CODES_CTE.format(src="bank_customers")
+        + ", coded AS (SELECT b.*, geo.code, gen.code FROM bank_customers AS b "
+        "LEFT JOIN geo ON b.Geography = geo.v LEFT JOIN gen ON b.Gender = gen.v)\n"
+        + "\nUNION ALL\n".join(p.replace("geo.code", "coded.code").replace("gen.code", "coded.code_1") for p in parts)
+    )
+
+
+CORRELATION_MATRIX_SQL = _corr_sql()
+
+
+def correlation_matrix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson r between the ten features (categories as frequency codes), label excluded."""
+    df = bank_customers(spark, tables_dir)
+    vocabulary = fit_vocabulary(df, list(CUSTOMER_SPEC.categorical))
+    coded = er.index_codes(df, CUSTOMER_SPEC, vocabulary)
+    variables = coded.select(
+        *[F.col(CUSTOMER_SPEC.code_col(c)).alias(c) if c in CUSTOMER_SPEC.categorical else F.col(c)
+          for c in CORRELATION_VARIABLES]
+    )
+    return pf.correlation_matrix(variables, list(CORRELATION_VARIABLES))
+
+
+LABEL_RATE_BY_CATEGORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS rows, count(Exited) AS labelled, "
+    f"count(*) FILTER (WHERE Exited = 1) AS churned, "
+    f"CASE WHEN count(Exited) > 0 THEN (count(*) FILTER (WHERE Exited = 1)) / count(Exited) END AS rate "
+    f"FROM bank_customers GROUP BY {c}"
+    for c in ("Geography", "Gender")
+)
+
+
+def label_rate_by_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers who left, per value of each category column."""
+    return pf.label_rate(bank_customers(spark, tables_dir), ["Geography", "Gender"], "Exited")
+
+
+def approx_distinct_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct values per column in one bounded-memory pass."""
+    return pf.approx_distinct_counts(bank_customers(spark, tables_dir))
+
+
+QUANTILE_COLUMNS = ("CreditScore", "Age", "Tenure", "Balance", "NumOfProducts", "HasCrCard", "IsActiveMember",
+                    "EstimatedSalary")
+
+
+def approx_quantiles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of the numeric columns, rank error well under 1%."""
+    return pf.approx_quantiles(bank_customers(spark, tables_dir), list(QUANTILE_COLUMNS))
+
+
+FREQUENT_VALUES_SQL = """
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, row_count FROM (
+  SELECT 'CustomerId' AS column_name, row_number() OVER (ORDER BY count(*) DESC, CustomerId) AS rank,
+         CAST(CustomerId AS VARCHAR) AS value, count(*) AS row_count
+  FROM bank_customers WHERE CustomerId IS NOT NULL GROUP BY CustomerId
+  UNION ALL
+  SELECT 'Surname', row_number() OVER (ORDER BY count(*) DESC, Surname), Surname, count(*)
+  FROM bank_customers WHERE Surname IS NOT NULL GROUP BY Surname
+) AS t WHERE rank <= 10
+"""
+
+
+def frequent_values_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Most frequent customer numbers and surnames, exposing placeholder values."""
+    return pf.frequent_values(bank_customers(spark, tables_dir), ["CustomerId", "Surname"], k)
+
+
+def _profile_sql() -> str:
+    parts = []
+    for pos, (c, t) in enumerate(CUSTOMER_COLUMNS, start=1):
+        numeric = t != "string"
+        stats = (f"avg({_clean(c)}), stddev_samp({_clean(c)}), min({_clean(c)}), max({_clean(c)})"
+                 if numeric else "NULL, NULL, NULL, NULL")
+        parts.append(
+            f"SELECT '{c}' AS column_name, {pos} AS position, '{t}' AS data_type, count(*) AS row_count, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(DISTINCT {c}) AS distinct_count, "
+            f"{stats.replace(', ', ' AS mean, ', 1) if numeric else 'NULL AS mean, NULL, NULL, NULL'}, "
+            f"(SELECT sum(copies) - count(*) FROM (SELECT count(*) AS copies FROM bank_customers GROUP BY {_ALL}) AS g) "
+            f"AS duplicate_rows FROM bank_customers"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_JOB_SQL = _profile_sql()
+
+
+def profile_job(spark: SparkSession, tables_dir: str, fail_on_duplicates: bool = False) -> DataFrame:
+    """Per column type, counts, nulls, distinct values and numeric statistics, plus duplicates."""
+    out = pf.column_profile(bank_customers(spark, tables_dir))
+    if fail_on_duplicates:
+        out = out.cache()
+        dup = out.select("duplicate_rows").first()
+        if dup and dup[0] > 0:
+            raise pf.DuplicateRowsError(f"{dup[0]} repeated rows")
+    return out
+
+
+# -------------------------------------------------------------------- run table
+
+RUNS = "model_runs"
+
+TOP_RUNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY v DESC, run_id) AS INTEGER) AS rank, run_id, v AS metric_value, artifact_path
+FROM (
+  SELECT run_id, artifact_path, list_filter(metrics, lambda m: m.key = 'test_roc')[1].value AS v
+  FROM model_runs WHERE experiment = 'attrition_training' AND lifecycle = 'active'
+) AS c WHERE v IS NOT NULL AND NOT isnan(v)
+ORDER BY v DESC, run_id LIMIT 5
+"""
+
+
+def top_runs_report(spark: SparkSession, tables_dir: str, experiment: str = "attrition_training",
+                    metric_name: str = "test_roc", n: int = 5) -> DataFrame:
+    """The best n active runs of an experiment and their model paths."""
+    return rn.top_runs(read_table(spark, tables_dir, RUNS), experiment, metric_name, n)
+
+
+BEST_RUN_PER_EXPERIMENT_SQL = """
+SELECT experiment, arg_min(run_id, (-v, run_id)) AS run_id, max(v) AS test_roc,
+       arg_min(artifact_path, (-v, run_id)) AS artifact_path, count(*) AS candidates
+FROM (
+  SELECT experiment, run_id, artifact_path, list_filter(metrics, lambda m: m.key = 'test_roc')[1].value AS v
+  FROM model_runs WHERE lifecycle = 'active'
+) AS c WHERE v IS NOT NULL AND NOT isnan(v)
+GROUP BY experiment
+"""
+
+
+def best_run_per_experiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every experiment, its best active run by test AUC and the model path."""
+    return rn.best_run_per_experiment(read_table(spark, tables_dir, RUNS))
+
+
+RUN_COMPARISON_SQL = """
+SELECT run_id,
+       TRY_CAST(trim(list_filter(params, lambda p: p.key = 'maxIter')[1].value) AS INTEGER) AS max_iter,
+       TRY_CAST(trim(list_filter(params, lambda p: p.key = 'maxDepth')[1].value) AS INTEGER) AS max_depth,
+       TRY_CAST(trim(list_filter(params, lambda p: p.key = 'stepSize')[1].value) AS DOUBLE) AS step_size,
+       list_filter(metrics, lambda m: m.key = 'test_roc')[1].value AS test_roc,
+       start_time
+FROM model_runs
+WHERE experiment = 'attrition_training' AND lifecycle = 'active' AND status = 'FINISHED'
+"""
+
+
+def run_comparison_report(spark: SparkSession, tables_dir: str, experiment: str = "attrition_training") -> DataFrame:
+    """Finished runs of an experiment side by side: parameters and test AUC."""
+    return rn.run_comparison(read_table(spark, tables_dir, RUNS), experiment)
