@@ -494,3 +494,326 @@ WHERE experiment = 'attrition_training' AND lifecycle = 'active' AND status = 'F
 def run_comparison_report(spark: SparkSession, tables_dir: str, experiment: str = "attrition_training") -> DataFrame:
     """Finished runs of an experiment side by side: parameters and test AUC."""
     return rn.run_comparison(read_table(spark, tables_dir, RUNS), experiment)
+
+
+# ------------------------------------------------------------------ evaluation
+
+AUC_SCORE_COLUMNS = QUANTILE_COLUMNS
+
+ROC_AUC_SQL = (
+    "WITH s AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, {_clean(c)} AS score, Exited AS y FROM bank_customers "
+        f"WHERE Exited IS NOT NULL AND ({_clean(c)}) IS NOT NULL"
+        for c in AUC_SCORE_COLUMNS
+    )
+    + """
+), g AS (
+  SELECT column_name, score, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg
+  FROM s GROUP BY column_name, score
+), c AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY column_name ORDER BY score
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM g
+)
+SELECT column_name, sum(pos) AS positives, sum(neg) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+FROM c GROUP BY column_name
+"""
+)
+
+
+def _scores_long(df: DataFrame) -> DataFrame:
+    labelled = df.where(F.col("Exited").isNotNull())
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("score")) for c in AUC_SCORE_COLUMNS]
+    long = labelled.select(F.col("Exited").alias("y"), F.explode(F.array(*cells)).alias("s")).select("s.*", "y")
+    return long.where(F.col("score").isNotNull() & ~F.isnan("score"))
+
+
+def roc_auc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact AUC of each numeric feature used as a score for the label."""
+    from churnlab.operators.evaluation import auc_by_group
+
+    return auc_by_group(_scores_long(bank_customers(spark, tables_dir)), "score", "y", ["column_name"])
+
+
+def binned_roc_auc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC of each numeric feature from at most 1000 equal-count score bins."""
+    from churnlab.operators.evaluation import binned_auc
+
+    df = bank_customers(spark, tables_dir).where(F.col("Exited").isNotNull())
+    return binned_auc(df, list(AUC_SCORE_COLUMNS), "Exited")
+
+
+STUMP_FEATURES = ("Tenure", "NumOfProducts", "HasCrCard", "IsActiveMember")
+
+GBT_STUMP_SQL = """
+WITH t AS (
+  SELECT * FROM bank_customers
+  WHERE CAST(('0x' || substr(md5('split:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) % 100 < 90
+    AND Tenure IS NOT NULL AND NumOfProducts IS NOT NULL
+    AND HasCrCard IS NOT NULL AND NOT isnan(HasCrCard)
+    AND IsActiveMember IS NOT NULL AND NOT isnan(IsActiveMember) AND Exited IS NOT NULL
+), f AS (
+  SELECT 0 AS o, 'Tenure' AS feature, CAST(Tenure AS DOUBLE) AS v, 2.0 * Exited - 1 AS y FROM t
+  UNION ALL SELECT 1, 'NumOfProducts', CAST(NumOfProducts AS DOUBLE), 2.0 * Exited - 1 FROM t
+  UNION ALL SELECT 2, 'HasCrCard', HasCrCard, 2.0 * Exited - 1 FROM t
+  UNION ALL SELECT 3, 'IsActiveMember', IsActiveMember, 2.0 * Exited - 1 FROM t
+), g AS (
+  SELECT o, feature, v, count(*) AS n, sum(y) AS s FROM f GROUP BY o, feature, v
+), c AS (
+  SELECT o, feature, v,
+         sum(n) OVER (PARTITION BY o ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nl,
+         sum(s) OVER (PARTITION BY o ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sl,
+         lead(v) OVER (PARTITION BY o ORDER BY v) AS nv,
+         sum(n) OVER (PARTITION BY o) AS na, sum(s) OVER (PARTITION BY o) AS sa
+  FROM g
+), k AS (
+  SELECT o, feature, (v + nv) / 2.0 AS threshold, nl, sl, na - nl AS nr, sa - sl AS sr,
+         sl * sl / nl + (sa - sl) * (sa - sl) / (na - nl) AS gain
+  FROM c WHERE nv IS NOT NULL
+)
+SELECT feature, threshold, sl / nl AS left_value, sr / nr AS right_value, nl AS left_rows, nr AS right_rows
+FROM k ORDER BY gain DESC, o, threshold LIMIT 1
+"""
+
+
+def gbt_stump_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First split of a one-tree, depth-1 boosted model on four low-cardinality features."""
+    from churnlab.operators.split import with_side
+    from churnlab.operators.stump import best_stump
+
+    train = with_side(bank_customers(spark, tables_dir), "id").where(F.col("side") == "train")
+    return best_stump(train, list(STUMP_FEATURES), "Exited")
+
+
+# ---------------------------------------------------------------------- models
+
+def _trained(spark: SparkSession, tables_dir: str):
+    prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
+    return prepared, fit_unit(prepared)
+
+
+def gbt_fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trees of the default model fitted on the training rows: index, weight, depth, nodes."""
+    from churnlab.operators.boosting import tree_summary
+    from churnlab.plans.training import gbt_of
+
+    _, unit = _trained(spark, tables_dir)
+    return tree_summary(spark, gbt_of(unit))
+
+
+def gbt_predict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margin, raw prediction, probability and class of every encoded holdout row."""
+    from churnlab.plans.training import gbt_of
+
+    prepared, unit = _trained(spark, tables_dir)
+    scored = gbt_of(unit).transform(prepared.holdout)
+    m = F.col("margin")
+    from churnlab.operators.boosting import margin_of, prediction_of, probability_of
+
+    return scored.select("id", margin_of().alias("margin"), F.col("Churned")).select(
+        "id", "margin", F.array(-m, m).alias("raw_prediction"), probability_of(m).alias("probability"),
+        prediction_of(m).alias("prediction"), F.col("Churned").cast("int").alias("churned"),
+    )
+
+
+def feature_importance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split-gain importance of each input column, one-hot slots summed back to their column."""
+    from churnlab.operators.boosting import importance_by_column
+    from churnlab.operators.encoding import slot_sources
+    from churnlab.plans.training import gbt_of
+
+    prepared, unit = _trained(spark, tables_dir)
+    slots = slot_sources(CUSTOMER_SPEC, prepared.vocabulary)
+    return importance_by_column(spark, gbt_of(unit), slots, list(CUSTOMER_SPEC.features))
+
+
+# ------------------------------------------------------------------------ jobs
+
+def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the default model end to end and record the run (outputs in a fresh shared folder)."""
+    from churnlab.plans import jobs
+    from churnlab.sources.tables import new_run_folder
+
+    out = new_run_folder(spark, "train_job")
+    result = jobs.train_job(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, out, f"{out}/runs")
+    return result.summary
+
+
+def _train_and_save(spark: SparkSession, tables_dir: str, name: str):
+    from churnlab.plans import jobs
+    from churnlab.sources.tables import new_run_folder
+
+    out = new_run_folder(spark, name)
+    result = jobs.train_job(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, f"{out}/train", f"{out}/runs")
+    return out, result
+
+
+_VALID_TRAIN = _VALID_LABELLED.replace(
+    "WHERE CreditScore IS NOT NULL",
+    "WHERE CAST(('0x' || substr(md5('split:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) % 100 < 90\n"
+    "    AND CreditScore IS NOT NULL",
+)
+
+ENCODER_FIT_JOB_SQL = (
+    "WITH " + _VALID_TRAIN + """,
+cats AS (
+  SELECT 'Geography' AS column_name, Geography AS category, count(*) AS row_count FROM valid GROUP BY 2
+  UNION ALL SELECT 'Gender', Gender, count(*) FROM valid GROUP BY 2
+), coded AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, category) - 1 AS INTEGER) AS code,
+         count(*) OVER (PARTITION BY column_name) AS k
+  FROM cats
+)
+SELECT column_name, category, code, row_count, CASE WHEN code < k - 1 THEN code END AS indicator_slot FROM coded
+"""
+)
+
+
+def encoder_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the category encoders on valid training rows, save, reload and report the codes."""
+    from churnlab.plans.serving import fit_and_save_encoders
+    from churnlab.sources.tables import new_run_folder
+
+    out = new_run_folder(spark, "encoder_fit_job")
+    return fit_and_save_encoders(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, f"{out}/encoders")
+
+
+_TRAIN_VOCAB = "WITH " + _VALID_TRAIN + """,
+vocab AS (
+  SELECT DISTINCT 'Geography' AS column_name, Geography AS category FROM valid
+  UNION ALL SELECT DISTINCT 'Gender', Gender FROM valid
+)"""
+
+VOCABULARY_DRIFT_SQL = _TRAIN_VOCAB + """
+SELECT p.column_name, p.value, count(*) AS rows
+FROM (SELECT 'Geography' AS column_name, Geography AS value FROM pending_customers WHERE Geography IS NOT NULL
+      UNION ALL SELECT 'Gender', Gender FROM pending_customers WHERE Gender IS NOT NULL) AS p
+LEFT JOIN vocab ON p.column_name = vocab.column_name AND p.value = vocab.category
+WHERE vocab.category IS NULL
+GROUP BY p.column_name, p.value
+"""
+
+
+def vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category values arriving for scoring that training never saw, with row counts."""
+    from churnlab.plans.serving import training_vocabulary, unseen_values
+
+    vocab = training_vocabulary(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
+    return unseen_values(read_table(spark, tables_dir, PENDING), CUSTOMER_SPEC, vocab)
+
+
+_FIRST_FAILURE_SQL = """
+CASE
+  WHEN CreditScore IS NULL THEN 'CreditScore|null'
+  WHEN Geography IS NULL THEN 'Geography|null'
+  WHEN Geography NOT IN (SELECT category FROM vocab WHERE column_name = 'Geography') THEN 'Geography|unseen'
+  WHEN Gender IS NULL THEN 'Gender|null'
+  WHEN Gender NOT IN (SELECT category FROM vocab WHERE column_name = 'Gender') THEN 'Gender|unseen'
+  WHEN Age IS NULL THEN 'Age|null' WHEN isnan(Age) THEN 'Age|nan'
+  WHEN Tenure IS NULL THEN 'Tenure|null'
+  WHEN Balance IS NULL THEN 'Balance|null' WHEN isnan(Balance) THEN 'Balance|nan'
+  WHEN NumOfProducts IS NULL THEN 'NumOfProducts|null'
+  WHEN HasCrCard IS NULL THEN 'HasCrCard|null' WHEN isnan(HasCrCard) THEN 'HasCrCard|nan'
+  WHEN IsActiveMember IS NULL THEN 'IsActiveMember|null' WHEN isnan(IsActiveMember) THEN 'IsActiveMember|nan'
+  WHEN EstimatedSalary IS NULL THEN 'EstimatedSalary|null' WHEN isnan(EstimatedSalary) THEN 'EstimatedSalary|nan'
+END
+"""
+
+SCORE_INPUT_VALIDATION_SQL = _TRAIN_VOCAB + f"""
+, f AS (SELECT DISTINCT id, {_FIRST_FAILURE_SQL} AS failure FROM pending_customers)
+SELECT id, split_part(failure, '|', 1) AS column_name, split_part(failure, '|', 2) AS reason
+FROM f WHERE failure IS NOT NULL
+"""
+
+
+def score_input_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlabelled rows that the saved encoders cannot encode, with the first reason."""
+    from churnlab.plans.serving import fit_and_save_encoders_unit
+    from churnlab.plans import jobs
+
+    encoders = fit_and_save_encoders_unit(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC)
+    return jobs.score_input_validation(read_table(spark, tables_dir, PENDING), CUSTOMER_SPEC, encoders)
+
+
+INFERENCE_TABLE_SQL = _TRAIN_VOCAB.replace("SELECT DISTINCT 'Geography' AS column_name, Geography AS category FROM valid\n  UNION ALL SELECT DISTINCT 'Gender', Gender FROM valid", "SELECT 'Geography' AS column_name, Geography AS category, count(*) AS n FROM valid GROUP BY 2\n  UNION ALL SELECT 'Gender', Gender, count(*) FROM valid GROUP BY 2") + f""",
+geo AS (SELECT category AS v, CAST(row_number() OVER (ORDER BY n DESC, category) - 1 AS DOUBLE) AS code,
+               count(*) OVER () AS k FROM vocab WHERE column_name = 'Geography'),
+gen AS (SELECT category AS v, CAST(row_number() OVER (ORDER BY n DESC, category) - 1 AS DOUBLE) AS code,
+               count(*) OVER () AS k FROM vocab WHERE column_name = 'Gender'),
+ok AS (SELECT * FROM pending_customers WHERE ({_FIRST_FAILURE_SQL}) IS NULL),
+enc AS ({_ENCODED_SELECT.format(src="ok", extra="")})
+SELECT id, {_FEATURES_ARRAY} AS features FROM enc
+"""
+
+
+def inference_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlabelled customers encoded with the saved encoders, ready for scoring."""
+    from churnlab.plans.serving import fit_and_save_encoders_unit
+    from churnlab.plans import jobs
+
+    encoders = fit_and_save_encoders_unit(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC)
+    rows = tb.drop_columns(read_table(spark, tables_dir, PENDING), ["CustomerId", "Surname", "Exited"])
+    return jobs.inference_table(rows, CUSTOMER_SPEC, encoders)
+
+
+def batch_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every unlabelled customer with a unit saved by training."""
+    from churnlab.plans import jobs
+
+    out, result = _train_and_save(spark, tables_dir, "batch_score_job")
+    scores_path, _ = jobs.batch_score(spark, read_table(spark, tables_dir, PENDING), CUSTOMER_SPEC,
+                                      result.unit_path, f"{out}/score")
+    return spark.read.parquet(scores_path)
+
+
+def score_distribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored unlabelled customers per tenth of the probability of leaving."""
+    from churnlab.plans import jobs
+
+    return jobs.score_distribution(spark, batch_score_job(spark, tables_dir))
+
+
+def model_persist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the holdout from the unit in memory and after a save and load: identical."""
+    from churnlab.plans import jobs
+    from churnlab.plans.training import score_encoded
+    from churnlab.sources.tables import new_run_folder
+
+    prepared, unit = _trained(spark, tables_dir)
+    path = f"{new_run_folder(spark, 'model_persist')}/unit"
+    jobs.save_unit(spark, unit, path)
+    loaded = jobs.load_unit(path)
+    rows = prepared.holdout.dropDuplicates(["id"])
+    before = score_encoded(unit, rows, ["id"]).select("id", F.col("probability").alias("probability_before"))
+    after = score_encoded(loaded, rows, ["id"]).select("id", F.col("probability").alias("probability_after"))
+    both = before.join(after, "id")
+    return both.withColumn("equal", F.col("probability_before") == F.col("probability_after"))
+
+
+def encoded_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The encoded holdout written to Parquet and read back with its slot metadata."""
+    from churnlab.plans.jobs import encoded_holdout_table
+    from churnlab.sources.tables import new_run_folder, write_parquet
+
+    prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
+    path = f"{new_run_folder(spark, 'encoded_holdout')}/holdout"
+    write_parquet(encoded_holdout_table(prepared), path, "errorifexists")
+    back = spark.read.parquet(path)
+    from pyspark.ml.functions import vector_to_array
+
+    return back.select("id", vector_to_array("features").alias("features"), "churned")
+
+
+def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluate the default model on the holdout and append its run record to a run table."""
+    from churnlab.plans.serving import evaluate_and_record
+    from churnlab.sources.tables import new_run_folder, write_parquet
+
+    out = new_run_folder(spark, "run_metrics")
+    runs_path = f"{out}/runs"
+    write_parquet(read_table(spark, tables_dir, RUNS), runs_path, "errorifexists")
+    prepared, unit = _trained(spark, tables_dir)
+    return evaluate_and_record(spark, prepared, unit, f"{out}/unit", runs_path)

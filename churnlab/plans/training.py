@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,7 +108,16 @@ def fit_unit(prepared: PreparedData, **params) -> PipelineModel:
 
 
 def gbt_of(unit: PipelineModel):
-    return unit.stages[-1]
+    """The boosted-tree stage of a unit."""
+    for stage in unit.stages:
+        if isinstance(stage, GBTClassificationModel):
+            return stage
+    raise ValueError("unit holds no boosted-tree model")
+
+
+def encoder_of(unit: PipelineModel) -> PipelineModel:
+    """The encoding stages of a unit, without the model."""
+    return PipelineModel(stages=[s for s in unit.stages if not isinstance(s, GBTClassificationModel)])
 
 
 def score_encoded(unit: PipelineModel, encoded: DataFrame, keep: list[str]) -> DataFrame:

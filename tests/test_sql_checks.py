@@ -33,6 +33,12 @@ CHECKS = [
     (catalog.top_runs_report, catalog.TOP_RUNS_SQL),
     (catalog.best_run_per_experiment_report, catalog.BEST_RUN_PER_EXPERIMENT_SQL),
     (catalog.run_comparison_report, catalog.RUN_COMPARISON_SQL),
+    (catalog.roc_auc_report, catalog.ROC_AUC_SQL),
+    (catalog.gbt_stump_report, catalog.GBT_STUMP_SQL),
+    (catalog.encoder_fit_job, catalog.ENCODER_FIT_JOB_SQL),
+    (catalog.vocabulary_drift, catalog.VOCABULARY_DRIFT_SQL),
+    (catalog.score_input_validation, catalog.SCORE_INPUT_VALIDATION_SQL),
+    (catalog.inference_table, catalog.INFERENCE_TABLE_SQL),
 ]
 
 
