@@ -817,3 +817,38 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_parquet(read_table(spark, tables_dir, RUNS), runs_path, "errorifexists")
     prepared, unit = _trained(spark, tables_dir)
     return evaluate_and_record(spark, prepared, unit, f"{out}/unit", runs_path)
+
+
+# ------------------------------------------------------------------ CSV export
+
+CSV = "customer_csv"
+
+
+def csv_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw CSV export lines read by their headers into the typed customer table.
+
+    Writes the typed rows and the quarantined lines as Parquet in a fresh shared
+    folder and returns the typed table read back.
+    """
+    from churnlab.sources.csv_export import ingest
+    from churnlab.sources.tables import new_run_folder, write_parquet
+
+    out = new_run_folder(spark, "csv_ingest_job")
+    rows, quarantine = ingest(read_table(spark, tables_dir, CSV), CUSTOMER_COLUMNS)
+    write_parquet(rows, f"{out}/customers")
+    write_parquet(quarantine, f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/customers")
+
+
+def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV lines that cannot become customer rows, with the reason."""
+    from churnlab.sources.csv_export import ingest
+
+    return ingest(read_table(spark, tables_dir, CSV), CUSTOMER_COLUMNS)[1]
+
+
+def schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exported column's position, name and type inferred from the CSV text."""
+    from churnlab.sources.csv_export import infer_schema
+
+    return infer_schema(read_table(spark, tables_dir, CSV))
