@@ -852,3 +852,24 @@ def schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnlab.sources.csv_export import infer_schema
 
     return infer_schema(read_table(spark, tables_dir, CSV))
+
+
+# ------------------------------------------------------------ scoring requests
+
+REQUESTS = "score_requests"
+
+
+def request_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per record of every valid JSON scoring request."""
+    from churnlab.sources.requests import decode_requests
+    from churnlab.spec import feature_types
+
+    return decode_requests(read_table(spark, tables_dir, REQUESTS), feature_types(CUSTOMER_SPEC))
+
+
+def request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scoring request that cannot be decoded, with the first reason."""
+    from churnlab.sources.requests import rejected_requests
+    from churnlab.spec import feature_types
+
+    return rejected_requests(read_table(spark, tables_dir, REQUESTS), feature_types(CUSTOMER_SPEC))

@@ -99,3 +99,9 @@ CUSTOMER_COLUMNS = (
     ("EstimatedSalary", "double"),
     ("Exited", "int"),
 )
+
+
+def feature_types(spec: FeatureSpec, columns=CUSTOMER_COLUMNS) -> list[tuple[str, str]]:
+    """(feature, type) in slot order, types taken from a column listing."""
+    types = dict(columns)
+    return [(c, types[c]) for c in spec.features]
