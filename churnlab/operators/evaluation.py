@@ -10,7 +10,8 @@ becomes one row.  The running count ``neg_below`` then needs an order over the
 distinct scores; instead of one window over the whole group (one task), scores are
 cut into equal-width buckets per group.  Bucket totals (at most groups x buckets
 rows) are accumulated on a small table and broadcast back, and the running count
-inside a bucket is a window over that bucket only.
+inside a bucket is a window over that bucket only.  The per-score counts are
+checkpointed (reliably, to ``spark.checkpoint.dir``) because four steps read them.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ def auc_by_group(df: DataFrame, score: str, label: str, groups: list[str] | tupl
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).cast("long").alias("neg"),
     )
+    # The per-score counts feed four steps below; writing them once to the shared
+    # checkpoint folder keeps the (possibly costly) scoring plan from running again.
+    per_score = per_score.checkpoint(eager=True)
     # Equal-width buckets over each group's score range; floor() keeps the order.
     ranges = per_score.groupBy(*keys).agg(F.min("score").alias("lo"), F.max("score").alias("hi"))
     width = F.col("hi") - F.col("lo")

@@ -873,3 +873,73 @@ def request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnlab.spec import feature_types
 
     return rejected_requests(read_table(spark, tables_dir, REQUESTS), feature_types(CUSTOMER_SPEC))
+
+
+# ---------------------------------------------------------------------- tuning
+
+def grid_search_cv(spark: SparkSession, tables_dir: str, method: str = "prefix") -> DataFrame:
+    """Every fold AUC of the 54-setting grid.
+
+    Each (setting, fold) AUC is that of a model fitted on the other two folds.
+    By default the n-tree models are read off the 9-tree fits (the same models,
+    18 fits); ``method="refit"`` fits all 162 separately.
+    """
+    from churnlab.operators.tuning import cross_validate
+
+    prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
+    train = prepared.train.select("id", "features", F.col("Churned").alias("label"))
+    return cross_validate(train, "id", "label", method=method, parallelism=8)
+
+
+def search_results_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and population deviation of fold AUC per setting, in grid order."""
+    from churnlab.operators.tuning import search_results
+
+    return search_results(grid_search_cv(spark, tables_dir)).drop("grid_order")
+
+
+def prefix_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search results from 18 fits, scoring every tree-count prefix of each."""
+    from churnlab.operators.tuning import cross_validate, search_results
+
+    prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
+    train = prepared.train.select("id", "features", F.col("Churned").alias("label"))
+    return search_results(cross_validate(train, "id", "label", method="prefix", parallelism=8)).drop("grid_order")
+
+
+def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best setting by mean fold AUC, refitted on all training rows, with its holdout AUC."""
+    from churnlab.plans.jobs import save_unit
+    from churnlab.plans.tuning_jobs import tune
+    from churnlab.sources.tables import new_run_folder
+
+    prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
+    result = tune(prepared)
+    save_unit(spark, result.unit, f"{new_run_folder(spark, 'best_model')}/model")
+    counts = prepared.counts()
+    b = result.best
+    return spark.createDataFrame(
+        [(b["maxIter"], b["maxDepth"], b["stepSize"], b["mean_auc"], result.holdout_auc, counts["train_rows"],
+          counts["holdout_rows"])],
+        "max_iter int, max_depth int, step_size double, mean_auc double, holdout_auc double, train_rows bigint, "
+        "holdout_rows bigint",
+    )
+
+
+def tune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune the attrition model: ranked settings of the search; the best is refitted and recorded."""
+    from churnlab.plans import tuning_jobs
+    from churnlab.sources.tables import new_run_folder
+
+    out = new_run_folder(spark, "tune_job")
+    result = tuning_jobs.tune_job(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, out, f"{out}/runs")
+    return result.ranked.select("max_iter", "max_depth", "step_size", "mean_auc", "std_auc", "rank")
+
+
+def train_and_tune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw labelled customers to a tuned, saved model with its holdout AUC and path."""
+    from churnlab.plans import tuning_jobs
+    from churnlab.sources.tables import new_run_folder
+
+    out = new_run_folder(spark, "train_and_tune_job")
+    return tuning_jobs.train_and_tune_job(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, out)
