@@ -943,3 +943,48 @@ def train_and_tune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = new_run_folder(spark, "train_and_tune_job")
     return tuning_jobs.train_and_tune_job(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, out)
+
+
+# ------------------------------------------------------------------- streaming
+
+def _request_source(spark: SparkSession, tables_dir: str):
+    """A file-stream source over the requests table, and its schema."""
+    path = f"{tables_dir.rstrip('/')}/{REQUESTS}.parquet"
+    # A file stream reads a folder or a pattern; a pattern matches the one table file.
+    return f"{path[:-1]}[{path[-1]}]", read_table(spark, tables_dir, REQUESTS).schema
+
+
+def request_decode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring requests decoded as a stream into typed records (rejects to their own output)."""
+    from churnlab.sources.tables import new_run_folder
+    from churnlab.spec import feature_types
+    from churnlab.streaming import scoring_stream as ss
+
+    out = new_run_folder(spark, "request_decode_stream")
+    source, schema = _request_source(spark, tables_dir)
+    ss.decode_stream(spark, source, schema, feature_types(CUSTOMER_SPEC), f"{out}/out", f"{out}/checkpoint")
+    return ss.read_output(spark, f"{out}/out", "records", ss.RECORD_COLUMNS)
+
+
+def stream_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring requests scored as they arrive with a unit saved by training."""
+    from churnlab.spec import feature_types
+    from churnlab.streaming import scoring_stream as ss
+
+    out, result = _train_and_save(spark, tables_dir, "stream_score_job")
+    source, schema = _request_source(spark, tables_dir)
+    ss.score_stream(spark, source, schema, feature_types(CUSTOMER_SPEC), list(CUSTOMER_SPEC.categorical),
+                    result.unit_path, f"{out}/out", f"{out}/checkpoint")
+    return ss.read_output(spark, f"{out}/out", "scores", ss.SCORE_COLUMNS)
+
+
+def stream_score_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly requests, scored records and rejects per channel over the scoring stream."""
+    from churnlab.spec import feature_types
+    from churnlab.streaming import scoring_stream as ss
+
+    out, result = _train_and_save(spark, tables_dir, "stream_score_monitor")
+    source, schema = _request_source(spark, tables_dir)
+    ss.monitor_stream(spark, source, schema, feature_types(CUSTOMER_SPEC), list(CUSTOMER_SPEC.categorical),
+                      result.unit_path, f"{out}/out", f"{out}/checkpoint")
+    return ss.monitor_totals(ss.read_output(spark, f"{out}/out", "monitor", ss.MONITOR_PARTS))
