@@ -120,33 +120,41 @@ def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
 
     Each pair uses the rows where both are non-null and not NaN.  r is null for
     fewer than two such rows or a constant variable; it is clipped to [-1, 1] and
-    exactly 1 on the diagonal.  All pairs come from one aggregation.
+    exactly 1 on the diagonal.  Every row emits one (pair, x, y) cell per
+    unordered pair, and one grouped aggregation (combined partially on each
+    partition) gives all pairs at once.
     """
-    clean = {v: valid_number(df, v).cast("double") for v in variables}
-    aggs = []
-    pairs = []
-    for i, a in enumerate(variables):
-        for j, b in enumerate(variables):
-            if j < i:
-                continue
-            both = clean[a].isNotNull() & clean[b].isNotNull()
-            x = F.when(both, clean[a])
-            y = F.when(both, clean[b])
-            cov = F.covar_samp(x, y)
-            r = F.try_divide(cov, F.stddev_samp(x) * F.stddev_samp(y))
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            aggs.append(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias(f"r_{i}_{j}"))
-            pairs.append((i, j))
-    row = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        structs.append(F.struct(F.lit(variables[i]).alias("var_a"), F.lit(variables[j]).alias("var_b"),
-                                F.col(f"r_{i}_{j}").alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(variables[j]).alias("var_a"), F.lit(variables[i]).alias("var_b"),
-                                    F.col(f"r_{i}_{j}").alias("r")))
-    return row.select(_stack(structs)).select("r.*")
+    clean = [valid_number(df, v).cast("double").alias(f"v{i}") for i, v in enumerate(variables)]
+    pairs = [(i, j) for i in range(len(variables)) for j in range(i, len(variables))]
+    cells = df.select(*clean).select(
+        F.explode(F.array(*[
+            F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(f"v{i}").alias("x"), F.col(f"v{j}").alias("y"))
+            for i, j in pairs
+        ])).alias("c")
+    ).select("c.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = cells.groupBy("a", "b").agg(
+        F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")
+    )
+    r = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
+    r = F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    )
+    names = F.array(*[F.lit(v) for v in variables])
+    spark = df.sparkSession
+    all_pairs = spark.createDataFrame([(i, j) for i, j in pairs], "a int, b int")
+    # At most one row per unordered pair on each side.
+    found = all_pairs.join(F.broadcast(stats.select("a", "b", r.alias("r"))), ["a", "b"], "left")
+    mirrored = found.select(
+        F.posexplode(F.array(
+            F.struct(F.col("a").alias("i"), F.col("b").alias("j")),
+            F.struct(F.col("b").alias("i"), F.col("a").alias("j")),
+        )).alias("k", "p"), "r", "a", "b",
+    ).where((F.col("a") != F.col("b")) | (F.col("k") == 0))
+    return mirrored.select(
+        F.element_at(names, F.col("p.i") + 1).alias("var_a"),
+        F.element_at(names, F.col("p.j") + 1).alias("var_b"),
+        "r",
+    )
 
 
 def label_rate(df: DataFrame, columns: list[str], label: str) -> DataFrame:

@@ -19,7 +19,7 @@ from churnlab.operators.encoding import fit_vocabulary
 from churnlab.operators.split import fold_assignment, holdout_split
 from churnlab.plans.training import fit_unit, prepare, score_encoded
 from churnlab.sources.tables import read_table
-from churnlab.spec import CUSTOMER_COLUMNS, CUSTOMER_SPEC
+from churnlab.spec import CUSTOMER_COLUMNS, CUSTOMER_SPEC, FeatureSpec
 
 BANK = "bank_customers"
 PENDING = "pending_customers"
@@ -988,3 +988,35 @@ def stream_score_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     ss.monitor_stream(spark, source, schema, feature_types(CUSTOMER_SPEC), list(CUSTOMER_SPEC.categorical),
                       result.unit_path, f"{out}/out", f"{out}/checkpoint")
     return ss.monitor_totals(ss.read_output(spark, f"{out}/out", "monitor", ss.MONITOR_PARTS))
+
+
+# ----------------------------------------------------------------- experiments
+
+ABLATIONS = {
+    "all": (),
+    "no_balance": ("Balance",),
+    "no_geography": ("Geography",),
+    "no_balance_no_geography": ("Balance", "Geography"),
+}
+
+
+def ablation_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout AUC with and without the correlated Balance and Geography features."""
+    from churnlab.plans.experiments import ablation_study as run
+
+    return run(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, ABLATIONS)
+
+
+# Documents with quality labels: key doc_id, categories lang and source, number n_chars.
+DOCUMENT_SPEC = FeatureSpec(
+    key="doc_id", label="quality", features=("lang", "source", "n_chars"), categorical=("lang", "source")
+)
+
+
+def document_quality_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training job on a second schema: documents joined to their quality labels."""
+    from churnlab.plans.experiments import train_summary
+
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "n_chars")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    return train_summary(spark, documents.join(labels, "doc_id"), DOCUMENT_SPEC)

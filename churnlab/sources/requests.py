@@ -101,10 +101,15 @@ def judge(requests: DataFrame, features: list[tuple[str, str]], payload: str = "
 
 
 def explode_records(judged: DataFrame, features: list[tuple[str, str]], keep: list[str]) -> DataFrame:
-    """One row per record of each valid request: ``keep`` columns, position and features."""
-    valid = judged.where(F.col("reason").isNull())
+    """One row per record of each valid request: ``keep`` columns, position and features.
+
+    Rejected requests explode an empty (null) array instead of being filtered:
+    a filter on ``reason`` would be pushed below the projections that compute
+    it and repeat all of the JSON parsing inside the filter.
+    """
     zipped = F.arrays_zip(*[F.col(f"_typed_{n}").alias(n) for n, _ in features])
-    exploded = valid.select(*keep, F.posexplode(zipped).alias("position", "r"))
+    records = F.when(F.col("reason").isNull(), zipped)
+    exploded = judged.select(*keep, F.posexplode(records).alias("position", "r"))
     return exploded.select(*keep, F.col("position").cast("int"), *[F.col(f"r.{n}").alias(n) for n, _ in features])
 
 
@@ -118,4 +123,16 @@ def rejected_requests(requests: DataFrame, features: list[tuple[str, str]], key:
                       extra: list[str] = ("channel",)) -> DataFrame:
     """One row per distinct invalid request: key, extra columns and the first reason."""
     judged = judge(requests.dropDuplicates([key]), features)
-    return judged.where(F.col("reason").isNotNull()).select(key, *extra, "reason")
+    return only_rejected(judged, [key, *extra])
+
+
+def only_rejected(judged: DataFrame, keep: list[str]) -> DataFrame:
+    """Rejected requests with their reason.
+
+    Selected through a one-element generator rather than a filter, for the same
+    reason as in :func:`explode_records`: the optimizer would copy the whole
+    reason expression into a pushed-down filter.
+    """
+    row = F.struct(*[F.col(c) for c in keep], F.col("reason"))
+    picked = judged.select(F.explode(F.when(F.col("reason").isNotNull(), F.array(row))).alias("r"))
+    return picked.select("r.*")

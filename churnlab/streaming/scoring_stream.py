@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from churnlab.operators.boosting import add_scores
 from churnlab.operators.encoding import vocabulary_of
-from churnlab.sources.requests import explode_records, judge
+from churnlab.sources.requests import explode_records, judge, only_rejected
 from churnlab.sources.tables import path_exists
 
 
@@ -107,8 +107,7 @@ def decode_stream(spark: SparkSession, source: str, schema: T.StructType, featur
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = judge(batch, features).persist()
         _write_batch(explode_records(judged, features, [settings.key]), out_dir, "records", batch_id)
-        _write_batch(judged.where(F.col("reason").isNotNull()).select(settings.key, settings.channel, "reason"),
-                     out_dir, "rejects", batch_id)
+        _write_batch(only_rejected(judged, [settings.key, settings.channel]), out_dir, "rejects", batch_id)
         judged.unpersist()
 
     _run(request_stream(spark, source, schema, settings), handle, checkpoint)
@@ -131,8 +130,7 @@ def score_stream(spark: SparkSession, source: str, schema: T.StructType, feature
         scores = add_scores(unit.transform(explode_records(judged, features, [settings.key])),
                             [settings.key, "position"]).select(settings.key, "position", "probability", "prediction")
         _write_batch(scores, out_dir, "scores", batch_id)
-        _write_batch(judged.where(F.col("reason").isNotNull()).select(settings.key, settings.channel, "reason"),
-                     out_dir, "rejects", batch_id)
+        _write_batch(only_rejected(judged, [settings.key, settings.channel]), out_dir, "rejects", batch_id)
         judged.unpersist()
 
     _run(request_stream(spark, source, schema, settings), handle, checkpoint)
