@@ -75,3 +75,16 @@ def first_failure(
     if name is None:
         return F.lit(None).cast("string"), F.lit(None).cast("string")
     return name, reason
+
+
+def select_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition``, as ``columns``, without a ``Filter`` operator.
+
+    When ``condition`` reads a column computed by a costly expression (JSON or
+    CSV parsing), Catalyst pushes a filter below the projection and repeats the
+    expression inside the filter.  A one-element generator is not pushed, so the
+    costly value is computed once per row.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    picked = df.select(F.explode(F.when(condition, F.array(row))).alias("_row"))
+    return picked.select("_row.*")

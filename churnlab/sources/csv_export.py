@@ -15,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlab.functions.columns import select_where
+
 # A comma splits fields only when an even number of quotes follows it.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+FIELD_SPLIT = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TYPES = ("int", "bigint")
@@ -58,41 +60,59 @@ def classify(lines: DataFrame) -> DataFrame:
     return joined.withColumn("kind", kind)
 
 
+def _bad_number(value: Column, dtype: Column) -> Column:
+    """True when a trimmed, non-empty field is not a number of the column's type."""
+    filled = value.isNotNull() & (value != "")
+    pattern = F.when(dtype == "double", value.rlike(DECIMAL_TEXT) | (value == "NaN")).otherwise(
+        value.rlike(INTEGER_TEXT)
+    )
+    fits = (
+        F.when(dtype == "int", value.try_cast("int").isNotNull())
+        .when(dtype == "bigint", value.try_cast("bigint").isNotNull())
+        .otherwise(value.try_cast("double").isNotNull())
+    )
+    return filled & ~(pattern & fits)
+
+
 def parse_customers(lines: DataFrame, columns: tuple[tuple[str, str], ...]) -> DataFrame:
     """Data lines with typed columns, plus ``reason`` (field_count or bad_number) when rejected.
 
-    Fields are unquoted and trimmed once per line with one higher-order function
-    over the field array, then picked out by header position, which keeps the
-    generated code small however many columns the export has.
+    Fields are unquoted and trimmed once per line with higher-order functions
+    over the field array, picked out by header position, and checked in one
+    more higher-order expression; this keeps the generated code small however
+    many columns the export has.
     """
+    numeric = [(name, dtype) for name, dtype in columns if dtype != "string"]
+    positions = F.array(*[F.array_position(F.col("header_names"), F.lit(n.lower())).cast("int") for n, _ in numeric])
     data = classify(lines).where(F.col("kind") == "data").select(
         "file_name", "line_no", "line", "header_names",
         (F.size("fields") != F.size("header_names")).alias("_count_bad"),
         F.transform("fields", unquote).alias("_values"),
     )
-    data = data.withColumn("_trimmed", F.transform("_values", lambda v: F.trim(v)))
+    data = data.select(
+        "*",
+        F.transform(positions, lambda p: F.when(p > 0, F.trim(F.try_element_at(F.col("_values"), p)))).alias("_nums"),
+    )
+    kinds = F.array(*[F.lit(d) for _, d in numeric])
+    data = data.select("*", F.exists(F.zip_with("_nums", kinds, _bad_number), lambda b: b).alias("_num_bad"))
     out = [F.col("file_name"), F.col("line_no"), F.col("line")]
-    any_bad = F.lit(False)
+    index = {n: i for i, (n, _) in enumerate(numeric)}
     for name, dtype in columns:
-        pos = F.array_position(F.col("header_names"), F.lit(name.lower())).cast("int")
         if dtype == "string":
+            pos = F.array_position(F.col("header_names"), F.lit(name.lower())).cast("int")
             out.append(F.when(pos > 0, F.try_element_at(F.col("_values"), pos)).alias(name))
-            continue
-        t = F.when(pos > 0, F.try_element_at(F.col("_trimmed"), pos))
-        pattern = t.rlike(INTEGER_TEXT) if dtype in INTEGER_TYPES else (t.rlike(DECIMAL_TEXT) | (t == "NaN"))
-        typed = t.try_cast(dtype)
-        filled = t.isNotNull() & (t != "")
-        out.append(F.when(filled & pattern, typed).alias(name))
-        any_bad = any_bad | (filled & (~pattern | typed.isNull()))
-    reason = F.when(F.col("_count_bad"), F.lit("field_count")).when(any_bad, F.lit("bad_number"))
+        else:
+            value = F.get(F.col("_nums"), index[name])
+            out.append(F.when(value != "", value).try_cast(dtype).alias(name))
+    reason = F.when(F.col("_count_bad"), F.lit("field_count")).when(F.col("_num_bad"), F.lit("bad_number"))
     return data.select(*out, reason.alias("reason"))
 
 
 def ingest(lines: DataFrame, columns: tuple[tuple[str, str], ...]) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined lines) under a declared schema; no type inference."""
     parsed = parse_customers(lines, columns)
-    rows = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *[c for c, _ in columns])
-    quarantine = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    rows = select_where(parsed, F.col("reason").isNull(), ["file_name", "line_no", *[c for c, _ in columns]])
+    quarantine = select_where(parsed, F.col("reason").isNotNull(), ["file_name", "line_no", "line", "reason"])
     return rows, quarantine
 
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlab.functions.columns import select_where
+
 REASONS = ("malformed_json", "no_data", "missing_feature", "ragged", "empty", "null_element", "wrong_type")
 
 
@@ -127,12 +129,5 @@ def rejected_requests(requests: DataFrame, features: list[tuple[str, str]], key:
 
 
 def only_rejected(judged: DataFrame, keep: list[str]) -> DataFrame:
-    """Rejected requests with their reason.
-
-    Selected through a one-element generator rather than a filter, for the same
-    reason as in :func:`explode_records`: the optimizer would copy the whole
-    reason expression into a pushed-down filter.
-    """
-    row = F.struct(*[F.col(c) for c in keep], F.col("reason"))
-    picked = judged.select(F.explode(F.when(F.col("reason").isNotNull(), F.array(row))).alias("r"))
-    return picked.select("r.*")
+    """Rejected requests with their reason (see :func:`select_where`)."""
+    return select_where(judged, F.col("reason").isNotNull(), [*keep, "reason"])
