@@ -136,8 +136,9 @@ def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
         F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")
     )
     r = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
+    # least/greatest skip nulls, so clip only a value that exists.
     r = F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     )
     names = F.array(*[F.lit(v) for v in variables])
     spark = df.sparkSession
