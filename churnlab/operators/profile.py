@@ -237,16 +237,22 @@ def frequent_values(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: position, data_type, row_count, null_count, distinct_count (non-null,
     NaN as one value), numeric mean/stddev/min/max; plus duplicate_rows on every row."""
+    # Distinct counts are aggregated apart from the plain statistics: mixed in
+    # one aggregate, every row would be expanded once per distinct column
+    # together with all the other inputs.
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(df.columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"z{i}"), F.count_distinct(F.col(c)).alias(f"d{i}")]
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"z{i}"))
         if is_numeric(df, c):
             mean, std, lo, hi = _numeric_stats(df, c)
             aggs += [mean.alias(f"m{i}"), std.alias(f"s{i}"), lo.alias(f"lo{i}"), hi.alias(f"hi{i}")]
     stats = df.agg(*aggs).withColumn("_one", F.lit(1))
+    distinct = df.agg(*[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(df.columns)]).withColumn(
+        "_one", F.lit(1)
+    )
     dups = duplicate_summary(df).select("surplus_rows", F.lit(1).alias("_one"))
-    # Both sides are single aggregate rows, joined on a constant key.
-    row = stats.join(F.broadcast(dups), "_one")
+    # All three sides are single aggregate rows, joined on a constant key.
+    row = stats.join(F.broadcast(distinct), "_one").join(F.broadcast(dups), "_one")
     none_d = F.lit(None).cast("double")
     structs = []
     for i, c in enumerate(df.columns):
