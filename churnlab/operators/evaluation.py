@@ -20,6 +20,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.sources.tables import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -44,6 +46,7 @@ def auc_by_group(df: DataFrame, score: str, label: str, groups: list[str] | tupl
     )
     # The per-score counts feed four steps below; writing them once to the shared
     # checkpoint folder keeps the (possibly costly) scoring plan from running again.
+    ensure_checkpoint_dir(per_score.sparkSession)
     per_score = per_score.checkpoint(eager=True)
     # Equal-width buckets over each group's score range; floor() keeps the order.
     ranges = per_score.groupBy(*keys).agg(F.min("score").alias("lo"), F.max("score").alias("hi"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,28 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, models and outputs below it, so every executor
-    can read them and a lost executor costs no data.
+    can read them and a lost executor costs no data.  Without that setting the
+    context's checkpoint folder is used.  Only a local-mode session, which has no
+    cluster, may fall back to a fresh folder on this machine.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by the cluster"
-        )
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="churnlab-shared-")
+        sc.setCheckpointDir(folder)
+        return folder
+    raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by the cluster")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder to write to (see :func:`shared_folder`)."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
 
 def new_run_folder(spark: SparkSession, prefix: str) -> str:
