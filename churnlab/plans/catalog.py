@@ -8,6 +8,7 @@ the tests run it on DuckDB and compare.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +16,30 @@ from churnlab.operators import encoding_reports as er
 from churnlab.operators import profile as pf
 from churnlab.operators import runs as rn
 from churnlab.operators import table as tb
-from churnlab.operators.encoding import fit_vocabulary
-from churnlab.operators.split import fold_assignment, holdout_split
-from churnlab.plans.training import fit_unit, prepare, score_encoded
-from churnlab.sources.tables import read_table
-from churnlab.spec import CUSTOMER_COLUMNS, CUSTOMER_SPEC, FeatureSpec
+from churnlab.operators.boosting import importance_by_column, margin_of, prediction_of, probability_of, tree_summary
+from churnlab.operators.encoding import fit_vocabulary, slot_sources
+from churnlab.operators.evaluation import auc_by_group, binned_auc
+from churnlab.operators.split import fold_assignment, holdout_split, with_side
+from churnlab.operators.stump import best_stump
+from churnlab.operators.tuning import cross_validate, search_results
+from churnlab.plans import jobs, tuning_jobs
+from churnlab.plans.experiments import ablation_study as run_ablation
+from churnlab.plans.experiments import train_summary
+from churnlab.plans.jobs import encoded_holdout_table, save_unit
+from churnlab.plans.serving import (
+    evaluate_and_record,
+    fit_and_save_encoders,
+    fit_and_save_encoders_unit,
+    training_vocabulary,
+    unseen_values,
+)
+from churnlab.plans.training import fit_unit, gbt_of, prepare, score_encoded
+from churnlab.plans.tuning_jobs import tune
+from churnlab.sources.csv_export import infer_schema, ingest
+from churnlab.sources.requests import decode_requests, rejected_requests
+from churnlab.sources.tables import new_run_folder, read_table, write_parquet
+from churnlab.spec import CUSTOMER_COLUMNS, CUSTOMER_SPEC, FeatureSpec, feature_types
+from churnlab.streaming import scoring_stream as ss
 
 BANK = "bank_customers"
 PENDING = "pending_customers"
@@ -533,15 +553,11 @@ def _scores_long(df: DataFrame) -> DataFrame:
 
 def roc_auc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact AUC of each numeric feature used as a score for the label."""
-    from churnlab.operators.evaluation import auc_by_group
-
     return auc_by_group(_scores_long(bank_customers(spark, tables_dir)), "score", "y", ["column_name"])
 
 
 def binned_roc_auc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of each numeric feature from at most 1000 equal-count score bins."""
-    from churnlab.operators.evaluation import binned_auc
-
     df = bank_customers(spark, tables_dir).where(F.col("Exited").isNotNull())
     return binned_auc(df, list(AUC_SCORE_COLUMNS), "Exited")
 
@@ -581,9 +597,6 @@ FROM k ORDER BY gain DESC, o, threshold LIMIT 1
 
 def gbt_stump_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First split of a one-tree, depth-1 boosted model on four low-cardinality features."""
-    from churnlab.operators.split import with_side
-    from churnlab.operators.stump import best_stump
-
     train = with_side(bank_customers(spark, tables_dir), "id").where(F.col("side") == "train")
     return best_stump(train, list(STUMP_FEATURES), "Exited")
 
@@ -597,21 +610,15 @@ def _trained(spark: SparkSession, tables_dir: str):
 
 def gbt_fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trees of the default model fitted on the training rows: index, weight, depth, nodes."""
-    from churnlab.operators.boosting import tree_summary
-    from churnlab.plans.training import gbt_of
-
     _, unit = _trained(spark, tables_dir)
     return tree_summary(spark, gbt_of(unit))
 
 
 def gbt_predict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Margin, raw prediction, probability and class of every encoded holdout row."""
-    from churnlab.plans.training import gbt_of
-
     prepared, unit = _trained(spark, tables_dir)
     scored = gbt_of(unit).transform(prepared.holdout)
     m = F.col("margin")
-    from churnlab.operators.boosting import margin_of, prediction_of, probability_of
 
     return scored.select("id", margin_of().alias("margin"), F.col("Churned")).select(
         "id", "margin", F.array(-m, m).alias("raw_prediction"), probability_of(m).alias("probability"),
@@ -621,10 +628,6 @@ def gbt_predict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_importance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split-gain importance of each input column, one-hot slots summed back to their column."""
-    from churnlab.operators.boosting import importance_by_column
-    from churnlab.operators.encoding import slot_sources
-    from churnlab.plans.training import gbt_of
-
     prepared, unit = _trained(spark, tables_dir)
     slots = slot_sources(CUSTOMER_SPEC, prepared.vocabulary)
     return importance_by_column(spark, gbt_of(unit), slots, list(CUSTOMER_SPEC.features))
@@ -634,17 +637,12 @@ def feature_importance_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the default model end to end and record the run (outputs in a fresh shared folder)."""
-    from churnlab.plans import jobs
-    from churnlab.sources.tables import new_run_folder
-
     out = new_run_folder(spark, "train_job")
     result = jobs.train_job(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, out, f"{out}/runs")
     return result.summary
 
 
 def _train_and_save(spark: SparkSession, tables_dir: str, name: str):
-    from churnlab.plans import jobs
-    from churnlab.sources.tables import new_run_folder
 
     out = new_run_folder(spark, name)
     result = jobs.train_job(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, f"{out}/train", f"{out}/runs")
@@ -674,9 +672,6 @@ SELECT column_name, category, code, row_count, CASE WHEN code < k - 1 THEN code
 
 def encoder_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the category encoders on valid training rows, save, reload and report the codes."""
-    from churnlab.plans.serving import fit_and_save_encoders
-    from churnlab.sources.tables import new_run_folder
-
     out = new_run_folder(spark, "encoder_fit_job")
     return fit_and_save_encoders(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, f"{out}/encoders")
 
@@ -699,8 +694,6 @@ GROUP BY p.column_name, p.value
 
 def vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category values arriving for scoring that training never saw, with row counts."""
-    from churnlab.plans.serving import training_vocabulary, unseen_values
-
     vocab = training_vocabulary(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
     return unseen_values(read_table(spark, tables_dir, PENDING), CUSTOMER_SPEC, vocab)
 
@@ -731,9 +724,6 @@ FROM f WHERE failure IS NOT NULL
 
 def score_input_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlabelled rows that the saved encoders cannot encode, with the first reason."""
-    from churnlab.plans.serving import fit_and_save_encoders_unit
-    from churnlab.plans import jobs
-
     encoders = fit_and_save_encoders_unit(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC)
     return jobs.score_input_validation(read_table(spark, tables_dir, PENDING), CUSTOMER_SPEC, encoders)
 
@@ -751,9 +741,6 @@ SELECT id, {_FEATURES_ARRAY} AS features FROM enc
 
 def inference_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlabelled customers encoded with the saved encoders, ready for scoring."""
-    from churnlab.plans.serving import fit_and_save_encoders_unit
-    from churnlab.plans import jobs
-
     encoders = fit_and_save_encoders_unit(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC)
     rows = tb.drop_columns(read_table(spark, tables_dir, PENDING), ["CustomerId", "Surname", "Exited"])
     return jobs.inference_table(rows, CUSTOMER_SPEC, encoders)
@@ -761,8 +748,6 @@ def inference_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every unlabelled customer with a unit saved by training."""
-    from churnlab.plans import jobs
-
     out, result = _train_and_save(spark, tables_dir, "batch_score_job")
     scores_path, _ = jobs.batch_score(spark, read_table(spark, tables_dir, PENDING), CUSTOMER_SPEC,
                                       result.unit_path, f"{out}/score")
@@ -771,17 +756,11 @@ def batch_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_distribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored unlabelled customers per tenth of the probability of leaving."""
-    from churnlab.plans import jobs
-
     return jobs.score_distribution(spark, batch_score_job(spark, tables_dir))
 
 
 def model_persist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the holdout from the unit in memory and after a save and load: identical."""
-    from churnlab.plans import jobs
-    from churnlab.plans.training import score_encoded
-    from churnlab.sources.tables import new_run_folder
-
     prepared, unit = _trained(spark, tables_dir)
     path = f"{new_run_folder(spark, 'model_persist')}/unit"
     jobs.save_unit(spark, unit, path)
@@ -795,23 +774,16 @@ def model_persist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The encoded holdout written to Parquet and read back with its slot metadata."""
-    from churnlab.plans.jobs import encoded_holdout_table
-    from churnlab.sources.tables import new_run_folder, write_parquet
-
     prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
     path = f"{new_run_folder(spark, 'encoded_holdout')}/holdout"
     write_parquet(encoded_holdout_table(prepared), path, "errorifexists")
     back = spark.read.parquet(path)
-    from pyspark.ml.functions import vector_to_array
 
     return back.select("id", vector_to_array("features").alias("features"), "churned")
 
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluate the default model on the holdout and append its run record to a run table."""
-    from churnlab.plans.serving import evaluate_and_record
-    from churnlab.sources.tables import new_run_folder, write_parquet
-
     out = new_run_folder(spark, "run_metrics")
     runs_path = f"{out}/runs"
     write_parquet(read_table(spark, tables_dir, RUNS), runs_path, "errorifexists")
@@ -830,9 +802,6 @@ def csv_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the typed rows and the quarantined lines as Parquet in a fresh shared
     folder and returns the typed table read back.
     """
-    from churnlab.sources.csv_export import ingest
-    from churnlab.sources.tables import new_run_folder, write_parquet
-
     out = new_run_folder(spark, "csv_ingest_job")
     rows, quarantine = ingest(read_table(spark, tables_dir, CSV), CUSTOMER_COLUMNS)
     write_parquet(rows, f"{out}/customers")
@@ -842,15 +811,11 @@ def csv_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV lines that cannot become customer rows, with the reason."""
-    from churnlab.sources.csv_export import ingest
-
     return ingest(read_table(spark, tables_dir, CSV), CUSTOMER_COLUMNS)[1]
 
 
 def schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each exported column's position, name and type inferred from the CSV text."""
-    from churnlab.sources.csv_export import infer_schema
-
     return infer_schema(read_table(spark, tables_dir, CSV))
 
 
@@ -861,17 +826,11 @@ REQUESTS = "score_requests"
 
 def request_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per record of every valid JSON scoring request."""
-    from churnlab.sources.requests import decode_requests
-    from churnlab.spec import feature_types
-
     return decode_requests(read_table(spark, tables_dir, REQUESTS), feature_types(CUSTOMER_SPEC))
 
 
 def request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scoring request that cannot be decoded, with the first reason."""
-    from churnlab.sources.requests import rejected_requests
-    from churnlab.spec import feature_types
-
     return rejected_requests(read_table(spark, tables_dir, REQUESTS), feature_types(CUSTOMER_SPEC))
 
 
@@ -884,8 +843,6 @@ def grid_search_cv(spark: SparkSession, tables_dir: str, method: str = "prefix")
     By default the n-tree models are read off the 9-tree fits (the same models,
     18 fits); ``method="refit"`` fits all 162 separately.
     """
-    from churnlab.operators.tuning import cross_validate
-
     prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
     train = prepared.train.select("id", "features", F.col("Churned").alias("label"))
     return cross_validate(train, "id", "label", method=method, parallelism=8)
@@ -893,15 +850,11 @@ def grid_search_cv(spark: SparkSession, tables_dir: str, method: str = "prefix")
 
 def search_results_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and population deviation of fold AUC per setting, in grid order."""
-    from churnlab.operators.tuning import search_results
-
     return search_results(grid_search_cv(spark, tables_dir)).drop("grid_order")
 
 
 def prefix_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The search results from 18 fits, scoring every tree-count prefix of each."""
-    from churnlab.operators.tuning import cross_validate, search_results
-
     prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
     train = prepared.train.select("id", "features", F.col("Churned").alias("label"))
     return search_results(cross_validate(train, "id", "label", method="prefix", parallelism=8)).drop("grid_order")
@@ -909,10 +862,6 @@ def prefix_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best setting by mean fold AUC, refitted on all training rows, with its holdout AUC."""
-    from churnlab.plans.jobs import save_unit
-    from churnlab.plans.tuning_jobs import tune
-    from churnlab.sources.tables import new_run_folder
-
     prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
     result = tune(prepared)
     save_unit(spark, result.unit, f"{new_run_folder(spark, 'best_model')}/model")
@@ -928,9 +877,6 @@ def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune the attrition model: ranked settings of the search; the best is refitted and recorded."""
-    from churnlab.plans import tuning_jobs
-    from churnlab.sources.tables import new_run_folder
-
     out = new_run_folder(spark, "tune_job")
     result = tuning_jobs.tune_job(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, out, f"{out}/runs")
     return result.ranked.select("max_iter", "max_depth", "step_size", "mean_auc", "std_auc", "rank")
@@ -938,9 +884,6 @@ def tune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_and_tune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw labelled customers to a tuned, saved model with its holdout AUC and path."""
-    from churnlab.plans import tuning_jobs
-    from churnlab.sources.tables import new_run_folder
-
     out = new_run_folder(spark, "train_and_tune_job")
     return tuning_jobs.train_and_tune_job(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, out)
 
@@ -956,10 +899,6 @@ def _request_source(spark: SparkSession, tables_dir: str):
 
 def request_decode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring requests decoded as a stream into typed records (rejects to their own output)."""
-    from churnlab.sources.tables import new_run_folder
-    from churnlab.spec import feature_types
-    from churnlab.streaming import scoring_stream as ss
-
     out = new_run_folder(spark, "request_decode_stream")
     source, schema = _request_source(spark, tables_dir)
     ss.decode_stream(spark, source, schema, feature_types(CUSTOMER_SPEC), f"{out}/out", f"{out}/checkpoint")
@@ -968,9 +907,6 @@ def request_decode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring requests scored as they arrive with a unit saved by training."""
-    from churnlab.spec import feature_types
-    from churnlab.streaming import scoring_stream as ss
-
     out, result = _train_and_save(spark, tables_dir, "stream_score_job")
     source, schema = _request_source(spark, tables_dir)
     ss.score_stream(spark, source, schema, feature_types(CUSTOMER_SPEC), list(CUSTOMER_SPEC.categorical),
@@ -980,9 +916,6 @@ def stream_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_score_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly requests, scored records and rejects per channel over the scoring stream."""
-    from churnlab.spec import feature_types
-    from churnlab.streaming import scoring_stream as ss
-
     out, result = _train_and_save(spark, tables_dir, "stream_score_monitor")
     source, schema = _request_source(spark, tables_dir)
     ss.monitor_stream(spark, source, schema, feature_types(CUSTOMER_SPEC), list(CUSTOMER_SPEC.categorical),
@@ -1002,9 +935,7 @@ ABLATIONS = {
 
 def ablation_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout AUC with and without the correlated Balance and Geography features."""
-    from churnlab.plans.experiments import ablation_study as run
-
-    return run(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, ABLATIONS)
+    return run_ablation(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, ABLATIONS)
 
 
 # Documents with quality labels: key doc_id, categories lang and source, number n_chars.
@@ -1015,8 +946,6 @@ DOCUMENT_SPEC = FeatureSpec(
 
 def document_quality_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training job on a second schema: documents joined to their quality labels."""
-    from churnlab.plans.experiments import train_summary
-
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "n_chars")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
     return train_summary(spark, documents.join(labels, "doc_id"), DOCUMENT_SPEC)

@@ -7,7 +7,7 @@ same code trains on any labelled table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,6 @@ class FeatureSpec:
     categorical: tuple[str, ...] = ()
     label_alias: str | None = None
     identifiers: tuple[str, ...] = ()
-    numeric_types: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
         unknown = set(self.categorical) - set(self.features)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import pytest
 
 from churnlab.operators import profile as pf
@@ -57,4 +55,3 @@ def test_frequent_values_ties_by_value(spark):
     df = spark.createDataFrame([(5,), (3,), (3,), (5,), (1,), (None,), (None,), (None,)], "v long")
     got = [(r["rank"], r["value"], r["row_count"]) for r in pf.frequent_values(df, ["v"], 2).orderBy("rank").collect()]
     assert got == [(1, "3", 2), (2, "5", 2)]
-    assert math.isfinite(len(got))
