@@ -128,3 +128,49 @@ def test_made_up_lines(spark):
     assert got[2]["Surname"] == 'O"Brien, Jr' and got[2]["CreditScore"] == 600 and got[2]["Age"] == 15.0
     assert math.isnan(got[2]["Balance"]) and got[3]["Surname"] == ""
     assert {r["line_no"]: r["reason"] for r in quarantine.collect()} == {6: "bad_number", 7: "field_count"}
+
+
+def python_types(lines):
+    by_file = {}
+    for f, n, line in lines:
+        by_file.setdefault(f, []).append((n, line))
+    values, first_header = {}, None
+    for f in sorted(by_file):
+        items = sorted(by_file[f])
+        header_text = items[0][1].rstrip("\r")
+        spelt = [h.strip() for h in split_line(header_text)]
+        if first_header is None:
+            first_header = spelt
+        names = [h.lower() for h in spelt]
+        for n, line in items[1:]:
+            text = line[:-1] if line.endswith("\r") else line
+            if text.strip() == "" or text == header_text:
+                continue
+            fields = split_line(text)
+            if len(fields) != len(names):
+                continue
+            for name, v in zip(names, fields):
+                t = (v or "").strip()
+                if t:
+                    values.setdefault(name, []).append(t)
+
+    def kind(vs):
+        if not vs:
+            return "string"
+        if all(re.fullmatch(r"[+-]?[0-9]+", v) and -2**31 <= int(v) < 2**31 for v in vs):
+            return "int"
+        if all(re.fullmatch(r"[+-]?[0-9]+", v) and -2**63 <= int(v) < 2**63 for v in vs):
+            return "bigint"
+        if all(v == "NaN" or re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in vs):
+            return "double"
+        return "string"
+
+    return {(i + 1, name, kind(values.get(name.lower(), []))) for i, name in enumerate(first_header)}
+
+
+def test_schema_inference_matches_python(spark):
+    lines = [tuple(r) for r in spark.read.parquet(f"{tables_dir('sf0.01')}/customer_csv.parquet").collect()]
+    got = {tuple(r) for r in catalog.schema_inference(spark, tables_dir("sf0.01")).collect()}
+    assert got == python_types(lines)
+    types = {name: t for _, name, t in got}
+    assert types["id"] == "bigint" and types["Surname"] == "string" and types["Age"] == "double"
