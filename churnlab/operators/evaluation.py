@@ -8,7 +8,7 @@ negative, ties counting one half:
 Rows are first aggregated by (group, score), so a score held by millions of rows
 becomes one row.  The running count ``neg_below`` then needs an order over the
 distinct scores; instead of one window over the whole group (one task), scores are
-cut into equal-width buckets per group.  Bucket totals (at most groups x buckets
+cut into buckets at approximate quantiles of each group's distinct scores.  Bucket totals (at most groups x buckets
 rows) are accumulated on a small table and broadcast back, and the running count
 inside a bucket is a window over that bucket only.  The per-score counts are
 checkpointed (reliably, to ``spark.checkpoint.dir``) because four steps read them.
@@ -16,8 +16,10 @@ checkpointed (reliably, to ``spark.checkpoint.dir``) because four steps read the
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.sources.tables import ensure_checkpoint_dir
@@ -48,15 +50,18 @@ def auc_by_group(df: DataFrame, score: str, label: str, groups: list[str] | tupl
     # checkpoint folder keeps the (possibly costly) scoring plan from running again.
     ensure_checkpoint_dir(per_score.sparkSession)
     per_score = per_score.checkpoint(eager=True)
-    # Equal-width buckets over each group's score range; floor() keeps the order.
-    ranges = per_score.groupBy(*keys).agg(F.min("score").alias("lo"), F.max("score").alias("hi"))
-    width = F.col("hi") - F.col("lo")
-    bucket = F.when(
-        width > 0,
-        F.least(F.floor((F.col("score") - F.col("lo")) / width * buckets), F.lit(buckets - 1)),
-    ).otherwise(F.lit(0)).cast("int")
-    # The range table has one row per group.
-    bucketed = per_score.join(F.broadcast(ranges), keys).withColumn("bucket", bucket).drop("lo", "hi")
+    # Bucket edges are approximate quantiles of each group's distinct scores
+    # (bounded memory), so buckets hold about equally many distinct scores
+    # whatever the shape of the score distribution.
+    probs = [i / buckets for i in range(1, buckets)]
+    if probs:
+        edges = per_score.groupBy(*keys).agg(F.percentile_approx("score", probs, 10000).alias("edges"))
+        # One row per group, each with buckets - 1 edges.
+        bucketed = per_score.join(F.broadcast(edges), keys).withColumn(
+            "bucket", _count_at_or_below(F.col("edges"), F.col("score"), buckets - 1)
+        ).drop("edges")
+    else:
+        bucketed = per_score.withColumn("bucket", F.lit(0))
 
     totals = bucketed.groupBy(*keys, "bucket").agg(F.sum("neg").alias("bucket_neg"))
     before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -79,6 +84,23 @@ def auc_by_group(df: DataFrame, score: str, label: str, groups: list[str] | tupl
     return summed.select(*groups, F.col("positives").cast("long"), F.col("negatives").cast("long"), auc.alias("auc"))
 
 
+def _count_at_or_below(edges: Column, value: Column, size: int) -> Column:
+    """How many of the sorted ``edges`` are <= ``value``: a binary search in
+    ceil(log2(size + 1)) steps, monotone in ``value``."""
+    steps = max(1, math.ceil(math.log2(size + 1)))
+    start = F.struct(F.lit(0).alias("lo"), F.lit(size).alias("hi"))
+
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        go_right = F.element_at(edges, mid + 1) <= value
+        moved = F.when(
+            go_right, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))
+        ).otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi")))
+        return F.when(acc["lo"] < acc["hi"], moved).otherwise(acc)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"].cast("int")
+
+
 def binned_auc(df: DataFrame, scores: list[str], label: str, bins: int = 1000,
                relative_error: float = 1e-4) -> DataFrame:
     """AUC of each score column from at most ``bins`` equal-count score bins.
