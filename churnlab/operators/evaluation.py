@@ -144,3 +144,35 @@ def binned_auc(df: DataFrame, scores: list[str], label: str, bins: int = 1000,
     stacked = stacked.select("label", "s.column_name", F.col("s.bin").alias("score"))
     result = auc_by_group(stacked, "score", "label", ["column_name"], buckets=1)
     return result
+
+
+def lift_table(scored: DataFrame, probability: str, label: str, groups: int = 10) -> DataFrame:
+    """Leavers per band of predicted probability, best-scored band first, with lift.
+
+    Band edges are approximate quantiles of the probability (bounded memory), so
+    bands hold about equal numbers of rows; rows with equal probability share a
+    band.  Columns: band (1 = most likely to leave), customers, leavers,
+    leave_rate, capture (cumulative share of all leavers) and lift (leave_rate
+    over the overall rate).
+    """
+    probs = [i / groups for i in range(1, groups)]
+    edges = scored.agg(F.percentile_approx(probability, probs, 10000).alias("edges")).withColumn("_one", F.lit(1))
+    # One row of edges, joined on a constant key.
+    banded = scored.withColumn("_one", F.lit(1)).join(F.broadcast(edges), "_one").select(
+        (F.lit(groups) - _count_at_or_below(F.col("edges"), F.col(probability), groups - 1)).alias("band"),
+        F.col(label).alias("y"),
+    )
+    counted = banded.groupBy("band").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("y") == 1).cast("long").alias("leavers")
+    )
+    # At most ``groups`` rows reach these windows.
+    everything = Window.partitionBy(F.lit(0))
+    upto = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
+    total_leavers = F.sum("leavers").over(everything)
+    overall = total_leavers / F.sum("customers").over(everything)
+    rate = F.col("leavers") / F.col("customers")
+    return counted.select(
+        F.col("band").cast("int"), F.col("customers").cast("long"), "leavers", rate.alias("leave_rate"),
+        F.when(total_leavers > 0, F.sum("leavers").over(upto) / total_leavers).alias("capture"),
+        F.when(overall > 0, rate / overall).alias("lift"),
+    )

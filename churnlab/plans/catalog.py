@@ -18,7 +18,7 @@ from churnlab.operators import runs as rn
 from churnlab.operators import table as tb
 from churnlab.operators.boosting import importance_by_column, margin_of, prediction_of, probability_of, tree_summary
 from churnlab.operators.encoding import fit_vocabulary, slot_sources
-from churnlab.operators.evaluation import auc_by_group, binned_auc
+from churnlab.operators.evaluation import auc_by_group, binned_auc, lift_table
 from churnlab.operators.split import fold_assignment, holdout_split, with_side
 from churnlab.operators.stump import best_stump
 from churnlab.operators.tuning import cross_validate, search_results
@@ -949,3 +949,9 @@ def document_quality_training(spark: SparkSession, tables_dir: str) -> DataFrame
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "n_chars")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
     return train_summary(spark, documents.join(labels, "doc_id"), DOCUMENT_SPEC)
+
+
+def lift_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out leavers per tenth of predicted probability under the default model, with lift."""
+    ranked = holdout_risk_ranking(spark, tables_dir)
+    return lift_table(ranked, "probability", "churned").orderBy("band")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnlab.operators.boosting import importance_by_column
 from churnlab.operators.encoding import build_encoder, fit_vocabulary, slot_names_from_metadata, slot_sources
 from churnlab.operators.encoding_reports import index_codes, onehot_arrays
-from churnlab.operators.evaluation import auc_by_group, binned_auc
+from churnlab.operators.evaluation import auc_by_group, binned_auc, lift_table
 from churnlab.operators.split import with_side
 from churnlab.operators.stump import best_stump
 from churnlab.operators.tuning import Grid, cross_validate
@@ -161,3 +161,21 @@ def test_prefix_search_equals_refit(spark):
     for (trees, depth, _, fold), v in a.items():
         if trees == 1:
             assert abs(v - a[(1, depth, 0.1, fold)]) < 1e-12
+
+
+def test_lift_table_laws(spark):
+    rng = random.Random(7)
+    rows = [(i, p, int(rng.random() < p)) for i, p in enumerate(rng.random() for _ in range(5000))]
+    rows += [(9000 + i, 0.5, 1) for i in range(300)]   # a block of tied scores
+    df = spark.createDataFrame(rows, "id int, probability double, churned int")
+    table = lift_table(df, "probability", "churned").orderBy("band").collect()
+    assert sum(r["customers"] for r in table) == len(rows)
+    assert sum(r["leavers"] for r in table) == sum(y for _, _, y in rows)
+    assert abs(table[-1]["capture"] - 1.0) < 1e-12
+    assert table[0]["lift"] > 1.5 > table[-1]["lift"]
+    banded = {}
+    edges = df.agg(F.percentile_approx("probability", [i / 10 for i in range(1, 10)], 10000)).first()[0]
+    for _, p, _ in rows:
+        band = 10 - sum(1 for e in edges if e <= p)
+        banded[band] = banded.get(band, 0) + 1
+    assert {r["band"]: r["customers"] for r in table} == banded
