@@ -150,3 +150,26 @@ def infer_schema(lines: DataFrame) -> DataFrame:
              F.col("col.spelt").alias("column_name"))
     # The layout has one row per header column of one file.
     return layout.join(F.broadcast(stats), "name", "left").select("position", "column_name", dtype.alias("data_type"))
+
+
+def read_csv_files(spark, path: str, columns: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """Read CSV files with a header row straight from storage.
+
+    With ``columns`` (name, type) fields are read as text under the header's
+    names, matched to the declared columns ignoring case, trimmed and cast, so
+    nothing is inferred and a file may order its columns differently from the
+    declaration.  All files under ``path`` must share one header, since the
+    reader takes column names from the first; exports with mixed headers, or
+    whose bad lines must be quarantined, go through :func:`ingest` on their raw
+    lines.  Without ``columns`` types are inferred in a distributed pass.
+    """
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    if columns is None:
+        return reader.option("inferSchema", True).csv(path)
+    raw = reader.csv(path)
+    by_lower = {c.strip().lower(): c for c in raw.columns}
+    selected = []
+    for name, dtype in columns:
+        source = F.col(f"`{by_lower[name.lower()]}`")
+        selected.append((source if dtype == "string" else F.trim(source).try_cast(dtype)).alias(name))
+    return raw.select(*selected)

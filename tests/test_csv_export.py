@@ -174,3 +174,31 @@ def test_schema_inference_matches_python(spark):
     assert got == python_types(lines)
     types = {name: t for _, name, t in got}
     assert types["id"] == "bigint" and types["Surname"] == "string" and types["Age"] == "double"
+
+
+def test_csv_files_read_like_the_line_table(spark, scratch_dir):
+    from churnlab.sources.csv_export import read_csv_files
+
+    # Made-up export: a reordered header and quoted surnames with commas and quotes.
+    path = f"{scratch_dir}/export"
+    import os
+
+    os.makedirs(path, exist_ok=True)
+    header = "Surname,id,CustomerId,CreditScore,Geography,Gender,Age,Tenure,Balance,NumOfProducts,HasCrCard,IsActiveMember,EstimatedSalary,Exited"
+    lines = [
+        header,
+        '"O""Brien, Jr",7,9,600,France,Male,15.0,3,1.5E3,2,1.0,0.0,10.5,1',
+        "Ekzu,8,9,610,Spain,Female,40.0,3,0,2,1,0,1,0",
+    ]
+    with open(f"{path}/part-0.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = {r["id"]: r for r in read_csv_files(spark, path, CUSTOMER_COLUMNS).collect()}
+    assert got[7]["Surname"] == 'O"Brien, Jr' and got[7]["Balance"] == 1500.0 and got[8]["CreditScore"] == 610
+    table = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)],
+                                  "file_name string, line_no bigint, line string")
+    from churnlab.sources.csv_export import ingest
+
+    rows = {r["id"]: tuple(r)[2:] for r in ingest(table, CUSTOMER_COLUMNS)[0].collect()}
+    assert rows == {k: tuple(v[c] for c, _ in CUSTOMER_COLUMNS) for k, v in got.items()}
+    inferred = dict(read_csv_files(spark, path).dtypes)
+    assert inferred["id"] == "int" and inferred["Age"] == "double" and inferred["Surname"] == "string"
