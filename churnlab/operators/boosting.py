@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.sources.tables import ensure_checkpoint_dir
+
 # Training defaults: 5 trees, depth 3, step 0.1, seed 0.
 DEFAULT_PARAMS = {"maxIter": 5, "maxDepth": 3, "stepSize": 0.1, "seed": 0}
 # Settings held fixed: 32 bins, variance impurity, all features, no subsampling,
@@ -34,7 +36,12 @@ def gbt_classifier(features_col: str = "features", label_col: str = "label", **p
 
 
 def fit_gbt(train: DataFrame, label: str, features_col: str = "features", **params) -> GBTClassificationModel:
-    """Fit on encoded rows; the label (0/1) is cast to double as MLlib expects."""
+    """Fit on encoded rows; the label (0/1) is cast to double as MLlib expects.
+
+    A checkpoint folder is made available first, so long ensembles cut their
+    lineage every ``checkpointInterval`` trees instead of growing it.
+    """
+    ensure_checkpoint_dir(train.sparkSession)
     data = train.select(F.col(features_col), F.col(label).cast("double").alias("label"))
     return gbt_classifier(features_col=features_col, label_col="label", **params).fit(data)
 

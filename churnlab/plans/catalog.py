@@ -955,3 +955,9 @@ def lift_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out leavers per tenth of predicted probability under the default model, with lift."""
     ranked = holdout_risk_ranking(spark, tables_dir)
     return lift_table(ranked, "probability", "churned").orderBy("band")
+
+
+def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out mean predicted probability against the observed leaving rate, per tenth."""
+    ranked = holdout_risk_ranking(spark, tables_dir)
+    return jobs.calibration(spark, ranked, "churned").orderBy("band")

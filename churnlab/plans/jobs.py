@@ -165,3 +165,27 @@ def score_distribution(spark: SparkSession, scores: DataFrame, bands: int = 10)
     # A window over the ten band rows gives the total.
     total = F.sum("customers").over(Window.partitionBy(F.lit(0)))
     return joined.select("band", "customers", F.when(total > 0, F.col("customers") / total).alias("share"))
+
+
+def calibration(spark: SparkSession, scored: DataFrame, label: str, bands: int = 10) -> DataFrame:
+    """Mean predicted probability against the observed rate per probability band.
+
+    Bands are [b/bands, (b+1)/bands), the top one holding 1.0; every band is
+    listed, empty ones with zero rows.
+    """
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    counted = scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col(label).cast("double")).alias("observed_rate"),
+    )
+    # ``bands`` rows on each side.
+    all_bands = spark.range(bands).select(F.col("id").cast("int").alias("band"))
+    return all_bands.join(F.broadcast(counted), "band", "left").select(
+        "band",
+        (F.col("band") / bands).alias("band_low"),
+        ((F.col("band") + 1) / bands).alias("band_high"),
+        F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
+        "mean_probability",
+        "observed_rate",
+    )

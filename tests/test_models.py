@@ -179,3 +179,13 @@ def test_lift_table_laws(spark):
         band = 10 - sum(1 for e in edges if e <= p)
         banded[band] = banded.get(band, 0) + 1
     assert {r["band"]: r["customers"] for r in table} == banded
+
+
+def test_calibration_bands(spark):
+    from churnlab.plans.jobs import calibration
+
+    rows = [(0.05, 0), (0.15, 1), (0.15, 0), (0.999, 1), (1.0, 1)]
+    df = spark.createDataFrame(rows, "probability double, churned int")
+    got = {r["band"]: r for r in calibration(spark, df, "churned").collect()}
+    assert len(got) == 10 and got[1]["customers"] == 2 and got[1]["observed_rate"] == 0.5
+    assert got[9]["customers"] == 2 and got[5]["customers"] == 0 and got[5]["mean_probability"] is None
