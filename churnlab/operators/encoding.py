@@ -99,10 +99,11 @@ def build_encoder(df: DataFrame, spec: FeatureSpec, vocabulary: Vocabulary) -> P
             )
             for c in cats
         ]
-        indexed = df.select(*cats).limit(0)
+        # An empty frame with the category columns carries the schema the
+        # encoder needs; the one-hot fit then reads the indexers' metadata only.
+        indexed = df.sparkSession.createDataFrame([], df.select(*cats).schema)
         for indexer in indexers:
             indexed = indexer.transform(indexed)
-        # Block sizes come from the indexers' metadata, so this fit reads no rows.
         onehot = OneHotEncoder(
             inputCols=[spec.code_col(c) for c in cats],
             outputCols=[spec.onehot_col(c) for c in cats],
