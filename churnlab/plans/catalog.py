@@ -454,13 +454,10 @@ PROFILE_JOB_SQL = _profile_sql()
 
 def profile_job(spark: SparkSession, tables_dir: str, fail_on_duplicates: bool = False) -> DataFrame:
     """Per column type, counts, nulls, distinct values and numeric statistics, plus duplicates."""
-    out = pf.column_profile(bank_customers(spark, tables_dir))
+    df = bank_customers(spark, tables_dir)
     if fail_on_duplicates:
-        out = out.cache()
-        dup = out.select("duplicate_rows").first()
-        if dup and dup[0] > 0:
-            raise pf.DuplicateRowsError(f"{dup[0]} repeated rows")
-    return out
+        pf.check_duplicates(df, fail=True)
+    return pf.column_profile(df)
 
 
 # -------------------------------------------------------------------- run table

@@ -83,11 +83,12 @@ def train_job(spark: SparkSession, labelled: DataFrame, spec: FeatureSpec, out_d
     rejected_path = f"{out_dir}/rejected"
     holdout_path = f"{out_dir}/holdout"
     unit_path = f"{out_dir}/model"
-    write_parquet(prepared.rejects.select(spec.key, "reject_column", "reject_reason"), rejected_path, "overwrite")
     write_parquet(encoded_holdout_table(prepared), holdout_path, holdout_mode)
+    write_parquet(prepared.rejects.select(spec.key, "reject_column", "reject_reason"), rejected_path, "overwrite")
 
     unit = fit_unit(prepared, **settings)
-    save_unit(spark, unit, unit_path)
+    # A rerun into the same folder replaces the unit only when overwriting was asked.
+    save_unit(spark, unit, unit_path, overwrite=holdout_mode == "overwrite")
 
     holdout = spark.read.parquet(holdout_path)
     scored = add_scores(gbt_of(unit).transform(holdout), [spec.key, "churned"])

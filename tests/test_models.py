@@ -189,3 +189,24 @@ def test_calibration_bands(spark):
     got = {r["band"]: r for r in calibration(spark, df, "churned").collect()}
     assert len(got) == 10 and got[1]["customers"] == 2 and got[1]["observed_rate"] == 0.5
     assert got[9]["customers"] == 2 and got[5]["customers"] == 0 and got[5]["mean_probability"] is None
+
+
+def test_train_job_rerun(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    from churnlab.plans.jobs import train_job
+
+    bank = spark.read.parquet(f"{tables_dir('sf0.001')}/bank_customers.parquet")
+    out, runs = f"{scratch_dir}/train_rerun", f"{scratch_dir}/train_rerun_runs"
+    first = train_job(spark, bank, CUSTOMER_SPEC, out, runs).summary.first()
+    with pytest.raises(AnalysisException):
+        train_job(spark, bank, CUSTOMER_SPEC, out, runs)
+    again = train_job(spark, bank, CUSTOMER_SPEC, out, runs, holdout_mode="overwrite").summary.first()
+    keys = ("train_rows", "holdout_rows", "holdout_positives", "rejected_rows")
+    assert [first[k] for k in keys] == [again[k] for k in keys]
+    recorded = spark.read.parquet(runs)
+    assert recorded.count() == 2 and recorded.where(F.col("artifact_path") == f"{out}/model").count() == 2
+    assert load_unit(f"{out}/model") is not None
+    rejected = spark.read.parquet(f"{out}/rejected")
+    assert rejected.count() == first["rejected_rows"]
+    assert rejected.where(F.col("reject_reason").isNull()).count() == 0
