@@ -8,6 +8,7 @@ reshaped to one row per column with ``explode`` over the one aggregate row.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -271,3 +272,44 @@ def column_profile(df: DataFrame) -> DataFrame:
             F.col("surplus_rows").cast("long").alias("duplicate_rows"),
         ))
     return row.select(_stack(structs)).select("r.*")
+
+
+def population_stability(reference: DataFrame, current: DataFrame, columns: list[str], bins: int = 10,
+                         floor: float = 1e-4) -> DataFrame:
+    """Population stability index of each numeric column between two tables.
+
+    Bin edges are approximate deciles of the reference values (bounded memory);
+    both tables are counted per (column, bin) in one grouped pass each, and
+    PSI = sum over bins of (q - p) * ln(q / p), with shares floored at ``floor``
+    so an empty bin stays finite.  Returns (column_name, reference_rows,
+    current_rows, psi).
+    """
+    probs = [i / bins for i in range(1, bins)]
+    cleaned_ref = reference.select(*[valid_number(reference, c).cast("double").alias(c) for c in columns])
+    cleaned_cur = current.select(*[valid_number(current, c).cast("double").alias(c) for c in columns])
+    quantiles = cleaned_ref.approxQuantile(columns, probs, 1e-3)
+    splits = [[float("-inf")] + sorted({q for q in qs}) + [float("inf")] for qs in quantiles]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=columns, outputCols=[f"_b{i}" for i in range(len(columns))],
+                            handleInvalid="keep")
+
+    def counts(df: DataFrame, side: str) -> DataFrame:
+        filled = df.select(*[F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) for c in columns])
+        binned = bucketizer.transform(filled)
+        cells = binned.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_b{i}").alias("bin"), F.col(c).alias("v"))
+            for i, c in enumerate(columns)
+        ])).alias("c")).where(~F.isnan("c.v")).select("c.column_name", "c.bin")
+        return cells.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias(side))
+
+    joined = counts(cleaned_ref, "ref").join(counts(cleaned_cur, "cur"), ["column_name", "bin"], "full")
+    joined = joined.fillna(0, ["ref", "cur"])
+    per_column = Window.partitionBy("column_name")
+    p = F.greatest(F.col("ref") / F.sum("ref").over(per_column), F.lit(floor))
+    q = F.greatest(F.col("cur") / F.sum("cur").over(per_column), F.lit(floor))
+    # At most bins + 1 rows per column reach the window.
+    terms = joined.select("column_name", "ref", "cur", ((q - p) * F.log(q / p)).alias("term"))
+    return terms.groupBy("column_name").agg(
+        F.sum("ref").cast("long").alias("reference_rows"),
+        F.sum("cur").cast("long").alias("current_rows"),
+        F.sum("term").alias("psi"),
+    )

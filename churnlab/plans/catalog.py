@@ -958,3 +958,10 @@ def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out mean predicted probability against the observed leaving rate, per tenth."""
     ranked = holdout_risk_ranking(spark, tables_dir)
     return jobs.calibration(spark, ranked, "churned").orderBy("band")
+
+
+def drift_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population stability of each numeric feature: valid training rows against customers to score."""
+    prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
+    train = prepared.labelled.where(F.col("reject_reason").isNull() & (F.col("side") == "train"))
+    return pf.population_stability(train, read_table(spark, tables_dir, PENDING), list(CUSTOMER_SPEC.numeric))
