@@ -274,18 +274,18 @@ def column_profile(df: DataFrame) -> DataFrame:
     return row.select(_stack(structs)).select("r.*")
 
 
-def population_stability(reference: DataFrame, current: DataFrame, columns: list[str], bins: int = 10,
+def population_stability(baseline: DataFrame, current: DataFrame, columns: list[str], bins: int = 10,
                          floor: float = 1e-4) -> DataFrame:
     """Population stability index of each numeric column between two tables.
 
-    Bin edges are approximate deciles of the reference values (bounded memory);
+    Bin edges are approximate deciles of the baseline values (bounded memory);
     both tables are counted per (column, bin) in one grouped pass each, and
     PSI = sum over bins of (q - p) * ln(q / p), with shares floored at ``floor``
-    so an empty bin stays finite.  Returns (column_name, reference_rows,
+    so an empty bin stays finite.  Returns (column_name, baseline_rows,
     current_rows, psi).
     """
     probs = [i / bins for i in range(1, bins)]
-    cleaned_ref = reference.select(*[valid_number(reference, c).cast("double").alias(c) for c in columns])
+    cleaned_ref = baseline.select(*[valid_number(baseline, c).cast("double").alias(c) for c in columns])
     cleaned_cur = current.select(*[valid_number(current, c).cast("double").alias(c) for c in columns])
     quantiles = cleaned_ref.approxQuantile(columns, probs, 1e-3)
     splits = [[float("-inf")] + sorted({q for q in qs}) + [float("inf")] for qs in quantiles]
@@ -309,7 +309,7 @@ def population_stability(reference: DataFrame, current: DataFrame, columns: list
     # At most bins + 1 rows per column reach the window.
     terms = joined.select("column_name", "ref", "cur", ((q - p) * F.log(q / p)).alias("term"))
     return terms.groupBy("column_name").agg(
-        F.sum("ref").cast("long").alias("reference_rows"),
+        F.sum("ref").cast("long").alias("baseline_rows"),
         F.sum("cur").cast("long").alias("current_rows"),
         F.sum("term").alias("psi"),
     )

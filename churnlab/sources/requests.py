@@ -39,7 +39,7 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
-def judge(requests: DataFrame, features: list[tuple[str, str]], payload: str = "payload",
+def check_requests(requests: DataFrame, features: list[tuple[str, str]], payload: str = "payload",
           wrapper: str = "data") -> DataFrame:
     """Add ``reason`` (null for a valid request) and ``_typed_<feature>`` arrays.
 
@@ -95,14 +95,14 @@ def judge(requests: DataFrame, features: list[tuple[str, str]], payload: str = "
         .when(F.col("_null_element"), F.lit("null_element"))
         .when(F.coalesce(F.col("_wrong_type"), F.lit(True)), F.lit("wrong_type"))
     )
-    judged = step5.withColumn("reason", reason)
-    return judged.select(
+    checked_requests = step5.withColumn("reason", reason)
+    return checked_requests.select(
         *base, "reason",
         *[F.when(F.col("reason").isNull(), F.col(f"_typed_{n}")).alias(f"_typed_{n}") for n in names],
     )
 
 
-def explode_records(judged: DataFrame, features: list[tuple[str, str]], keep: list[str]) -> DataFrame:
+def explode_records(checked_requests: DataFrame, features: list[tuple[str, str]], keep: list[str]) -> DataFrame:
     """One row per record of each valid request: ``keep`` columns, position and features.
 
     Rejected requests explode an empty (null) array instead of being filtered:
@@ -111,23 +111,23 @@ def explode_records(judged: DataFrame, features: list[tuple[str, str]], keep: li
     """
     zipped = F.arrays_zip(*[F.col(f"_typed_{n}").alias(n) for n, _ in features])
     records = F.when(F.col("reason").isNull(), zipped)
-    exploded = judged.select(*keep, F.posexplode(records).alias("position", "r"))
+    exploded = checked_requests.select(*keep, F.posexplode(records).alias("position", "r"))
     return exploded.select(*keep, F.col("position").cast("int"), *[F.col(f"r.{n}").alias(n) for n, _ in features])
 
 
 def decode_requests(requests: DataFrame, features: list[tuple[str, str]], key: str = "request_id") -> DataFrame:
     """Typed rows of every valid request, each resent request once."""
-    judged = judge(requests.dropDuplicates([key]), features)
-    return explode_records(judged, features, [key])
+    checked_requests = check_requests(requests.dropDuplicates([key]), features)
+    return explode_records(checked_requests, features, [key])
 
 
 def rejected_requests(requests: DataFrame, features: list[tuple[str, str]], key: str = "request_id",
                       extra: list[str] = ("channel",)) -> DataFrame:
     """One row per distinct invalid request: key, extra columns and the first reason."""
-    judged = judge(requests.dropDuplicates([key]), features)
-    return only_rejected(judged, [key, *extra])
+    checked_requests = check_requests(requests.dropDuplicates([key]), features)
+    return only_rejected(checked_requests, [key, *extra])
 
 
-def only_rejected(judged: DataFrame, keep: list[str]) -> DataFrame:
+def only_rejected(checked_requests: DataFrame, keep: list[str]) -> DataFrame:
     """Rejected requests with their reason (see :func:`select_where`)."""
-    return select_where(judged, F.col("reason").isNotNull(), [*keep, "reason"])
+    return select_where(checked_requests, F.col("reason").isNotNull(), [*keep, "reason"])

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from churnlab.operators.boosting import add_scores
 from churnlab.operators.encoding import vocabulary_of
-from churnlab.sources.requests import explode_records, judge, only_rejected
+from churnlab.sources.requests import explode_records, check_requests, only_rejected
 from churnlab.sources.tables import path_exists
 
 
@@ -76,14 +76,14 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def vocabulary_check(judged: DataFrame, unit: PipelineModel, categorical: list[str]) -> DataFrame:
+def vocabulary_check(checked_requests: DataFrame, unit: PipelineModel, categorical: list[str]) -> DataFrame:
     """Set reason ``unseen`` on decoded requests holding a category the unit never saw."""
     vocabulary = vocabulary_of(unit)
     unseen = F.lit(False)
     for c in categorical:
         labels = vocabulary.labels(c)
         unseen = unseen | ~F.forall(F.col(f"_typed_{c}"), lambda x: x.isin(labels))
-    return judged.withColumn(
+    return checked_requests.withColumn(
         "reason", F.when(F.col("reason").isNull() & unseen, F.lit("unseen")).otherwise(F.col("reason"))
     )
 
@@ -105,20 +105,14 @@ def decode_stream(spark: SparkSession, source: str, schema: T.StructType, featur
     """Decode requests into ``records`` and ``rejects`` outputs below ``out_dir``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge(batch, features).persist()
-        _write_batch(explode_records(judged, features, [settings.key]), out_dir, "records", batch_id)
-        _write_batch(only_rejected(judged, [settings.key, settings.channel]), out_dir, "rejects", batch_id)
-        judged.unpersist()
+        checked_requests = check_requests(batch, features).persist()
+        _write_batch(explode_records(checked_requests, features, [settings.key]), out_dir, "records", batch_id)
+        _write_batch(only_rejected(checked_requests, [settings.key, settings.channel]), out_dir, "rejects", batch_id)
+        checked_requests.unpersist()
 
     _run(request_stream(spark, source, schema, settings), handle, checkpoint)
 
 
-def _scored(judged: DataFrame, unit: PipelineModel, features, categorical, settings) -> DataFrame:
-    checked = vocabulary_check(judged, unit, categorical)
-    records = explode_records(checked, features, [settings.key])
-    return add_scores(unit.transform(records), [settings.key, "position"])
-
-
 def score_stream(spark: SparkSession, source: str, schema: T.StructType, features: list[tuple[str, str]],
                  categorical: list[str], unit_path: str, out_dir: str, checkpoint: str,
                  settings: StreamSettings = StreamSettings()) -> None:
@@ -126,12 +120,12 @@ def score_stream(spark: SparkSession, source: str, schema: T.StructType, feature
     unit = PipelineModel.load(unit_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = vocabulary_check(judge(batch, features), unit, categorical).persist()
-        scores = add_scores(unit.transform(explode_records(judged, features, [settings.key])),
+        checked_requests = vocabulary_check(check_requests(batch, features), unit, categorical).persist()
+        scores = add_scores(unit.transform(explode_records(checked_requests, features, [settings.key])),
                             [settings.key, "position"]).select(settings.key, "position", "probability", "prediction")
         _write_batch(scores, out_dir, "scores", batch_id)
-        _write_batch(only_rejected(judged, [settings.key, settings.channel]), out_dir, "rejects", batch_id)
-        judged.unpersist()
+        _write_batch(only_rejected(checked_requests, [settings.key, settings.channel]), out_dir, "rejects", batch_id)
+        checked_requests.unpersist()
 
     _run(request_stream(spark, source, schema, settings), handle, checkpoint)
 
@@ -143,10 +137,10 @@ def monitor_stream(spark: SparkSession, source: str, schema: T.StructType, featu
     unit = PipelineModel.load(unit_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = vocabulary_check(judge(batch, features), unit, categorical).persist()
+        checked_requests = vocabulary_check(check_requests(batch, features), unit, categorical).persist()
         hour = F.date_trunc("hour", F.col(settings.sent)).alias("window_start")
-        requests = judged.select(settings.key, settings.channel, hour, "reason")
-        scores = add_scores(unit.transform(explode_records(judged, features, [settings.key])), [settings.key])
+        requests = checked_requests.select(settings.key, settings.channel, hour, "reason")
+        scores = add_scores(unit.transform(explode_records(checked_requests, features, [settings.key])), [settings.key])
         per_request = scores.groupBy(settings.key).agg(
             F.count(F.lit(1)).alias("n"), F.sum("probability").alias("p"),
             F.count_if(F.col("prediction") == 1.0).alias("leavers"),
@@ -160,7 +154,7 @@ def monitor_stream(spark: SparkSession, source: str, schema: T.StructType, featu
             F.coalesce(F.sum("leavers"), F.lit(0)).cast("long").alias("predicted_leavers"),
         )
         _write_batch(parts, out_dir, "monitor", batch_id)
-        judged.unpersist()
+        checked_requests.unpersist()
 
     _run(request_stream(spark, source, schema, settings), handle, checkpoint)
 

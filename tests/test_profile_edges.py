@@ -62,11 +62,11 @@ def test_population_stability(spark):
     import random
 
     rng = random.Random(1)
-    ref = spark.createDataFrame([(rng.random(), 1.0) for _ in range(4000)] + [(None, float("nan"))], "x double, k double")
+    base = spark.createDataFrame([(rng.random(), 1.0) for _ in range(4000)] + [(None, float("nan"))], "x double, k double")
     same = spark.createDataFrame([(rng.random(), 1.0) for _ in range(4000)], "x double, k double")
     shifted = spark.createDataFrame([(rng.random() * 0.5, 1.0) for _ in range(4000)], "x double, k double")
-    low = {r["column_name"]: r for r in pf.population_stability(ref, same, ["x", "k"]).collect()}
-    high = {r["column_name"]: r for r in pf.population_stability(ref, shifted, ["x", "k"]).collect()}
-    assert low["x"]["reference_rows"] == 4000 and low["x"]["current_rows"] == 4000
+    low = {r["column_name"]: r for r in pf.population_stability(base, same, ["x", "k"]).collect()}
+    high = {r["column_name"]: r for r in pf.population_stability(base, shifted, ["x", "k"]).collect()}
+    assert low["x"]["baseline_rows"] == 4000 and low["x"]["current_rows"] == 4000
     assert low["x"]["psi"] < 0.02 < 0.25 < high["x"]["psi"]
     assert math.isclose(low["k"]["psi"], 0.0, abs_tol=1e-12)

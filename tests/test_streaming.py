@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnlab.plans import catalog
 from churnlab.operators.boosting import add_scores
 from churnlab.plans.jobs import load_unit, train_job
-from churnlab.sources.requests import decode_requests, explode_records, judge
+from churnlab.sources.requests import decode_requests, explode_records, check_requests
 from churnlab.spec import CUSTOMER_SPEC, feature_types
 from churnlab.streaming import scoring_stream as ss
 from tests.conftest import tables_dir
@@ -83,9 +83,9 @@ def test_score_stream_equals_batch_scoring(spark, stream_dirs):
 
     unit = load_unit(trained.unit_path)
     requests = spark.read.parquet(f"{tables_dir('sf0.01')}/score_requests.parquet")
-    judged = ss.vocabulary_check(judge(requests.dropDuplicates(["request_id"]), FEATURES), unit,
+    checked_requests = ss.vocabulary_check(check_requests(requests.dropDuplicates(["request_id"]), FEATURES), unit,
                                  list(CUSTOMER_SPEC.categorical))
-    expected = add_scores(unit.transform(explode_records(judged, FEATURES, ["request_id"])),
+    expected = add_scores(unit.transform(explode_records(checked_requests, FEATURES, ["request_id"])),
                           ["request_id", "position"]).select(*scores.columns)
     assert _rows(scores) == _rows(expected)
     rejects = ss.read_output(spark, out, "rejects", ss.REJECT_COLUMNS)
