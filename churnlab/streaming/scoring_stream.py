@@ -138,7 +138,8 @@ def monitor_stream(spark: SparkSession, source: str, schema: T.StructType, featu
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked_requests = vocabulary_check(check_requests(batch, features), unit, categorical).persist()
-        hour = F.date_trunc("hour", F.col(settings.sent)).alias("window_start")
+        # window() aligns to the epoch, so hours are UTC hours whatever the session time zone.
+        hour = F.window(F.col(settings.sent), "1 hour")["start"].alias("window_start")
         requests = checked_requests.select(settings.key, settings.channel, hour, "reason")
         scores = add_scores(unit.transform(explode_records(checked_requests, features, [settings.key])), [settings.key])
         per_request = scores.groupBy(settings.key).agg(
