@@ -842,7 +842,7 @@ def grid_search_cv(spark: SparkSession, tables_dir: str, method: str = "prefix")
     """
     prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
     train = prepared.train.select("id", "features", F.col("Churned").alias("label"))
-    return cross_validate(train, "id", "label", method=method, parallelism=8)
+    return cross_validate(train, "id", "label", method=method)
 
 
 def search_results_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -854,7 +854,7 @@ def prefix_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The search results from 18 fits, scoring every tree-count prefix of each."""
     prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
     train = prepared.train.select("id", "features", F.col("Churned").alias("label"))
-    return search_results(cross_validate(train, "id", "label", method="prefix", parallelism=8)).drop("grid_order")
+    return search_results(cross_validate(train, "id", "label", method="prefix")).drop("grid_order")
 
 
 def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
