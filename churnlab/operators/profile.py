@@ -313,3 +313,21 @@ def population_stability(baseline: DataFrame, current: DataFrame, columns: list[
         F.sum("cur").cast("long").alias("current_rows"),
         F.sum("term").alias("psi"),
     )
+
+
+def conflicting_keys(df: DataFrame, key: str, record: str, columns: list[str], exclude=()) -> DataFrame:
+    """Values of ``key`` whose records disagree on ``columns``.
+
+    One output row per key value held by more than one distinct combination of
+    ``columns``: key, records (distinct ``record`` ids), versions (distinct
+    combinations).  Exact copies count once.  ``exclude`` lists placeholder key
+    values to leave out.  Both counts are a ``distinct`` followed by a grouped
+    count, each combining partially per partition, so even a key held by a third
+    of the rows is reduced before it is shuffled and no key's rows are gathered.
+    """
+    rows = df.where(~F.col(key).isin(list(exclude))) if exclude else df
+    version = F.struct(*[F.col(c) for c in columns]).alias("version")
+    versions = rows.select(key, version).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    records = rows.select(key, record).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("records"))
+    conflicting = versions.where(F.col("versions") > 1)
+    return conflicting.join(records, key).select(key, F.col("records").cast("long"), F.col("versions").cast("long"))

@@ -965,3 +965,23 @@ def drift_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
     train = prepared.labelled.where(F.col("reject_reason").isNull() & (F.col("side") == "train"))
     return pf.population_stability(train, read_table(spark, tables_dir, PENDING), list(CUSTOMER_SPEC.numeric))
+
+
+# The placeholder customer number left on many records by a migration.
+PLACEHOLDER_CUSTOMER_IDS = (999999999,)
+
+
+def customer_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer numbers whose records disagree on any feature, placeholder numbers left out."""
+    return pf.conflicting_keys(bank_customers(spark, tables_dir), "CustomerId", "id",
+                               list(CUSTOMER_SPEC.features), PLACEHOLDER_CUSTOMER_IDS)
+
+
+CUSTOMER_CONFLICTS_SQL = """
+WITH r AS (SELECT * FROM bank_customers WHERE CustomerId <> 999999999),
+v AS (SELECT CustomerId, count(*) AS versions FROM (
+        SELECT DISTINCT CustomerId, CreditScore, Geography, Gender, Age, Tenure, Balance, NumOfProducts,
+               HasCrCard, IsActiveMember, EstimatedSalary FROM r) AS d GROUP BY CustomerId),
+k AS (SELECT CustomerId, count(DISTINCT id) AS records FROM r GROUP BY CustomerId)
+SELECT v.CustomerId, k.records, v.versions FROM v JOIN k ON v.CustomerId = k.CustomerId WHERE v.versions > 1
+"""

@@ -39,6 +39,7 @@ CHECKS = [
     (catalog.vocabulary_drift, catalog.VOCABULARY_DRIFT_SQL),
     (catalog.score_input_validation, catalog.SCORE_INPUT_VALIDATION_SQL),
     (catalog.inference_table, catalog.INFERENCE_TABLE_SQL),
+    (catalog.customer_conflicts, catalog.CUSTOMER_CONFLICTS_SQL),
 ]
 
 
