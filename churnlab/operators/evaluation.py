@@ -176,3 +176,25 @@ def lift_table(scored: DataFrame, probability: str, label: str, groups: int = 10
         F.when(total_leavers > 0, F.sum("leavers").over(upto) / total_leavers).alias("capture"),
         F.when(overall > 0, rate / overall).alias("lift"),
     )
+
+
+def confusion_matrix(scored: DataFrame, probability: str, label: str, threshold: float = 0.5) -> DataFrame:
+    """One row: true/false positives and negatives at ``threshold``, with precision and recall.
+
+    A row is predicted to leave when its probability is above the threshold.
+    One aggregation, combined partially on each partition.
+    """
+    predicted = F.col(probability) > F.lit(threshold)
+    actual = F.col(label) == 1
+    counts = scored.where(F.col(label).isin(0, 1)).agg(
+        F.count_if(predicted & actual).cast("long").alias("true_positives"),
+        F.count_if(predicted & ~actual).cast("long").alias("false_positives"),
+        F.count_if(~predicted & ~actual).cast("long").alias("true_negatives"),
+        F.count_if(~predicted & actual).cast("long").alias("false_negatives"),
+    )
+    tp, fp, fn = F.col("true_positives"), F.col("false_positives"), F.col("false_negatives")
+    return counts.select(
+        F.lit(float(threshold)).alias("threshold"), "*",
+        F.when(tp + fp > 0, tp / (tp + fp)).alias("precision"),
+        F.when(tp + fn > 0, tp / (tp + fn)).alias("recall"),
+    )

@@ -18,7 +18,7 @@ from churnlab.operators import runs as rn
 from churnlab.operators import table as tb
 from churnlab.operators.boosting import importance_by_column, margin_of, prediction_of, probability_of, tree_summary
 from churnlab.operators.encoding import fit_vocabulary, slot_sources
-from churnlab.operators.evaluation import auc_by_group, binned_auc, lift_table
+from churnlab.operators.evaluation import auc_by_group, binned_auc, confusion_matrix, lift_table
 from churnlab.operators.split import fold_assignment, holdout_split, with_side
 from churnlab.operators.stump import best_stump
 from churnlab.operators.tuning import cross_validate, search_results
@@ -985,3 +985,8 @@ v AS (SELECT CustomerId, count(*) AS versions FROM (
 k AS (SELECT CustomerId, count(DISTINCT id) AS records FROM r GROUP BY CustomerId)
 SELECT v.CustomerId, k.records, v.versions FROM v JOIN k ON v.CustomerId = k.CustomerId WHERE v.versions > 1
 """
+
+
+def holdout_confusion_matrix(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Held-out true and false positives and negatives of the default model, with precision and recall."""
+    return confusion_matrix(holdout_risk_ranking(spark, tables_dir), "probability", "churned", threshold)

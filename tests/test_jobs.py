@@ -32,3 +32,16 @@ def test_batch_scores_and_bands(spark):
     assert n + rejected.count() == pending.select("id").distinct().count()
     assert scores.join(rejected, "id").count() == 0
     assert scores.where(F.col("probability").isNull()).count() == 0
+
+
+def test_confusion_matrix_counts(spark):
+    from churnlab.operators.evaluation import confusion_matrix
+
+    rows = [(0.9, 1), (0.8, 0), (0.2, 1), (0.1, 0), (0.5, 1), (0.7, None)]
+    df = spark.createDataFrame(rows, "probability double, churned int")
+    r = confusion_matrix(df, "probability", "churned").first()
+    assert (r["true_positives"], r["false_positives"], r["true_negatives"], r["false_negatives"]) == (1, 1, 1, 2)
+    assert r["precision"] == 0.5 and abs(r["recall"] - 1 / 3) < 1e-12
+    ranked = catalog.holdout_risk_ranking(spark, tables_dir("sf0.001"))
+    m = confusion_matrix(ranked, "probability", "churned").first()
+    assert m["true_positives"] + m["false_positives"] + m["true_negatives"] + m["false_negatives"] == ranked.count()
