@@ -27,9 +27,9 @@ END_ID = 2
 #: Tokens gathered before cuts are chosen.
 BLOCK_TOKENS = 500_000
 SENTENCE_PENALTY = 8
-INNER_PENALTY = 200
-#: Long sentences may also be cut at every so many tokens.
-INNER_STEP = 512
+INNER_PENALTY = 24
+#: Sentences may also be cut at every so many tokens.
+INNER_STEP = 32
 
 PIECES = (
     "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"

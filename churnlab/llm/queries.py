@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.exact_dedup import exact_duplicates
 from churnlab.llm.labelled_sample import held_out
 from churnlab.llm.packing import pack_documents
+from churnlab.llm.personal_data import KINDS, find_personal_data, fit_entity_field
 from churnlab.llm.quality_rules import fit_quality_rules, score_quality
+from churnlab.llm.topk_search import exact_top_k
 from churnlab.llm.toxicity import fit_toxicity, score_toxicity
 from churnlab.llm.word_tokenizer import default_tokenizer_path
 from churnlab.sources.tables import read_table
 
+#: Vectors whose id is a multiple of this are searched for.
+QUERY_STEP = 50
+NEIGHBOURS = 5
+
 #: Scores from which a document counts as good, and as toxic.
 GOOD_SCORE = 0.3
 TOXIC_SCORE = 0.5
@@ -44,3 +50,30 @@ def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, tables_dir, "documents"), default_tokenizer_path())
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's personal data: counts by kind and a checksum of the strict patterns' spans,
+    and the places of all spans."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = find_personal_data(docs, fit_entity_field(docs))
+    base = F.filter("spans", lambda s: s["base"])
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = found.select("doc_id", "spans", base.alias("base"))
+    checksum = F.sha2(places(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), checksum, places(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector, on a grid of 1/256."""
+    table = read_table(spark, tables_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    vectors = table.where(finite).select("vec_id", grid.alias("vector"))
+    return exact_top_k(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
