@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlab.llm.exact_dedup import exact_duplicates
 from churnlab.llm.labelled_sample import held_out
+from churnlab.llm.ngram_join import near_duplicates
 from churnlab.llm.packing import pack_documents
 from churnlab.llm.personal_data import KINDS, find_personal_data, fit_entity_field
 from churnlab.llm.quality_rules import fit_quality_rules, score_quality
@@ -29,6 +30,11 @@ def exact_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def near_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of 5-word shingles and its group of near duplicates."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality score by rules learned from the labelled ones."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
