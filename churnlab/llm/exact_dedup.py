@@ -55,3 +55,16 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
             "text_sha256",
         )
     )
+
+
+def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
+    """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
+    kept = exact_duplicates(docs, salts).where("kept").select(F.struct("doc_id", "text_sha256").alias("kept_key"))
+    rows = docs.select(
+        F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")).alias("key"),
+        F.struct(*docs.columns).alias("row"),
+    )
+    # Of rows that repeat both id and text, one stays.
+    order = Window.partitionBy("key").orderBy("key")
+    first = rows.join(kept, F.col("key") == F.col("kept_key"), "left_semi").withColumn("n", F.row_number().over(order))
+    return first.where("n = 1").select("row.*")

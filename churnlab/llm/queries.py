@@ -12,7 +12,7 @@ from churnlab.llm.packing import pack_documents
 from churnlab.llm.personal_data import KINDS, find_personal_data, fit_entity_field
 from churnlab.llm.quality_rules import fit_quality_rules, score_quality
 from churnlab.llm.topk_search import exact_top_k
-from churnlab.llm.toxicity import fit_toxicity, score_toxicity
+from churnlab.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from churnlab.llm.word_tokenizer import default_tokenizer_path
 from churnlab.sources.tables import read_table
 
@@ -20,9 +20,8 @@ from churnlab.sources.tables import read_table
 QUERY_STEP = 50
 NEIGHBOURS = 5
 
-#: Scores from which a document counts as good, and as toxic.
+#: Score from which a document counts as good.
 GOOD_SCORE = 0.3
-TOXIC_SCORE = 0.5
 
 
 def exact_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ STEM_LENGTHS = (5, 6, 7, 8)
 #: Least natural logarithm of the ratio of rates in toxic and other documents.
 LEAST_WEIGHT = 1.5
 LEAST_CONTEXTS = 4
+#: Score from which a document counts as toxic.
+TOXIC_SCORE = 0.5
 TREES = 20
 DEPTH = 4
 
@@ -153,15 +155,25 @@ def _calibrated(raw: Column, points: tuple[tuple[float, float], ...]) -> Column:
     return out.otherwise(F.lit(points[-1][1]))
 
 
+def _scored(rows: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
+    """The ``keep`` column of ``rows`` and the score of its text."""
+    if model.trees is None:
+        return rows.select(keep, F.lit(model.constant).alias("score"))
+    features = toxicity_features(rows, model.lexicon, keep).select(keep, array_to_vector("statistics").alias("features"))
+    raw = model.trees.transform(features).select(keep, vector_to_array("probability")[1].alias("raw"))
+    return raw.select(keep, _calibrated(F.col("raw"), model.calibration).alias("score"))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score (0 to 1, higher is likelier toxic) of every row of ``docs``.
 
     Null text counts as empty; empty and very long texts get a score like any other.  Repeated
     rows are scored alike.  Other columns are ignored; an empty table gives no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    if model.trees is None:
-        return rows.select("doc_id", F.lit(model.constant).alias("score"))
-    features = toxicity_features(rows, model.lexicon, "doc_id").select("doc_id", array_to_vector("statistics").alias("features"))
-    raw = model.trees.transform(features).select("doc_id", vector_to_array("probability")[1].alias("raw"))
-    return raw.select("doc_id", _calibrated(F.col("raw"), model.calibration).alias("score"))
+    return _scored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model, "doc_id")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    scored = _scored(docs.select(F.struct(*docs.columns).alias("row"), "text"), model, "row")
+    return scored.where(F.col("score") < threshold).select("row.*")
