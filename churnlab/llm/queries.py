@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from churnlab.llm.ngram_join import near_duplicates
 from churnlab.llm.packing import pack_documents
 from churnlab.llm.personal_data import KINDS, find_personal_data, fit_entity_field
 from churnlab.llm.quality_rules import fit_quality_rules, score_quality
+from churnlab.llm.sentence_pieces import encode_pieces
 from churnlab.llm.topk_search import exact_top_k
 from churnlab.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from churnlab.llm.word_tokenizer import default_tokenizer_path
@@ -82,3 +85,12 @@ def nearest_vectors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
     vectors = table.where(finite).select("vec_id", grid.alias("vector"))
     return exact_top_k(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
+
+
+def sentence_pieces_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, their checksum and that of the text they decode to."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(docs, model)
+    count = (F.octet_length("token_ids") / 4).cast("long").alias("n_ids")
+    return encoded.select("doc_id", count, F.crc32("token_ids").alias("ids_crc32"), F.sha2("decoded", 256).alias("decoded_sha256"))
