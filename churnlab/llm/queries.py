@@ -13,6 +13,7 @@ from churnlab.llm.ngram_join import near_duplicates
 from churnlab.llm.packing import pack_documents
 from churnlab.llm.personal_data import KINDS, find_personal_data, fit_entity_field
 from churnlab.llm.quality_rules import fit_quality_rules, score_quality
+from churnlab.llm.repeated_passages import remove_repeated_passages
 from churnlab.llm.sentence_pieces import encode_pieces
 from churnlab.llm.topk_search import exact_top_k
 from churnlab.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
@@ -32,6 +33,12 @@ def exact_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def repeated_passages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document also stands elsewhere, and a checksum of the rest."""
+    left = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of 5-word shingles and its group of near duplicates."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
