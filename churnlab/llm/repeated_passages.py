@@ -169,7 +169,16 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = (r for batch in batches for r in batch.itertuples(index=False, name=None))
     held, size = [], 0
     for (_, _, b), group in groupby(rows, key=lambda r: r[:3]):
-        places = [r[3:] for r in group]
+        by_text: dict[bytes, list[tuple[int, int]]] = {}
+        for _, _, _, doc_id, start, text in group:
+            by_text.setdefault(text, []).append((doc_id, start))
+        # Where all bytes around an anchor are equal, so are all strings there.
+        equal = [(d, s, s + len(t)) for t, places in by_text.items() if len(places) > 1 for d, s in places]
+        if equal:
+            yield pd.DataFrame(equal, columns=columns)
+        if len(by_text) == 1:
+            continue
+        places = [(*found[0], t) for t, found in by_text.items()]
         if b > 0:  # other pairs of parts hold the same places, so this pair stays by itself
             yield pd.DataFrame(_runs(places), columns=columns)
             continue
