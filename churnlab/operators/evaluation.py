@@ -27,6 +27,12 @@ from churnlab.sources.tables import ensure_checkpoint_dir
 DEFAULT_BUCKETS = 1024
 
 
+def with_every_column(aucs: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """``aucs`` with a row for each of ``columns``; one without scores has no positives or negatives."""
+    names = aucs.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(aucs, "column_name", "left").fillna(0, ["positives", "negatives"])
+
+
 def auc_by_group(df: DataFrame, score: str, label: str, groups: list[str] | tuple[str, ...] = (),
                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact AUC per group: (*groups, positives, negatives, auc).
@@ -118,7 +124,7 @@ def binned_auc(df: DataFrame, scores: list[str], label: str, bins: int = 1000,
     quantiles = cleaned.approxQuantile(scores, probs, relative_error)
     splits = []
     for qs in quantiles:
-        inner = sorted({q for q in qs if q is not None})
+        inner = sorted({q for q in qs if q is not None}) or [0.0]
         splits.append([float("-inf")] + inner + [float("inf")])
     binned_cols = [f"_bin_{i}" for i in range(len(scores))]
     filled = cleaned.select(

@@ -281,14 +281,15 @@ def population_stability(baseline: DataFrame, current: DataFrame, columns: list[
     Bin edges are approximate deciles of the baseline values (bounded memory);
     both tables are counted per (column, bin) in one grouped pass each, and
     PSI = sum over bins of (q - p) * ln(q / p), with shares floored at ``floor``
-    so an empty bin stays finite.  Returns (column_name, baseline_rows,
+    so an empty bin stays finite.  A column without values on one side has a null
+    psi.  Returns (column_name, baseline_rows,
     current_rows, psi).
     """
     probs = [i / bins for i in range(1, bins)]
     cleaned_ref = baseline.select(*[valid_number(baseline, c).cast("double").alias(c) for c in columns])
     cleaned_cur = current.select(*[valid_number(current, c).cast("double").alias(c) for c in columns])
     quantiles = cleaned_ref.approxQuantile(columns, probs, 1e-3)
-    splits = [[float("-inf")] + sorted({q for q in qs}) + [float("inf")] for qs in quantiles]
+    splits = [[float("-inf")] + (sorted(set(qs)) or [0.0]) + [float("inf")] for qs in quantiles]
     bucketizer = Bucketizer(splitsArray=splits, inputCols=columns, outputCols=[f"_b{i}" for i in range(len(columns))],
                             handleInvalid="keep")
 
@@ -308,10 +309,13 @@ def population_stability(baseline: DataFrame, current: DataFrame, columns: list[
     q = F.greatest(F.col("cur") / F.sum("cur").over(per_column), F.lit(floor))
     # At most bins + 1 rows per column reach the window.
     terms = joined.select("column_name", "ref", "cur", ((q - p) * F.log(q / p)).alias("term"))
-    return terms.groupBy("column_name").agg(
-        F.sum("ref").cast("long").alias("baseline_rows"),
-        F.sum("cur").cast("long").alias("current_rows"),
-        F.sum("term").alias("psi"),
+    sums = terms.groupBy("column_name").agg(F.sum("ref").alias("r"), F.sum("cur").alias("c"), F.sum("term").alias("t"))
+    names = baseline.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(sums, "column_name", "left").select(
+        "column_name",
+        F.coalesce("r", F.lit(0)).cast("long").alias("baseline_rows"),
+        F.coalesce("c", F.lit(0)).cast("long").alias("current_rows"),
+        F.when((F.col("r") > 0) & (F.col("c") > 0), F.col("t")).alias("psi"),
     )
 
 

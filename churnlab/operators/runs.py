@@ -78,9 +78,9 @@ def run_comparison(runs: DataFrame, experiment: str) -> DataFrame:
     )
     return finished.select(
         "run_id",
-        F.expr("try_cast(trim(filter(params, p -> p.key = 'maxIter')[0].value) AS INT)").alias("max_iter"),
-        F.expr("try_cast(trim(filter(params, p -> p.key = 'maxDepth')[0].value) AS INT)").alias("max_depth"),
-        F.expr("try_cast(trim(filter(params, p -> p.key = 'stepSize')[0].value) AS DOUBLE)").alias("step_size"),
+        F.trim(param("maxIter")).try_cast("int").alias("max_iter"),
+        F.trim(param("maxDepth")).try_cast("int").alias("max_depth"),
+        F.trim(param("stepSize")).try_cast("double").alias("step_size"),
         metric("test_roc").alias("test_roc"),
         "start_time",
     )

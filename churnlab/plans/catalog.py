@@ -18,7 +18,7 @@ from churnlab.operators import runs as rn
 from churnlab.operators import table as tb
 from churnlab.operators.boosting import importance_by_column, margin_of, prediction_of, probability_of, tree_summary
 from churnlab.operators.encoding import fit_vocabulary, slot_sources
-from churnlab.operators.evaluation import auc_by_group, binned_auc, confusion_matrix, lift_table
+from churnlab.operators.evaluation import auc_by_group, with_every_column, binned_auc, confusion_matrix, lift_table
 from churnlab.operators.split import fold_assignment, holdout_split, with_side
 from churnlab.operators.stump import best_stump
 from churnlab.operators.tuning import cross_validate, search_results
@@ -533,10 +533,12 @@ ROC_AUC_SQL = (
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
   FROM g
 )
-SELECT column_name, sum(pos) AS positives, sum(neg) AS negatives,
+SELECT column_name, coalesce(sum(pos), 0) AS positives, coalesce(sum(neg), 0) AS negatives,
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0
             THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
-FROM c GROUP BY column_name
+FROM (VALUES """
+    + ", ".join(f"('{c}')" for c in AUC_SCORE_COLUMNS)
+    + """) AS every_column(column_name) LEFT JOIN c USING (column_name) GROUP BY column_name
 """
 )
 
@@ -550,13 +552,14 @@ def _scores_long(df: DataFrame) -> DataFrame:
 
 def roc_auc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact AUC of each numeric feature used as a score for the label."""
-    return auc_by_group(_scores_long(bank_customers(spark, tables_dir)), "score", "y", ["column_name"])
+    aucs = auc_by_group(_scores_long(bank_customers(spark, tables_dir)), "score", "y", ["column_name"])
+    return with_every_column(aucs, AUC_SCORE_COLUMNS)
 
 
 def binned_roc_auc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of each numeric feature from at most 1000 equal-count score bins."""
     df = bank_customers(spark, tables_dir).where(F.col("Exited").isNotNull())
-    return binned_auc(df, list(AUC_SCORE_COLUMNS), "Exited")
+    return with_every_column(binned_auc(df, list(AUC_SCORE_COLUMNS), "Exited"), AUC_SCORE_COLUMNS)
 
 
 STUMP_FEATURES = ("Tenure", "NumOfProducts", "HasCrCard", "IsActiveMember")

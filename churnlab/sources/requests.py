@@ -51,17 +51,26 @@ def check_requests(requests: DataFrame, features: list[tuple[str, str]], payload
     base = list(requests.columns)
     step1 = requests.select(
         *base,
-        F.get_json_object(F.col(payload), "$").isNotNull().alias("_parses"),
+        # Within brackets, text after the value or a second value gives no or several elements.
+        F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]"))).alias("_json"),
         F.from_json(F.col(payload), "map<string,string>")[wrapper].alias("_data"),
+    ).select(
+        *base,
+        F.coalesce(F.size(F.try_variant_get("_json", "$", "array<variant>")) == 1, F.lit(False)).alias("_parses"),
+        F.try_variant_get("_json", f"$[0].{wrapper}", "variant").alias("_json"),
+        "_data",
     )
     step2 = step1.select(
         *base, "_parses",
-        F.when(F.col("_data").startswith("{"), F.from_json(F.col("_data"), "map<string,string>")).alias("_feats"),
+        F.when(F.schema_of_variant("_json").startswith("OBJECT"), F.from_json(F.col("_data"), "map<string,string>")).alias(
+            "_feats"),
+        *[F.schema_of_variant(F.try_variant_get("_json", f"$.{n}", "variant")).alias(f"_type_{n}") for n in names],
     )
-    step3 = step2.select(*base, "_parses", F.col("_feats").isNotNull().alias("_has_data"),
+    types = [f"_type_{n}" for n in names]
+    step3 = step2.select(*base, "_parses", *types, F.col("_feats").isNotNull().alias("_has_data"),
                          *[F.col("_feats")[n].alias(f"_raw_{n}") for n in names])
     step4 = step3.select(
-        *base, "_parses", "_has_data", *[f"_raw_{n}" for n in names],
+        *base, "_parses", "_has_data", *types, *[f"_raw_{n}" for n in names],
         *[F.json_array_length(F.col(f"_raw_{n}")).alias(f"_len_{n}") for n in names],
         *[F.from_json(F.col(f"_raw_{n}"), "array<string>").alias(f"_txt_{n}") for n in names],
         *[F.from_json(F.col(f"_raw_{n}"), JSON_TYPES[t]).alias(f"_typed_{n}") for n, t in features],
@@ -70,16 +79,13 @@ def check_requests(requests: DataFrame, features: list[tuple[str, str]], payload
     for n, t in features:
         raw = F.col(f"_raw_{n}")
         if t == "string":
-            # Spark writes values back in the same compact form it read them in, so
-            # the array re-serialised as strings equals the text only if every
-            # element was a string.
-            wrong.append(F.to_json(F.col(f"_txt_{n}")) != raw)
+            wrong.append(F.col(f"_type_{n}") != "ARRAY<STRING>")
         else:
             wrong.append(raw.contains('"') | F.col(f"_typed_{n}").isNull())
     first = F.col(f"_len_{names[0]}")
     step5 = step4.select(
         *base, "_parses", "_has_data", *[f"_typed_{n}" for n in names],
-        _any([F.col(f"_raw_{n}").isNull() | ~F.col(f"_raw_{n}").startswith("[") for n in names]).alias("_missing"),
+        _any([F.col(f"_raw_{n}").isNull() | ~F.coalesce(F.col(f"_type_{n}").startswith("ARRAY"), F.lit(False)) for n in names]).alias("_missing"),
         _any([F.col(f"_len_{n}") != first for n in names]).alias("_ragged"),
         (first == 0).alias("_empty"),
         _any([F.coalesce(F.exists(F.col(f"_txt_{n}"), lambda x: x.isNull()), F.lit(False))

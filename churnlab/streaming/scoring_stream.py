@@ -2,13 +2,11 @@
 
 Every job has the same shape:
 
-    file stream -> watermark on arrival time -> drop resent copies -> foreachBatch
+    file stream -> foreachBatch: drop resent copies, decode, write
 
-Resent requests are exact copies (same id and arrival time), so
-``dropDuplicates([key, arrival time])`` under a watermark removes them while
-keeping the de-duplication state bounded: once the watermark passes a row's
-arrival time its key is forgotten.  Requests are never dropped for an old send
-time; only arrival order matters.
+Resent requests are exact copies (same id and arrival time).  Each batch records the
+ids it took, and later batches leave those out, looking only at ids recorded for their
+own arrival times.  Requests are never dropped for arriving late or out of order.
 
 Each micro-batch writes its outputs to folders named after the batch id, in
 overwrite mode.  The file source logs its offsets before a batch runs, so after
@@ -39,25 +37,35 @@ class StreamSettings:
     arrival: str = "received_at"
     sent: str = "sent_at"
     channel: str = "channel"
-    watermark_delay: str = "1 hour"
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int = 64
 
 
 def request_stream(spark: SparkSession, source: str, schema: T.StructType, settings: StreamSettings) -> DataFrame:
-    """Requests read from Parquet files arriving under ``source``, resent copies removed."""
-    reader = spark.readStream.schema(schema)
-    if settings.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", settings.max_files_per_trigger)
-    stream = reader.parquet(source)
-    return stream.withWatermark(settings.arrival, settings.watermark_delay).dropDuplicates(
-        [settings.key, settings.arrival]
-    )
+    """Requests read from Parquet files arriving under ``source``."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", settings.max_files_per_trigger).parquet(source)
 
 
 def _write_batch(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
 
 
+def new_requests(batch: DataFrame, batch_id: int, out_dir: str, settings: StreamSettings) -> DataFrame:
+    """The batch's requests that no earlier batch took, each once; records them under ``taken``.
+
+    Only earlier batches count, so a batch that is replayed after a stop gives the same rows.
+    """
+    key, arrival, path = settings.key, settings.arrival, f"{out_dir}/taken"
+    fresh = batch.dropDuplicates([key])
+    if path_exists(batch.sparkSession, path):
+        first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
+        schema = T.StructType([batch.schema[key], batch.schema[arrival], T.StructField("batch_id", T.LongType())])
+        taken = batch.sparkSession.read.schema(schema).parquet(path)
+        taken = taken.where((F.col("batch_id") < batch_id) & F.col(arrival).between(F.lit(first), F.lit(last)))
+        fresh = fresh.join(taken.select(key), key, "left_anti").select(*batch.columns)
+    _write_batch(fresh.select(key, arrival), out_dir, "taken", batch_id)
+    return fresh
+
+
 def read_output(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
     """All batches of one output folder (empty with ``schema`` if nothing was written)."""
     path = f"{out_dir}/{name}"
@@ -105,7 +113,7 @@ def decode_stream(spark: SparkSession, source: str, schema: T.StructType, featur
     """Decode requests into ``records`` and ``rejects`` outputs below ``out_dir``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked_requests = check_requests(batch, features).persist()
+        checked_requests = check_requests(new_requests(batch, batch_id, out_dir, settings), features).persist()
         _write_batch(explode_records(checked_requests, features, [settings.key]), out_dir, "records", batch_id)
         _write_batch(only_rejected(checked_requests, [settings.key, settings.channel]), out_dir, "rejects", batch_id)
         checked_requests.unpersist()
@@ -120,7 +128,7 @@ def score_stream(spark: SparkSession, source: str, schema: T.StructType, feature
     unit = PipelineModel.load(unit_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked_requests = vocabulary_check(check_requests(batch, features), unit, categorical).persist()
+        checked_requests = vocabulary_check(check_requests(new_requests(batch, batch_id, out_dir, settings), features), unit, categorical).persist()
         scores = add_scores(unit.transform(explode_records(checked_requests, features, [settings.key])),
                             [settings.key, "position"]).select(settings.key, "position", "probability", "prediction")
         _write_batch(scores, out_dir, "scores", batch_id)
@@ -137,7 +145,7 @@ def monitor_stream(spark: SparkSession, source: str, schema: T.StructType, featu
     unit = PipelineModel.load(unit_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked_requests = vocabulary_check(check_requests(batch, features), unit, categorical).persist()
+        checked_requests = vocabulary_check(check_requests(new_requests(batch, batch_id, out_dir, settings), features), unit, categorical).persist()
         # window() aligns to the epoch, so hours are UTC hours whatever the session time zone.
         hour = F.window(F.col(settings.sent), "1 hour")["start"].alias("window_start")
         requests = checked_requests.select(settings.key, settings.channel, hour, "reason")

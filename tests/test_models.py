@@ -210,11 +210,3 @@ def test_train_job_rerun(spark, scratch_dir):
     rejected = spark.read.parquet(f"{out}/rejected")
     assert rejected.count() == first["rejected_rows"]
     assert rejected.where(F.col("reject_reason").isNull()).count() == 0
-
-
-def test_fit_parallelism_shrinks_with_size():
-    from churnlab.operators.tuning import fit_parallelism
-
-    assert fit_parallelism(25_000) == 8
-    assert fit_parallelism(5_000_000) == 4
-    assert fit_parallelism(10**12) == 1

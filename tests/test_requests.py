@@ -107,3 +107,21 @@ def test_table_requests_match_python(spark, scale):
     counts = {r["request_id"]: r["n"] for r in decoded.groupBy("request_id").count().withColumnRenamed("count", "n").collect()}
     expected = {k: len(json.loads(payloads[k])["data"]["CreditScore"]) for k, v in want.items() if v is None}
     assert counts == expected
+
+
+def test_payloads_are_decoded_strictly(spark):
+    # Payloads made up for this test.
+    features = [("Age", "double"), ("Geography", "string")]
+    cases = {
+        '{"data": {"Age": [1], "Geography": ["\U0001f600 é"]}}': None,
+        '{"data": {"Age": [1], "Geography": ["a"]}} x': "malformed_json",
+        '{"data": {"Age": [1], "Geography": ["a"]}}{}': "malformed_json",
+        "{'data': {'Age': [1], 'Geography': ['a']}}": "malformed_json",
+        '{"data": "{\\"Age\\": [1], \\"Geography\\": [\\"a\\"]}"}': "no_data",
+        '{"data": {"Age": "[1]", "Geography": ["a"]}}': "missing_feature",
+        '{"data": {"Age": [1], "Geography": [2]}}': "wrong_type",
+    }
+    from churnlab.sources.requests import check_requests
+
+    got = check_requests(spark.createDataFrame([(p,) for p in cases], "payload string"), features).collect()
+    assert {r["payload"]: r["reason"] for r in got} == cases

@@ -101,3 +101,19 @@ def test_score_stream_equals_batch_scoring(spark, stream_dirs):
     agg = totals.agg(F.sum("requests"), F.sum("scored_records"), F.sum("rejected_requests")).first()
     assert agg[0] == requests.select("request_id").distinct().count()
     assert agg[1] == scores.count() and agg[2] == rejects.count()
+
+
+def test_files_out_of_order_lose_no_request(spark, stream_dirs, tmp_path):
+    source = tmp_path / "late"
+    source.mkdir()
+    requests = spark.createDataFrame(
+        [(1, "2026-03-02 09:00:00"), (2, "2026-03-02 10:00:00"), (3, "2026-03-01 00:00:00"), (1, "2026-03-02 09:00:00")],
+        "request_id long, received_at string",
+    ).selectExpr("request_id", "cast(received_at as timestamp) sent_at", "cast(received_at as timestamp) received_at",
+                 "'web' channel", "'no json' payload")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for ids in ([1, 2], [3], [1]):  # a day late, then a resent copy
+        requests.where(requests.request_id.isin(ids)).coalesce(1).write.mode("append").parquet(str(source))
+        ss.decode_stream(spark, str(source), requests.schema, FEATURES, out, ckpt)
+    rejects = ss.read_output(spark, out, "rejects", ss.REJECT_COLUMNS)
+    assert sorted(r["request_id"] for r in rejects.collect()) == [1, 2, 3]
