@@ -30,12 +30,11 @@ from churnlab.plans.serving import (
     evaluate_and_record,
     fit_and_save_encoders,
     fit_and_save_encoders_unit,
-    training_vocabulary,
     unseen_values,
 )
 from churnlab.plans.training import fit_unit, gbt_of, prepare, score_encoded
 from churnlab.plans.tuning_jobs import tune
-from churnlab.sources.csv_export import infer_schema, ingest
+from churnlab.sources.csv_export import infer_schema, ingest, write_ingested
 from churnlab.sources.requests import decode_requests, rejected_requests
 from churnlab.sources.tables import new_run_folder, read_table, write_parquet
 from churnlab.spec import CUSTOMER_COLUMNS, CUSTOMER_SPEC, FeatureSpec, feature_types
@@ -603,6 +602,11 @@ def gbt_stump_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- models
 
+def _encoded_table(spark: SparkSession, tables_dir: str):
+    """The training table, encoded by all its valid rows and split."""
+    return prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC, encode_all=True, read_once=True)
+
+
 def _trained(spark: SparkSession, tables_dir: str):
     prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
     return prepared, fit_unit(prepared)
@@ -610,14 +614,13 @@ def _trained(spark: SparkSession, tables_dir: str):
 
 def gbt_fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trees of the default model fitted on the training rows: index, weight, depth, nodes."""
-    _, unit = _trained(spark, tables_dir)
-    return tree_summary(spark, gbt_of(unit))
+    return tree_summary(spark, gbt_of(fit_unit(_encoded_table(spark, tables_dir))))
 
 
 def gbt_predict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Margin, raw prediction, probability and class of every encoded holdout row."""
-    prepared, unit = _trained(spark, tables_dir)
-    scored = gbt_of(unit).transform(prepared.holdout)
+    prepared = _encoded_table(spark, tables_dir)
+    scored = gbt_of(fit_unit(prepared)).transform(prepared.holdout)
     m = F.col("margin")
 
     return scored.select("id", margin_of().alias("margin"), F.col("Churned")).select(
@@ -694,8 +697,7 @@ GROUP BY p.column_name, p.value
 
 def vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category values arriving for scoring that training never saw, with row counts."""
-    vocab = training_vocabulary(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
-    return unseen_values(read_table(spark, tables_dir, PENDING), CUSTOMER_SPEC, vocab)
+    return unseen_values(read_table(spark, tables_dir, PENDING), bank_customers(spark, tables_dir), CUSTOMER_SPEC)
 
 
 _FIRST_FAILURE_SQL = """
@@ -803,10 +805,7 @@ def csv_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder and returns the typed table read back.
     """
     out = new_run_folder(spark, "csv_ingest_job")
-    rows, quarantine = ingest(read_table(spark, tables_dir, CSV), CUSTOMER_COLUMNS)
-    write_parquet(rows, f"{out}/customers")
-    write_parquet(quarantine, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/customers")
+    return write_ingested(read_table(spark, tables_dir, CSV), CUSTOMER_COLUMNS, out)[0]
 
 
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -836,14 +835,14 @@ def request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- tuning
 
-def grid_search_cv(spark: SparkSession, tables_dir: str, method: str = "prefix") -> DataFrame:
+def grid_search_cv(spark: SparkSession, tables_dir: str, method: str = "refit") -> DataFrame:
     """Every fold AUC of the 54-setting grid.
 
     Each (setting, fold) AUC is that of a model fitted on the other two folds.
-    By default the n-tree models are read off the 9-tree fits (the same models,
-    18 fits); ``method="refit"`` fits all 162 separately.
+    By default all 162 are fitted; ``method="prefix"`` reads the n-tree models off
+    18 fits of 9 trees.
     """
-    prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
+    prepared = _encoded_table(spark, tables_dir)
     train = prepared.train.select("id", "features", F.col("Churned").alias("label"))
     return cross_validate(train, "id", "label", method=method)
 
@@ -855,14 +854,12 @@ def search_results_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prefix_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The search results from 18 fits, scoring every tree-count prefix of each."""
-    prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
-    train = prepared.train.select("id", "features", F.col("Churned").alias("label"))
-    return search_results(cross_validate(train, "id", "label", method="prefix")).drop("grid_order")
+    return search_results(grid_search_cv(spark, tables_dir, method="prefix")).drop("grid_order")
 
 
 def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best setting by mean fold AUC, refitted on all training rows, with its holdout AUC."""
-    prepared = prepare(bank_customers(spark, tables_dir), CUSTOMER_SPEC)
+    prepared = _encoded_table(spark, tables_dir)
     result = tune(prepared)
     save_unit(spark, result.unit, f"{new_run_folder(spark, 'best_model')}/model")
     counts = prepared.counts()

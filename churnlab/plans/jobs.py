@@ -35,14 +35,19 @@ from churnlab.spec import FeatureSpec
 
 
 def save_unit(spark: SparkSession, unit: PipelineModel, path: str, overwrite: bool = False) -> str:
-    """Save encoders and model together; fail if ``path`` exists unless ``overwrite``."""
-    if path_exists(spark, path):
-        if not overwrite:
-            raise FileExistsError(f"{path} already exists; pass overwrite=True to replace it")
-        unit.write().overwrite().save(path)
-        return path
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    """Save encoders and model together; fail if ``path`` exists unless ``overwrite``.
+
+    The new unit is complete before it takes the place of an earlier one, which stays
+    beside it as ``path.replaced-...``.
+    """
+    replaces = path_exists(spark, path)
+    if replaces and not overwrite:
+        raise FileExistsError(f"{path} already exists; pass overwrite=True to replace it")
+    run = uuid.uuid4().hex
+    staging = f"{path.rstrip('/')}.staging-{run}"
     unit.write().save(staging)
+    if replaces:
+        rename_path(spark, path, f"{path.rstrip('/')}.replaced-{run}")
     rename_path(spark, staging, path)
     return path
 
@@ -79,7 +84,7 @@ def train_job(spark: SparkSession, labelled: DataFrame, spec: FeatureSpec, out_d
     """
     started = datetime.now(timezone.utc)
     settings = {**DEFAULT_PARAMS, **(params or {})}
-    prepared = prepare(labelled, spec)
+    prepared = prepare(labelled, spec, read_once=True)
     rejected_path = f"{out_dir}/rejected"
     holdout_path = f"{out_dir}/holdout"
     unit_path = f"{out_dir}/model"

@@ -8,31 +8,30 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.operators.encoding import Vocabulary, category_counts, vocabulary_of, vocabulary_table
+from churnlab.operators.encoding import category_counts, vocabulary_of, vocabulary_table
 from churnlab.operators.runs import append_runs, new_run_record
 from churnlab.plans.jobs import save_unit
-from churnlab.plans.training import PreparedData, gbt_of, holdout_auc, prepare, score_encoded
+from churnlab.plans.training import (
+    PreparedData,
+    checked_rows,
+    gbt_of,
+    holdout_auc,
+    prepare,
+    score_encoded,
+    training_rows,
+)
 from churnlab.sources.tables import new_run_folder
 from churnlab.spec import FeatureSpec
 
 
-def training_vocabulary(labelled: DataFrame, spec: FeatureSpec) -> Vocabulary:
-    """Categories of the valid training rows, as the training job fits them."""
-    return prepare(labelled, spec).vocabulary
+def unseen_values(rows: DataFrame, labelled: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """(column_name, value, rows) for category values of ``rows`` that no valid training row has.
 
-
-def unseen_values(rows: DataFrame, spec: FeatureSpec, vocabulary: Vocabulary) -> DataFrame:
-    """(column_name, value, rows) for category values absent from ``vocabulary``.
-
-    The vocabulary is a small table of known categories joined with a left anti
-    join; it has one row per category, so it is broadcast.
+    Both sides are counted first, so the join sees each category once.
     """
-    spark = rows.sparkSession
-    known = spark.createDataFrame(
-        [(c, v) for c in spec.categorical for v in vocabulary.labels(c)], "column_name string, category string"
-    )
+    known = category_counts(training_rows(checked_rows(labelled, spec)), list(spec.categorical))
     counts = category_counts(rows, list(spec.categorical)).withColumnRenamed("row_count", "rows")
-    return counts.join(F.broadcast(known), ["column_name", "category"], "left_anti").select(
+    return counts.join(known, ["column_name", "category"], "left_anti").select(
         "column_name", F.col("category").alias("value"), "rows"
     )
 

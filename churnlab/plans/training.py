@@ -21,6 +21,7 @@ from churnlab.operators.encoding import Vocabulary, build_encoder, fit_vocabular
 from churnlab.operators.evaluation import auc_by_group
 from churnlab.operators.split import with_side
 from churnlab.operators.table import rename_label
+from churnlab.sources.tables import ensure_checkpoint_dir
 from churnlab.spec import FeatureSpec
 
 
@@ -49,7 +50,7 @@ class PreparedData:
     spec: FeatureSpec
     vocabulary: Vocabulary
     encoder: PipelineModel
-    labelled: DataFrame      # all rows, label renamed, with reject_column/reject_reason and side
+    labelled: DataFrame      # all rows: key, features, label, side and reject_column/reject_reason
     train: DataFrame         # valid training rows, encoded
     holdout: DataFrame       # valid holdout rows with known categories, encoded
     params: dict = field(default_factory=dict)
@@ -72,21 +73,40 @@ class PreparedData:
         return row.asDict()
 
 
-def prepare(df: DataFrame, spec: FeatureSpec, holdout_percent: int = 10) -> PreparedData:
-    """Validate, split by key hash, fit the encoders on training rows and encode.
-
-    Holdout rows whose category never occurs in training are rejected with reason
-    ``unseen``; repeated rows are kept as they are.
-    """
+def checked_rows(df: DataFrame, spec: FeatureSpec, holdout_percent: int = 10) -> DataFrame:
+    """Key, features and label of every row, its side of the split, and why it is rejected, if it is."""
     labelled = rename_label(df, spec.label, spec.target) if spec.label_alias else df
     name, reason = validity(labelled, spec)
-    checked = with_side(labelled, spec.key, holdout_percent).withColumn("reject_column", name).withColumn(
-        "reject_reason", reason
+    checked = with_side(labelled, spec.key, holdout_percent)
+    return checked.select(
+        spec.key, *spec.features, spec.target, "side", name.alias("reject_column"), reason.alias("reject_reason")
     )
-    valid_train = checked.where(F.col("reject_reason").isNull() & (F.col("side") == "train"))
-    vocabulary = fit_vocabulary(valid_train, list(spec.categorical))
 
-    unseen_name, unseen_reason = first_failure(labelled, spec.categorical, known_categories(spec, vocabulary))
+
+def training_rows(checked: DataFrame) -> DataFrame:
+    """The valid training rows of :func:`checked_rows`."""
+    return checked.where(F.col("reject_reason").isNull() & (F.col("side") == "train"))
+
+
+def prepare(df: DataFrame, spec: FeatureSpec, holdout_percent: int = 10, encode_all: bool = False,
+            read_once: bool = False) -> PreparedData:
+    """Validate, split by key hash, fit the encoders and encode.
+
+    Encoders are fitted on training rows, and holdout rows whose category never
+    occurs there are rejected with reason ``unseen``.  With ``encode_all`` they are
+    fitted on all valid rows, so none is.  Repeated rows are kept as they are.
+    ``read_once`` writes the checked rows to the checkpoint folder, so that the many
+    passes of a training run don't each read and check the source again.
+    """
+    checked = checked_rows(df, spec, holdout_percent)
+    if read_once:
+        ensure_checkpoint_dir(df.sparkSession)
+        checked = checked.checkpoint()
+    valid_train = training_rows(checked)
+    encoded_rows = checked.where(F.col("reject_reason").isNull()) if encode_all else valid_train
+    vocabulary = fit_vocabulary(encoded_rows, list(spec.categorical))
+
+    unseen_name, unseen_reason = first_failure(checked, spec.categorical, known_categories(spec, vocabulary))
     is_holdout_valid = F.col("reject_reason").isNull() & (F.col("side") == "holdout")
     labelled_all = checked.withColumn(
         "reject_column", F.when(is_holdout_valid, unseen_name).otherwise(F.col("reject_column"))

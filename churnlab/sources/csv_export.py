@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.columns import select_where
 
-# A comma splits fields only when an even number of quotes follows it.
-FIELD_SPLIT = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A field after its comma: plain text and quoted parts; a quote that never closes runs to the line's end.
+FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+# A quoted part; the quote that follows a closing one belongs to the text.
+QUOTED = r'"([^"]*+)(?:"(?=(")?)|\z)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TYPES = ("int", "bigint")
@@ -26,15 +28,14 @@ INTEGER_TYPES = ("int", "bigint")
 
 def unquote(field: Column) -> Column:
     """A quoted field loses its quotes and "" becomes "; an unquoted empty field is null."""
-    quoted = field.rlike('^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).when(field == "", F.lit(None).cast("string")).otherwise(field)
+    return F.when(field != "", F.regexp_replace(field, QUOTED, "$1$2"))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``text`` (line without a trailing carriage return) and ``fields`` (raw, still quoted)."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    return lines.withColumn("text", text).withColumn("fields", F.split(F.col("text"), FIELD_SPLIT, -1))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(FIELD), F.lit(1))
+    return lines.withColumn("text", text).withColumn("fields", fields)
 
 
 def headers(split: DataFrame) -> DataFrame:
@@ -116,6 +117,19 @@ def ingest(lines: DataFrame, columns: tuple[tuple[str, str], ...]) -> tuple[Data
     return rows, quarantine
 
 
+def write_ingested(lines: DataFrame, columns: tuple[tuple[str, str], ...], path: str) -> tuple[DataFrame, DataFrame]:
+    """The results of :func:`ingest`, read from one table at ``path`` for which each line is parsed once."""
+    parsed = parse_customers(lines, columns).withColumn("rejected", F.col("reason").isNotNull())
+    # Only rejected lines keep their text.
+    parsed.withColumn("line", F.when(F.col("rejected"), F.col("line"))).write.partitionBy("rejected").parquet(path)
+    # The schema is given, so a table without lines can be read too.
+    written = lines.sparkSession.read.schema(parsed.schema).parquet(path)
+    return (
+        written.where(~F.col("rejected")).select("file_name", "line_no", *[c for c, _ in columns]),
+        written.where(F.col("rejected")).select("file_name", "line_no", "line", "reason"),
+    )
+
+
 def infer_schema(lines: DataFrame) -> DataFrame:
     """(position, column_name, data_type) from the text of well-formed data lines.
 
@@ -161,15 +175,20 @@ def read_csv_files(spark, path: str, columns: tuple[tuple[str, str], ...] | None
     declaration.  All files under ``path`` must share one header, since the
     reader takes column names from the first; exports with mixed headers, or
     whose bad lines must be quarantined, go through :func:`ingest` on their raw
-    lines.  Without ``columns`` types are inferred in a distributed pass.
+    lines.  ``bad_numbers`` names the columns whose text is no number of their type;
+    they are null.  Without ``columns`` types are inferred in a distributed pass.
     """
     reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
     if columns is None:
         return reader.option("inferSchema", True).csv(path)
     raw = reader.csv(path)
     by_lower = {c.strip().lower(): c for c in raw.columns}
-    selected = []
+    selected, bad = [], []
     for name, dtype in columns:
         source = F.col(f"`{by_lower[name.lower()]}`")
-        selected.append((source if dtype == "string" else F.trim(source).try_cast(dtype)).alias(name))
-    return raw.select(*selected)
+        if dtype == "string":
+            selected.append(source.alias(name))
+        else:
+            selected.append(F.trim(source).try_cast(dtype).alias(name))
+            bad.append(F.when(_bad_number(F.trim(source), F.lit(dtype)), F.lit(name)))
+    return raw.select(*selected, F.array_compact(F.array(*bad)).alias("bad_numbers"))

@@ -118,16 +118,24 @@ def test_made_up_lines(spark):
         ("f.csv", 5, "   "),
         ("f.csv", 6, ",9,9,n/a,France,Male,30,3,0,2,1,0,1,0"),
         ("f.csv", 7, ",10,9,600,France"),
+        ("f.csv", 8, '"11,9,600,France,Male,30,3,0,2,1,0,1,0'),
+        ("f.csv", 9, 'A"b,c"d,12,9,600,France,Male,30,3,0,2,1,0,1,0'),
+        ("f.csv", 10, 'x,13,9,600,France,Male,30,3,0,2,1,0,1,"0'),
+        ("f.csv", 11, '"a""",14,9,600,"","""M""",30,3,0,2,1,0,1,"",'),
+        ("f.csv", 12, '"a""",14,9,600,"","""M""",30,3,0,2,1,0,1,""'),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     from churnlab.sources.csv_export import ingest
 
     rows, quarantine = ingest(df, CUSTOMER_COLUMNS)
     got = {r["line_no"]: r for r in rows.collect()}
-    assert set(got) == {2, 3}
+    want, refused = python_parse(lines)
+    assert {("f.csv", n) for n in got} == want.keys() and set(got) == {2, 3, 9, 10, 12}
+    assert all(same(a, b) for n, r in got.items() for a, b in zip(tuple(r)[2:], want["f.csv", n]))
     assert got[2]["Surname"] == 'O"Brien, Jr' and got[2]["CreditScore"] == 600 and got[2]["Age"] == 15.0
     assert math.isnan(got[2]["Balance"]) and got[3]["Surname"] == ""
-    assert {r["line_no"]: r["reason"] for r in quarantine.collect()} == {6: "bad_number", 7: "field_count"}
+    assert {r["line_no"]: r["reason"] for r in quarantine.collect()} == {n: reason for (_, n), reason in refused.items()}
+    assert refused["f.csv", 8] == "field_count"
 
 
 def python_types(lines):

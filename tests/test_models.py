@@ -153,10 +153,10 @@ def test_prefix_search_equals_refit(spark):
     bank = spark.read.parquet(f"{tables_dir('sf0.001')}/bank_customers.parquet")
     prepared = prepare(bank, CUSTOMER_SPEC)
     train = prepared.train.select("id", "features", F.col("Churned").alias("label"))
-    grid = Grid(trees=(1, 2, 3), depths=(2,), steps=(0.1, 0.2))
+    grid = Grid(trees=(1, 3), depths=(2, 3), steps=(0.1, 0.2))
     a = {tuple(r[:4]): r["fold_auc"] for r in cross_validate(train, "id", "label", grid, method="prefix").collect()}
     b = {tuple(r[:4]): r["fold_auc"] for r in cross_validate(train, "id", "label", grid, method="refit").collect()}
-    assert a.keys() == b.keys() and len(a) == 18
+    assert a.keys() == b.keys() and len(a) == 24
     assert all(abs(a[k] - b[k]) < 1e-9 for k in a)
     for (trees, depth, _, fold), v in a.items():
         if trees == 1:
