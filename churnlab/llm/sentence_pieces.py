@@ -4,7 +4,7 @@ The new words of a batch are laid end to end and indexed by a suffix array.  Bin
 finds the range of suffixes that begin with each piece of the vocabulary, which gives every
 place where a piece could stand: the edges.  They are laid out by position, and each word is
 then relaxed: the best-ranked edge that spans two neighbouring symbols joins them, leftmost
-first, until none is left.  Words are remembered, so each is relaxed about once a task.
+first, until none is left.  Words are remembered, so each is relaxed about once a worker process.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -171,6 +172,12 @@ class PieceCodec:
         return text.removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def codec_of(model_path: str) -> PieceCodec:
+    """The codec of this process, which keeps its words from task to task."""
+    return PieceCodec(model_path)
+
+
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """doc_id, token_ids (little-endian unsigned 32-bit) and decoded text of every row of ``docs``.
 
@@ -180,7 +187,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = PieceCodec(model_path)
+        codec = codec_of(model_path)
         for batch in batches:
             ids = list(codec.encode(batch["text"].tolist()))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "token_ids": ids, "decoded": [codec.decode(i) for i in ids]})
