@@ -1,7 +1,7 @@
 """Remove every passage of 200 bytes or more that occurs anywhere else in the corpus.
 
 1. Of identical texts one goes on; the others' fate is known.
-2. Each 200-byte string is filed under its anchor, the 24 bytes of least hash within it.  Equal
+2. Each 200-byte string is filed under its anchor, the 64 bytes of least hash within it.  Equal
    strings have equal anchors, so only anchors that occur twice or more need a closer look, and
    the few hundred bytes around them go to the anchor's group.
 3. A group's texts are indexed by their sorted suffixes.  Intervals of suffixes with a common
@@ -10,7 +10,9 @@
    stops at 200 bytes: what is left occurs more than once.
 4. Each document's repeated strings are united and cut out.
 
-An anchor with very many places is split into parts, and every pair of parts is searched.
+The places of a very frequent anchor are split into parts.  Each part is searched by itself, and
+its different strings are then counted over all parts by a 128-bit hash, so the work grows with
+the number of places.
 """
 
 from __future__ import annotations
@@ -28,13 +30,15 @@ from churnlab.llm.shingles import mix
 from churnlab.sources.tables import ensure_checkpoint_dir
 
 MIN_BYTES = 200
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 64
 #: Places of an anchor in one part.
 PART_PLACES = 4_000
 #: Bytes indexed together.
 BLOCK_BYTES = 2_000_000
 #: Length at which backward extension starts; shorter common prefixes come from doubling.
 SEED_BYTES = 192
+#: Columns of repeated bytes that need no counting over parts.
+NO_HASH = {"high": 0, "low": 0, "known": None}
 _PLACE_BITS = np.uint64(24)
 #: Texts are searched for anchors in slices of this size, so that a place fits its bits.
 SLICE_BYTES = 8_000_000
@@ -44,6 +48,22 @@ def _utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _hashes(eight: np.ndarray, seed: int, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes (a multiple of 8) from each place; ``eight`` holds each place's first 8."""
+    power, size, out, done = mix(eight + np.uint64(seed)), 8, None, 0
+    while done < length:
+        if length & size:
+            out = power if out is None else _joined(out, power, done)
+            done += size
+        power, size = _joined(power, power, size) if done < length else power, size * 2
+    return out
+
+
+def _joined(first: np.ndarray, second: np.ndarray, by: int) -> np.ndarray:
+    n = min(len(first), len(second) - by)
+    return mix(first[:n] * np.uint64(0x9E3779B97F4A7C15) + second[by : by + n])
+
+
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, first start and number of starts of each run of 200-byte strings with one anchor."""
     found = [_slice_anchors(text, a) for a in range(0, len(text) - MIN_BYTES + 1, SLICE_BYTES)]
@@ -56,9 +76,7 @@ def _slice_anchors(text: bytes, begin: int) -> tuple[np.ndarray, np.ndarray, np.
     data = np.frombuffer(text, np.uint8, min(len(text) - begin, SLICE_BYTES + MIN_BYTES - 1), begin)
     eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(np.uint64).ravel()
     n = len(data) - ANCHOR_BYTES + 1
-    gram = mix(eight[:n] + np.uint64(1))
-    for k in range(8, ANCHOR_BYTES, 8):
-        gram = mix(gram ^ eight[k : k + n])
+    gram = _hashes(eight, 1, ANCHOR_BYTES)
     lowest = (gram >> _PLACE_BITS << _PLACE_BITS) | np.arange(n, dtype=np.uint64)
     width, window = 1, MIN_BYTES - ANCHOR_BYTES + 1
     while width * 2 <= window:
@@ -73,19 +91,42 @@ def _slice_anchors(text: bytes, begin: int) -> tuple[np.ndarray, np.ndarray, np.
 
 def _intervals(high: np.ndarray, low: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
     """The interval of each place by its pair of keys, or -1 where it would be alone."""
+    out = np.full(n, -1, np.int64)
+    if not len(places):
+        return out
     key = (high[places].astype(np.int64) << 32) | low[places]
     order = np.argsort(key)
     key, places = key[order], places[order]
     new = np.append(True, key[1:] != key[:-1])
     interval = np.cumsum(new)
     alone = new & np.append(new[1:], True)
-    out = np.full(n, -1, np.int64)
     out[places[~alone]] = interval[~alone]
     return out
 
 
+def _extended(data: np.ndarray, places: np.ndarray, interval: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The intervals of all strings c + w from those of w, for all bytes c at once.
+
+    ``places`` are in order of their ``interval``.  Only intervals whose places follow
+    different bytes are sorted anew.
+    """
+    if not len(places):
+        return places, interval
+    places = places - 1
+    key = interval * 256 + data[places]
+    same = interval[1:] == interval[:-1]
+    first = np.flatnonzero(np.append(True, ~same))
+    splits = np.logical_or.reduceat(np.append(False, same & (key[1:] != key[:-1])), first)
+    sort = np.flatnonzero(np.repeat(splits, np.diff(np.append(first, len(key)))))
+    by = sort[np.argsort(key[sort])]
+    places[sort], key[sort] = places[by], key[by]
+    new = np.append(True, key[1:] != key[:-1])
+    alone = new & np.append(new[1:], True)
+    return places[~alone], np.cumsum(new)[~alone]
+
+
 def repeated_starts(data: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """Whether the 200 bytes from each place of ``data`` also start at another place.
+    """A number for the 200 bytes from each place of ``data`` if they also start at another place, else -1.
 
     Only places in ``whole`` count: from the others, 200 bytes run over the end of their text.
     """
@@ -94,8 +135,15 @@ def repeated_starts(data: np.ndarray, whole: np.ndarray) -> np.ndarray:
     four = wide[:n] << 24 | wide[1 : n + 1] << 16 | wide[2 : n + 2] << 8 | wide[3 : n + 3]
     interval, length = four, 4
 
+    # Strings that can grow to a whole one begin where the backward steps still to come end in one.
+    steps = MIN_BYTES - SEED_BYTES
+    seeds = np.append(np.zeros(steps, bool), whole)[:n]
+
     def longer(first: np.ndarray, second: np.ndarray, by: int) -> np.ndarray:
-        places = np.flatnonzero((first[: n - by] >= 0) & (second[by:] >= 0)) if n > by else np.empty(0, np.int64)
+        found = (first[: max(0, n - by)] >= 0) & (second[by:] >= 0)
+        if 2 * by > SEED_BYTES // 2:  # needed at the seeds only
+            found &= seeds[: len(found)]
+        places = np.flatnonzero(found)
         shifted = np.full(n, -1, np.int64)
         shifted[: max(0, n - by)] = second[by:]
         return _intervals(first, shifted, places, n)
@@ -106,16 +154,14 @@ def repeated_starts(data: np.ndarray, whole: np.ndarray) -> np.ndarray:
         length *= 2
         by_length[length] = interval
     interval = longer(interval, by_length[SEED_BYTES - length], length)
-    for left in range(MIN_BYTES - SEED_BYTES, 0, -1):
-        # The interval of each string c + w from that of w, for all bytes c at once.
-        places = np.flatnonzero(interval >= 0)
-        places = places[places > 0] - 1
-        if left == 1:
-            places = places[whole[places]]
-        before = np.full(n, -1, np.int64)
-        before[:-1] = interval[1:]
-        interval = _intervals(data, before, places, n)
-    return interval >= 0
+    places = np.flatnonzero(interval >= 0)
+    places = places[np.argsort(interval[places])]
+    interval = interval[places]
+    for _ in range(steps):
+        places, interval = _extended(data, places, interval)
+    out = np.full(n, -1, np.int64)
+    out[places] = interval
+    return out
 
 
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,66 +175,79 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The text around each shared anchor, once for each pair of parts it belongs to."""
-    columns = ["anchor", "part_a", "part_b", "doc_id", "start", "text"]
+    """The text around each shared anchor, with its part."""
+    columns = ["anchor", "part", "split", "doc_id", "start", "text"]
     for batch in batches:
         rows = []
         for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
             data = _utf8(text)
             for w in wanted:
                 start, parts = w["start"], w["parts"]
-                own = (doc_id * 31 + start) % parts
                 around = data[start : start + w["n"] + MIN_BYTES - 1]
-                rows += [(w["anchor"], min(own, p), max(own, p), doc_id, start, around) for p in range(parts)]
+                rows.append((w["anchor"], (doc_id * 31 + start) % parts, parts > 1, doc_id, start, around))
             if len(rows) > 50_000:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
         yield pd.DataFrame(rows, columns=columns)
 
 
-def _runs(places: list[tuple]) -> list[tuple]:
-    """doc_id, begin and end of the repeated bytes in ``places`` (doc_id, start, text)."""
+def _search(places: list[tuple], copied: list[bool] | None = None) -> Iterator[pd.DataFrame]:
+    """The repeated bytes in ``places`` (doc_id, start, text).
+
+    With ``copied``, which says whether a place's text stands for several, also each different
+    string with its hash and whether it is known to be repeated.
+    """
     data = np.frombuffer(b"".join([p[2] for p in places]), np.uint8)
     sizes = np.array([len(p[2]) for p in places])
     begins = np.cumsum(sizes) - sizes
     own = np.zeros(len(data) + 1, np.int8)
     np.add.at(own, begins, 1)
     np.add.at(own, begins + sizes - MIN_BYTES + 1, -1)
-    marked = repeated_starts(data, np.cumsum(own[:-1]) > 0)
-    edge = np.flatnonzero(np.diff(np.concatenate([[0], marked.astype(np.int8), [0]])))
-    out = []
-    for a, b, k in zip(edge[::2], edge[1::2], np.searchsorted(begins, edge[::2], "right") - 1):
-        doc_id, start, _ = places[k]
-        shift = start - int(begins[k])
-        out.append((doc_id, int(a) + shift, int(b) + shift + MIN_BYTES - 1))
-    return out
+    whole = np.cumsum(own[:-1]) > 0
+    interval = repeated_starts(data, whole)
+    edge = np.flatnonzero(np.diff(np.concatenate([[0], (interval >= 0).astype(np.int8), [0]])))
+    doc_ids, shifts = np.array([p[0] for p in places]), np.array([p[1] for p in places]) - begins
+
+    def strings(first: np.ndarray, after: np.ndarray) -> pd.DataFrame:
+        k = np.searchsorted(begins, first, "right") - 1
+        return pd.DataFrame({"doc_id": doc_ids[k], "begin": first + shifts[k], "end": after + shifts[k] + MIN_BYTES - 1})
+
+    yield strings(edge[::2], edge[1::2]).assign(**NO_HASH)
+    if copied is not None:
+        alone = np.flatnonzero(whole & (interval < 0))
+        shared = np.flatnonzero(interval >= 0)
+        shared = shared[np.unique(interval[shared], return_index=True)[1]]
+        at = np.concatenate([alone, shared])
+        known = np.concatenate([np.array(copied)[np.searchsorted(begins, alone, "right") - 1], np.full(len(shared), True)])
+        eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(np.uint64).ravel()
+        high, low = (_hashes(eight, seed, MIN_BYTES)[at].view(np.int64) for seed in (2, 3))
+        yield strings(at, at + 1).assign(high=high, low=low, known=known)
 
 
 def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["doc_id", "begin", "end"]
     rows = (r for batch in batches for r in batch.itertuples(index=False, name=None))
     held, size = [], 0
-    for (_, _, b), group in groupby(rows, key=lambda r: r[:3]):
+    for (_, _, split), group in groupby(rows, key=lambda r: r[:3]):
         by_text: dict[bytes, list[tuple[int, int]]] = {}
         for _, _, _, doc_id, start, text in group:
             by_text.setdefault(text, []).append((doc_id, start))
         # Where all bytes around an anchor are equal, so are all strings there.
         equal = [(d, s, s + len(t)) for t, places in by_text.items() if len(places) > 1 for d, s in places]
         if equal:
-            yield pd.DataFrame(equal, columns=columns)
-        if len(by_text) == 1:
+            yield pd.DataFrame(equal, columns=["doc_id", "begin", "end"]).assign(**NO_HASH)
+        if len(by_text) == 1 and not split:
             continue
         places = [(*found[0], t) for t, found in by_text.items()]
-        if b > 0:  # other pairs of parts hold the same places, so this pair stays by itself
-            yield pd.DataFrame(_runs(places), columns=columns)
+        if split:
+            yield from _search(places, [len(found) > 1 for found in by_text.values()])
             continue
         held += places
         size += sum(len(p[2]) for p in places)
         if size > BLOCK_BYTES:
-            yield pd.DataFrame(_runs(held), columns=columns)
+            yield from _search(held)
             held, size = [], 0
     if held:
-        yield pd.DataFrame(_runs(held), columns=columns)
+        yield from _search(held)
 
 
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,7 +268,7 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, part_places: int = PART_PLACES) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining UTF-8 bytes) of each row of ``docs``.
 
     Null text counts as empty.  Texts under 200 bytes stay whole.  Rows that repeat a text, with
@@ -225,14 +284,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = rows.groupBy("key").agg(F.first("text").alias("text")).select(F.col("key").alias("doc_id"), "text")
 
     found = texts.mapInPandas(_anchor_rows, "doc_id long, anchor long, start int, n int").checkpoint()
-    parts = F.ceil(F.count(F.lit(1)) / PART_PLACES).cast("int").alias("parts")
+    parts = F.ceil(F.count(F.lit(1)) / part_places).cast("int").alias("parts")
     shared = found.groupBy("anchor").agg(parts, F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
     wanted = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "parts")).alias("wanted"))
     places = texts.join(wanted, "doc_id").mapInPandas(
-        _places, "anchor long, part_a int, part_b int, doc_id long, start int, text binary"
+        _places, "anchor long, part int, split boolean, doc_id long, start int, text binary"
+    )
+    strings = (
+        places.repartition("anchor", "part")
+        .sortWithinPartitions("anchor", "part")
+        .mapInPandas(_repeated, "doc_id long, begin int, end int, high long, low long, known boolean")
+        .checkpoint()
     )
-    group = ["anchor", "part_a", "part_b"]
-    repeated = places.repartition(*group).sortWithinPartitions(*group).mapInPandas(_repeated, "doc_id long, begin int, end int")
+    over_parts = strings.where("known is not null").groupBy("high", "low")
+    over_parts = over_parts.agg((F.max("known") | (F.count(F.lit(1)) > 1)).alias("twice")).where("twice")
+    elsewhere = strings.where("not known").join(over_parts, ["high", "low"])
+    repeated = strings.where("known is null").select("doc_id", "begin", "end").union(elsewhere.select("doc_id", "begin", "end"))
     runs = repeated.groupBy(F.col("doc_id").alias("key")).agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("runs"))
     about = groups.select("key", (F.col("copies") > 1).alias("copied")).join(runs, "key", "left")
     return (
