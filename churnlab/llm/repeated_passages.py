@@ -4,10 +4,11 @@
 2. Each 200-byte string is filed under its anchor, the 64 bytes of least hash within it.  Equal
    strings have equal anchors, so only anchors that occur twice or more need a closer look, and
    the few hundred bytes around them go to the anchor's group.
-3. A group's texts are indexed by their sorted suffixes.  Intervals of suffixes with a common
-   prefix are extended backwards by one byte at a time, all together and by rising length, as on
-   a Burrows-Wheeler transform.  Intervals of one suffix are dropped at once, and the expansion
-   stops at 200 bytes: what is left occurs more than once.
+3. A group's texts are indexed by their sorted suffixes from the anchor on.  Intervals of suffixes
+   that follow equal bytes are extended backwards by one byte at a time, all together and by rising
+   length, as on a Burrows-Wheeler transform.  Intervals of one suffix are dropped at once.  Bytes
+   before the anchor and the common prefix after it add up to a repeated string once they reach
+   200 bytes; there the expansion stops.
 4. Each document's repeated strings are united and cut out.
 
 The places of a very frequent anchor are split into parts.  Each part is searched by itself, and
@@ -35,8 +36,6 @@ ANCHOR_BYTES = 64
 PART_PLACES = 4_000
 #: Bytes indexed together.
 BLOCK_BYTES = 2_000_000
-#: Length at which backward extension starts; shorter common prefixes come from doubling.
-SEED_BYTES = 192
 #: Columns of repeated bytes that need no counting over parts.
 NO_HASH = {"high": 0, "low": 0, "known": None}
 _PLACE_BITS = np.uint64(24)
@@ -64,15 +63,16 @@ def _joined(first: np.ndarray, second: np.ndarray, by: int) -> np.ndarray:
     return mix(first[:n] * np.uint64(0x9E3779B97F4A7C15) + second[by : by + n])
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first start and number of starts of each run of 200-byte strings with one anchor."""
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each run of 200-byte strings with one anchor: the anchor's hash, the run's first start, the
+    bytes from there to the anchor, and the number of starts."""
     found = [_slice_anchors(text, a) for a in range(0, len(text) - MIN_BYTES + 1, SLICE_BYTES)]
     if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return tuple(np.empty(0, np.int64) for _ in range(4))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _slice_anchors(text: bytes, begin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _slice_anchors(text: bytes, begin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     data = np.frombuffer(text, np.uint8, min(len(text) - begin, SLICE_BYTES + MIN_BYTES - 1), begin)
     eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(np.uint64).ravel()
     n = len(data) - ANCHOR_BYTES + 1
@@ -86,81 +86,64 @@ def _slice_anchors(text: bytes, begin: int) -> tuple[np.ndarray, np.ndarray, np.
         lowest = np.minimum(lowest[: width - window], lowest[window - width :])
     place = (lowest & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return gram[place[first]].view(np.int64), first + begin, np.diff(np.append(first, len(place)))
+    return gram[place[first]].view(np.int64), first + begin, place[first] - first, np.diff(np.append(first, len(place)))
 
 
-def _intervals(high: np.ndarray, low: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
-    """The interval of each place by its pair of keys, or -1 where it would be alone."""
-    out = np.full(n, -1, np.int64)
-    if not len(places):
-        return out
-    key = (high[places].astype(np.int64) << 32) | low[places]
-    order = np.argsort(key)
-    key, places = key[order], places[order]
-    new = np.append(True, key[1:] != key[:-1])
-    interval = np.cumsum(new)
-    alone = new & np.append(new[1:], True)
-    out[places[~alone]] = interval[~alone]
-    return out
+def _extended(interval: np.ndarray, byte: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and intervals of all strings c + w from those of w, for all bytes c at once.
 
-
-def _extended(data: np.ndarray, places: np.ndarray, interval: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The intervals of all strings c + w from those of w, for all bytes c at once.
-
-    ``places`` are in order of their ``interval``.  Only intervals whose places follow
-    different bytes are sorted anew.
+    ``byte`` stands before each place.  Places of one interval keep their order, and only intervals
+    whose places follow different bytes are sorted anew.  Intervals of one place are dropped.
     """
     if not len(places):
         return places, interval
-    places = places - 1
-    key = interval * 256 + data[places]
+    key = interval * 256 + byte
     same = interval[1:] == interval[:-1]
     first = np.flatnonzero(np.append(True, ~same))
     splits = np.logical_or.reduceat(np.append(False, same & (key[1:] != key[:-1])), first)
-    sort = np.flatnonzero(np.repeat(splits, np.diff(np.append(first, len(key)))))
-    by = sort[np.argsort(key[sort])]
-    places[sort], key[sort] = places[by], key[by]
+    if splits.any():
+        sort = np.flatnonzero(np.repeat(splits, np.diff(np.append(first, len(key)))))
+        by = sort[np.argsort(key[sort], kind="stable")]
+        places, key = places.copy(), key.copy()
+        places[sort], key[sort] = places[by], key[by]
     new = np.append(True, key[1:] != key[:-1])
-    alone = new & np.append(new[1:], True)
-    return places[~alone], np.cumsum(new)[~alone]
+    shared = ~(new & np.append(new[1:], True))
+    return places[shared], np.cumsum(new)[shared]
 
 
-def repeated_starts(data: np.ndarray, whole: np.ndarray) -> np.ndarray:
+def repeated_starts(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray, before: np.ndarray) -> np.ndarray:
     """A number for the 200 bytes from each place of ``data`` if they also start at another place, else -1.
 
-    Only places in ``whole`` count: from the others, 200 bytes run over the end of their text.
+    ``data`` holds texts of the given ``begins`` and ``sizes``, each with its anchor after
+    ``before`` bytes.  Equal strings have the anchor at the same distance from their start.
     """
-    n = len(data)
-    wide = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.int64)
-    four = wide[:n] << 24 | wide[1 : n + 1] << 16 | wide[2 : n + 2] << 8 | wide[3 : n + 3]
-    interval, length = four, 4
-
-    # Strings that can grow to a whole one begin where the backward steps still to come end in one.
-    steps = MIN_BYTES - SEED_BYTES
-    seeds = np.append(np.zeros(steps, bool), whole)[:n]
-
-    def longer(first: np.ndarray, second: np.ndarray, by: int) -> np.ndarray:
-        found = (first[: max(0, n - by)] >= 0) & (second[by:] >= 0)
-        if 2 * by > SEED_BYTES // 2:  # needed at the seeds only
-            found &= seeds[: len(found)]
-        places = np.flatnonzero(found)
-        shifted = np.full(n, -1, np.int64)
-        shifted[: max(0, n - by)] = second[by:]
-        return _intervals(first, shifted, places, n)
-
-    by_length = {4: four}
-    while length < SEED_BYTES - length:
-        interval = longer(interval, interval, length)
-        length *= 2
-        by_length[length] = interval
-    interval = longer(interval, by_length[SEED_BYTES - length], length)
-    places = np.flatnonzero(interval >= 0)
-    places = places[np.argsort(interval[places])]
-    interval = interval[places]
-    for _ in range(steps):
-        places, interval = _extended(data, places, interval)
-    out = np.full(n, -1, np.int64)
-    out[places] = interval
+    anchor = begins + before
+    padded = np.append(data, np.zeros(MIN_BYTES, np.uint8))
+    suffixes = np.lib.stride_tricks.sliding_window_view(padded, MIN_BYTES)[anchor]
+    order = np.argsort(suffixes.view(f"S{MIN_BYTES}").ravel())
+    suffixes, anchor, before, starts = suffixes[order], anchor[order], before[order], sizes[order] - MIN_BYTES + 1
+    differ = suffixes[1:] != suffixes[:-1]
+    common = np.where(differ.any(axis=1), differ.argmax(axis=1), MIN_BYTES)
+
+    out, used = np.full(len(data), -1, np.int64), 0
+    places = np.arange(len(anchor))
+    interval = np.cumsum(np.append(0, common < ANCHOR_BYTES))
+    for steps in range(MIN_BYTES - ANCHOR_BYTES + 1):
+        if steps:
+            inside = before[places] >= steps
+            places, interval = places[inside], interval[inside]
+            places, interval = _extended(interval, data[anchor[places] - steps], places)
+        # An interval's places are in order of their suffixes, so equal strings are neighbours.
+        whole = before[places] - steps < starts[places]
+        at, of = places[whole], interval[whole]
+        if len(at) < 2:
+            continue
+        run = np.cumsum(np.append(0, common < MIN_BYTES - steps))[at]
+        same = (of[1:] == of[:-1]) & (run[1:] == run[:-1])
+        number = np.cumsum(np.append(True, ~same)) + used
+        twice = np.append(same, False) | np.append(False, same)
+        out[anchor[at[twice]] - steps] = number[twice]
+        used = number[-1]
     return out
 
 
@@ -169,14 +152,14 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for begin in range(0, len(batch), 500):
             part = batch.iloc[begin : begin + 500]
             found = [anchors(_utf8(t)) for t in part["text"]]
-            anchor, start, count = (np.concatenate(x) for x in zip(*found))
+            anchor, start, before, count = (np.concatenate(x) for x in zip(*found))
             ids = np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found])
-            yield pd.DataFrame({"doc_id": ids, "anchor": anchor, "start": start, "n": count})
+            yield pd.DataFrame({"doc_id": ids, "anchor": anchor, "start": start, "before": before, "n": count})
 
 
 def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The text around each shared anchor, with its part."""
-    columns = ["anchor", "part", "split", "doc_id", "start", "text"]
+    columns = ["anchor", "part", "split", "doc_id", "start", "before", "text"]
     for batch in batches:
         rows = []
         for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
@@ -184,7 +167,7 @@ def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for w in wanted:
                 start, parts = w["start"], w["parts"]
                 around = data[start : start + w["n"] + MIN_BYTES - 1]
-                rows.append((w["anchor"], (doc_id * 31 + start) % parts, parts > 1, doc_id, start, around))
+                rows.append((w["anchor"], (doc_id * 31 + start) % parts, parts > 1, doc_id, start, w["before"], around))
             if len(rows) > 50_000:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
@@ -192,19 +175,15 @@ def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _search(places: list[tuple], copied: list[bool] | None = None) -> Iterator[pd.DataFrame]:
-    """The repeated bytes in ``places`` (doc_id, start, text).
+    """The repeated bytes in ``places`` (doc_id, start, before, text).
 
     With ``copied``, which says whether a place's text stands for several, also each different
     string with its hash and whether it is known to be repeated.
     """
-    data = np.frombuffer(b"".join([p[2] for p in places]), np.uint8)
-    sizes = np.array([len(p[2]) for p in places])
+    data = np.frombuffer(b"".join([p[3] for p in places]), np.uint8)
+    sizes = np.array([len(p[3]) for p in places])
     begins = np.cumsum(sizes) - sizes
-    own = np.zeros(len(data) + 1, np.int8)
-    np.add.at(own, begins, 1)
-    np.add.at(own, begins + sizes - MIN_BYTES + 1, -1)
-    whole = np.cumsum(own[:-1]) > 0
-    interval = repeated_starts(data, whole)
+    interval = repeated_starts(data, begins, sizes, np.array([p[2] for p in places], np.int64))
     edge = np.flatnonzero(np.diff(np.concatenate([[0], (interval >= 0).astype(np.int8), [0]])))
     doc_ids, shifts = np.array([p[0] for p in places]), np.array([p[1] for p in places]) - begins
 
@@ -214,7 +193,8 @@ def _search(places: list[tuple], copied: list[bool] | None = None) -> Iterator[p
 
     yield strings(edge[::2], edge[1::2]).assign(**NO_HASH)
     if copied is not None:
-        alone = np.flatnonzero(whole & (interval < 0))
+        last = np.repeat(begins + sizes - MIN_BYTES, sizes)
+        alone = np.flatnonzero((np.arange(len(data)) <= last) & (interval < 0))
         shared = np.flatnonzero(interval >= 0)
         shared = shared[np.unique(interval[shared], return_index=True)[1]]
         at = np.concatenate([alone, shared])
@@ -228,11 +208,11 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = (r for batch in batches for r in batch.itertuples(index=False, name=None))
     held, size = [], 0
     for (_, _, split), group in groupby(rows, key=lambda r: r[:3]):
-        by_text: dict[bytes, list[tuple[int, int]]] = {}
-        for _, _, _, doc_id, start, text in group:
-            by_text.setdefault(text, []).append((doc_id, start))
+        by_text: dict[bytes, list[tuple[int, int, int]]] = {}
+        for _, _, _, doc_id, start, before, text in group:
+            by_text.setdefault(text, []).append((doc_id, start, before))
         # Where all bytes around an anchor are equal, so are all strings there.
-        equal = [(d, s, s + len(t)) for t, places in by_text.items() if len(places) > 1 for d, s in places]
+        equal = [(d, s, s + len(t)) for t, places in by_text.items() if len(places) > 1 for d, s, _ in places]
         if equal:
             yield pd.DataFrame(equal, columns=["doc_id", "begin", "end"]).assign(**NO_HASH)
         if len(by_text) == 1 and not split:
@@ -242,7 +222,7 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield from _search(places, [len(found) > 1 for found in by_text.values()])
             continue
         held += places
-        size += sum(len(p[2]) for p in places)
+        size += sum(len(p[3]) for p in places)
         if size > BLOCK_BYTES:
             yield from _search(held)
             held, size = [], 0
@@ -283,12 +263,12 @@ def remove_repeated_passages(docs: DataFrame, part_places: int = PART_PLACES) ->
     groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
     texts = rows.groupBy("key").agg(F.first("text").alias("text")).select(F.col("key").alias("doc_id"), "text")
 
-    found = texts.mapInPandas(_anchor_rows, "doc_id long, anchor long, start int, n int").checkpoint()
+    found = texts.mapInPandas(_anchor_rows, "doc_id long, anchor long, start int, before int, n int").checkpoint()
     parts = F.ceil(F.count(F.lit(1)) / part_places).cast("int").alias("parts")
     shared = found.groupBy("anchor").agg(parts, F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
-    wanted = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "parts")).alias("wanted"))
+    wanted = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "before", "n", "parts")).alias("wanted"))
     places = texts.join(wanted, "doc_id").mapInPandas(
-        _places, "anchor long, part int, split boolean, doc_id long, start int, text binary"
+        _places, "anchor long, part int, split boolean, doc_id long, start int, before int, text binary"
     )
     strings = (
         places.repartition("anchor", "part")
