@@ -206,15 +206,20 @@ def _search(places: list[tuple], copied: list[bool] | None = None) -> Iterator[p
 
 def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = (r for batch in batches for r in batch.itertuples(index=False, name=None))
-    held, size = [], 0
+    held, size, equal = [], 0, []
+
+    def known() -> pd.DataFrame:
+        return pd.DataFrame(equal, columns=["doc_id", "begin", "end"]).assign(**NO_HASH)
+
     for (_, _, split), group in groupby(rows, key=lambda r: r[:3]):
         by_text: dict[bytes, list[tuple[int, int, int]]] = {}
         for _, _, _, doc_id, start, before, text in group:
             by_text.setdefault(text, []).append((doc_id, start, before))
         # Where all bytes around an anchor are equal, so are all strings there.
-        equal = [(d, s, s + len(t)) for t, places in by_text.items() if len(places) > 1 for d, s, _ in places]
-        if equal:
-            yield pd.DataFrame(equal, columns=["doc_id", "begin", "end"]).assign(**NO_HASH)
+        equal += [(d, s, s + len(t)) for t, places in by_text.items() if len(places) > 1 for d, s, _ in places]
+        if len(equal) > 50_000:
+            yield known()
+            equal.clear()
         if len(by_text) == 1 and not split:
             continue
         places = [(*found[0], t) for t, found in by_text.items()]
@@ -226,6 +231,8 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if size > BLOCK_BYTES:
             yield from _search(held)
             held, size = [], 0
+    if equal:
+        yield known()
     if held:
         yield from _search(held)
 
