@@ -24,11 +24,10 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.shingles import mix
-from churnlab.sources.tables import ensure_checkpoint_dir
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 64
@@ -36,13 +35,17 @@ ANCHOR_BYTES = 64
 PART_PLACES = 4_000
 #: Bytes indexed together.
 BLOCK_BYTES = 2_000_000
-#: Columns of repeated bytes that need no counting over parts.
-NO_HASH = {"high": 0, "low": 0, "known": None}
 _PLACE_BITS = np.uint64(24)
 #: Texts are searched for anchors in slices of this size, so that a place fits its bits.
 SLICE_BYTES = 8_000_000
 
 
+def _repeats(keys: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pd.DataFrame:
+    """Repeated bytes that need no counting over parts; each row is a group of its own there."""
+    places = {"key": keys, "begin": begin, "end": end, "high": keys, "low": begin}
+    return pd.DataFrame(places).assign(known=True, counted=False)
+
+
 def _utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
@@ -153,21 +156,21 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             part = batch.iloc[begin : begin + 500]
             found = [anchors(_utf8(t)) for t in part["text"]]
             anchor, start, before, count = (np.concatenate(x) for x in zip(*found))
-            ids = np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found])
-            yield pd.DataFrame({"doc_id": ids, "anchor": anchor, "start": start, "before": before, "n": count})
+            keys = np.repeat(part["key"].to_numpy(), [len(f[0]) for f in found])
+            yield pd.DataFrame({"key": keys, "anchor": anchor, "start": start, "before": before, "n": count})
 
 
 def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The text around each shared anchor, with its part."""
-    columns = ["anchor", "part", "split", "doc_id", "start", "before", "text"]
+    columns = ["anchor", "part", "split", "key", "start", "before", "text"]
     for batch in batches:
         rows = []
-        for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
+        for key, text, wanted in zip(batch["key"], batch["text"], batch["wanted"]):
             data = _utf8(text)
             for w in wanted:
                 start, parts = w["start"], w["parts"]
                 around = data[start : start + w["n"] + MIN_BYTES - 1]
-                rows.append((w["anchor"], (doc_id * 31 + start) % parts, parts > 1, doc_id, start, w["before"], around))
+                rows.append((w["anchor"], (key * 31 + start) % parts, parts > 1, key, start, w["before"], around))
             if len(rows) > 50_000:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
@@ -175,23 +178,23 @@ def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _search(places: list[tuple], copied: list[bool] | None = None) -> Iterator[pd.DataFrame]:
-    """The repeated bytes in ``places`` (doc_id, start, before, text).
+    """The repeated bytes in ``places`` (key, start, before, text).
 
     With ``copied``, which says whether a place's text stands for several, also each different
-    string with its hash and whether it is known to be repeated.
+    string with its hash and whether it is known to be repeated, to be counted over all parts.
     """
     data = np.frombuffer(b"".join([p[3] for p in places]), np.uint8)
     sizes = np.array([len(p[3]) for p in places])
     begins = np.cumsum(sizes) - sizes
     interval = repeated_starts(data, begins, sizes, np.array([p[2] for p in places], np.int64))
     edge = np.flatnonzero(np.diff(np.concatenate([[0], (interval >= 0).astype(np.int8), [0]])))
-    doc_ids, shifts = np.array([p[0] for p in places]), np.array([p[1] for p in places]) - begins
+    keys, shifts = np.array([p[0] for p in places]), np.array([p[1] for p in places]) - begins
 
     def strings(first: np.ndarray, after: np.ndarray) -> pd.DataFrame:
         k = np.searchsorted(begins, first, "right") - 1
-        return pd.DataFrame({"doc_id": doc_ids[k], "begin": first + shifts[k], "end": after + shifts[k] + MIN_BYTES - 1})
+        return _repeats(keys[k], first + shifts[k], after + shifts[k] + MIN_BYTES - 1)
 
-    yield strings(edge[::2], edge[1::2]).assign(**NO_HASH)
+    yield strings(edge[::2], edge[1::2])
     if copied is not None:
         last = np.repeat(begins + sizes - MIN_BYTES, sizes)
         alone = np.flatnonzero((np.arange(len(data)) <= last) & (interval < 0))
@@ -201,7 +204,7 @@ def _search(places: list[tuple], copied: list[bool] | None = None) -> Iterator[p
         known = np.concatenate([np.array(copied)[np.searchsorted(begins, alone, "right") - 1], np.full(len(shared), True)])
         eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(np.uint64).ravel()
         high, low = (_hashes(eight, seed, MIN_BYTES)[at].view(np.int64) for seed in (2, 3))
-        yield strings(at, at + 1).assign(high=high, low=low, known=known)
+        yield strings(at, at + 1).assign(high=high, low=low, known=known, counted=True)
 
 
 def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,14 +212,14 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     held, size, equal = [], 0, []
 
     def known() -> pd.DataFrame:
-        return pd.DataFrame(equal, columns=["doc_id", "begin", "end"]).assign(**NO_HASH)
+        return _repeats(*np.array(equal, np.int64).T)
 
     for (_, _, split), group in groupby(rows, key=lambda r: r[:3]):
         by_text: dict[bytes, list[tuple[int, int, int]]] = {}
-        for _, _, _, doc_id, start, before, text in group:
-            by_text.setdefault(text, []).append((doc_id, start, before))
+        for _, _, _, key, start, before, text in group:
+            by_text.setdefault(text, []).append((key, start, before))
         # Where all bytes around an anchor are equal, so are all strings there.
-        equal += [(d, s, s + len(t)) for t, places in by_text.items() if len(places) > 1 for d, s, _ in places]
+        equal += [(k, s, s + len(t)) for t, places in by_text.items() if len(places) > 1 for k, s, _ in places]
         if len(equal) > 50_000:
             yield known()
             equal.clear()
@@ -241,10 +244,8 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
     for batch in batches:
         rows = []
-        for doc_id, text, copied, runs in zip(batch["doc_id"], batch["text"], batch["copied"], batch["runs"]):
+        for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
             data, done, kept, spans, last = _utf8(text), 0, [], 0, -1
-            if copied and len(data) >= MIN_BYTES:
-                runs = [{"begin": 0, "end": len(data)}]
             for run in [] if runs is None else runs:
                 if run["begin"] > last:
                     kept.append(data[done : run["begin"]])
@@ -263,34 +264,42 @@ def remove_repeated_passages(docs: DataFrame, part_places: int = PART_PLACES) ->
     null doc_id, are told apart by their texts.  Other columns are ignored; an empty table gives
     no rows.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     # Rows are known by their text's hash, so doc_ids may repeat or be null.
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.sha2(text, 256)).alias("key"), text.alias("text"))
-    groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
-    texts = rows.groupBy("key").agg(F.first("text").alias("text")).select(F.col("key").alias("doc_id"), "text")
+    rows = docs.select(F.xxhash64(F.sha2(text, 256)).alias("key"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    copies = F.count(F.lit(1)).alias("copies")
+    # The only shuffle of whole texts: both joins below read it.
+    texts = rows.groupBy("key").agg(F.first("text").alias("text"), F.min("doc_id").alias("doc_id"), copies)
 
-    found = texts.mapInPandas(_anchor_rows, "doc_id long, anchor long, start int, before int, n int").checkpoint()
+    # Without nulls no filter sets the two uses of this table apart, so Spark makes it once.
+    found = rows.select("key", "text").mapInPandas(_anchor_rows, "key long not null, anchor long not null, start int, before int, n int").distinct()
     parts = F.ceil(F.count(F.lit(1)) / part_places).cast("int").alias("parts")
     shared = found.groupBy("anchor").agg(parts, F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
-    wanted = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "before", "n", "parts")).alias("wanted"))
-    places = texts.join(wanted, "doc_id").mapInPandas(
-        _places, "anchor long, part int, split boolean, doc_id long, start int, before int, text binary"
+    place = F.struct("anchor", "start", "before", "n", "parts")
+    wanted = found.join(shared, "anchor").groupBy("key").agg(F.collect_list(place).alias("wanted"))
+    places = texts.join(wanted, "key").mapInPandas(
+        _places, "anchor long, part int, split boolean, key long, start int, before int, text binary"
     )
     strings = (
         places.repartition("anchor", "part")
         .sortWithinPartitions("anchor", "part")
-        .mapInPandas(_repeated, "doc_id long, begin int, end int, high long, low long, known boolean")
-        .checkpoint()
+        .mapInPandas(_repeated, "key long, begin int, end int, high long, low long, known boolean, counted boolean")
     )
-    over_parts = strings.where("known is not null").groupBy("high", "low")
-    over_parts = over_parts.agg((F.max("known") | (F.count(F.lit(1)) > 1)).alias("twice")).where("twice")
-    elsewhere = strings.where("not known").join(over_parts, ["high", "low"])
-    repeated = strings.where("known is null").select("doc_id", "begin", "end").union(elsewhere.select("doc_id", "begin", "end"))
-    runs = repeated.groupBy(F.col("doc_id").alias("key")).agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("runs"))
-    about = groups.select("key", (F.col("copies") > 1).alias("copied")).join(runs, "key", "left")
-    return (
-        rows.join(about, "key")
-        .select("doc_id", "text", "copied", "runs")
-        .mapInPandas(_without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # A string has at most one row for each part of its anchor's places.
+    same = Window.partitionBy("high", "low")
+    twice = F.max("known").over(same) | (F.count(F.lit(1)).over(same) > 1)
+    repeated = strings.withColumn("twice", twice).where("not counted or (twice and not known)")
+    runs = repeated.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("runs"))
+    single = texts.join(runs, "key", "left").where("copies = 1").select("doc_id", "text", "runs")
+
+    size = F.octet_length("text").cast("long")
+    short = size < MIN_BYTES
+    copied = rows.select("key", "doc_id", size.alias("n_bytes"), F.when(short, F.col("text")).alias("short"))
+    copied = copied.join(rows.groupBy("key").agg(copies).where("copies > 1"), "key").select(
+        "doc_id",
+        "n_bytes",
+        F.when(F.col("short").isNull(), F.col("n_bytes")).otherwise(0).alias("n_removed"),
+        F.col("short").isNull().cast("long").alias("n_spans"),
+        F.coalesce("short", F.lit("")).cast("binary").alias("kept"),
     )
+    return single.mapInPandas(_without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").union(copied)
