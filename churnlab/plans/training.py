@@ -29,13 +29,14 @@ def validity(df: DataFrame, spec: FeatureSpec) -> tuple:
     """(column_name, reason) of the first problem of a labelled row, null when valid.
 
     Features are checked in declared order (null, then NaN); then the label must
-    be 0 or 1.
+    be 0 or 1, and the key, which decides the side of the split, not null.
     """
     name, reason = first_failure(df, spec.features)
     label = F.col(spec.target)
     name = name.when(label.isNull(), F.lit(spec.target)).when(~label.isin(0, 1), F.lit(spec.target))
     reason = reason.when(label.isNull(), F.lit("null")).when(~label.isin(0, 1), F.lit("bad_label"))
-    return name, reason
+    key = F.col(spec.key).isNull()
+    return name.when(key, F.lit(spec.key)), reason.when(key, F.lit("null"))
 
 
 def known_categories(spec: FeatureSpec, vocabulary: Vocabulary) -> dict:
@@ -73,13 +74,13 @@ class PreparedData:
         return row.asDict()
 
 
-def checked_rows(df: DataFrame, spec: FeatureSpec, holdout_percent: int = 10) -> DataFrame:
+def checked_rows(df: DataFrame, spec: FeatureSpec, holdout_percent: int = 10, also: tuple[str, ...] = ()) -> DataFrame:
     """Key, features and label of every row, its side of the split, and why it is rejected, if it is."""
     labelled = rename_label(df, spec.label, spec.target) if spec.label_alias else df
     name, reason = validity(labelled, spec)
     checked = with_side(labelled, spec.key, holdout_percent)
     return checked.select(
-        spec.key, *spec.features, spec.target, "side", name.alias("reject_column"), reason.alias("reject_reason")
+        spec.key, *also, *spec.features, spec.target, "side", name.alias("reject_column"), reason.alias("reject_reason")
     )
 
 
@@ -89,16 +90,17 @@ def training_rows(checked: DataFrame) -> DataFrame:
 
 
 def prepare(df: DataFrame, spec: FeatureSpec, holdout_percent: int = 10, encode_all: bool = False,
-            read_once: bool = False) -> PreparedData:
+            read_once: bool = False, also: tuple[str, ...] = ()) -> PreparedData:
     """Validate, split by key hash, fit the encoders and encode.
 
     Encoders are fitted on training rows, and holdout rows whose category never
     occurs there are rejected with reason ``unseen``.  With ``encode_all`` they are
     fitted on all valid rows, so none is.  Repeated rows are kept as they are.
     ``read_once`` writes the checked rows to the checkpoint folder, so that the many
-    passes of a training run don't each read and check the source again.
+    passes of a training run don't each read and check the source again.  Columns named
+    in ``also`` stay on the rows.
     """
-    checked = checked_rows(df, spec, holdout_percent)
+    checked = checked_rows(df, spec, holdout_percent, also)
     if read_once:
         ensure_checkpoint_dir(df.sparkSession)
         checked = checked.checkpoint()
@@ -113,7 +115,7 @@ def prepare(df: DataFrame, spec: FeatureSpec, holdout_percent: int = 10, encode_
     ).withColumn("reject_reason", F.when(is_holdout_valid, unseen_reason).otherwise(F.col("reject_reason")))
 
     encoder = build_encoder(df, spec, vocabulary)
-    keep = [spec.key, *spec.features, spec.target]
+    keep = [spec.key, *also, *spec.features, spec.target]
     train = encoder.transform(valid_train.select(*keep))
     holdout_rows = labelled_all.where(F.col("reject_reason").isNull() & (F.col("side") == "holdout"))
     holdout = encoder.transform(holdout_rows.select(*keep))
