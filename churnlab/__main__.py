@@ -15,14 +15,16 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from churnlab.plans import catalog, file_jobs
+from churnlab.plans import catalog, customer_jobs, file_jobs
 
 
 def resolve(name: str):
+    """The report or job of that name; functions that a module only imports don't count."""
     for candidate in (name, f"{name}_report"):
-        fn = getattr(catalog, candidate, None) or getattr(file_jobs, candidate, None)
-        if callable(fn) and not candidate.startswith("_"):
-            return fn
+        for module in (catalog, customer_jobs, file_jobs):
+            fn = getattr(module, candidate, None)
+            if getattr(fn, "__module__", None) == module.__name__ and not candidate.startswith("_"):
+                return fn
     raise SystemExit(f"unknown report or job: {name}")
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from churnlab.__main__ import resolve
 from churnlab.operators.spellings import canonical_spellings, with_canonical
 from churnlab.plans import catalog, customer_jobs
 from churnlab.plans.training import prepare
@@ -19,6 +20,14 @@ def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+def test_names_on_the_command_line():
+    assert resolve("top_runs") is catalog.top_runs_report
+    assert resolve("holdout_split") is catalog.holdout_split_report
+    assert resolve("csv_train_job") is customer_jobs.csv_train_job
+    with pytest.raises(SystemExit):
+        resolve("no_such_job")
+
+
 def test_canonical_spellings(spark):
     # Made-up spellings: accents, a no-break space, case, ties and nulls.
     labelled = spark.createDataFrame([(v,) for v in ["France", "France", "Françe", None, "M", "b", "B"]], "g string")
