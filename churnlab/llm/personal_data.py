@@ -6,7 +6,9 @@ so do distant tokens that repeat or resemble each other, so loopy message passin
 label of a known number to its other spellings in the same document.
 
 The field's weights are learned by pseudo-likelihood: each token's label, given its shape and
-the labels of its neighbours, on a bounded sample of documents labelled by the patterns.
+the labels of its neighbours, on a bounded sample of documents labelled by the patterns.  The
+sample's phone and card numbers are also learned in spellings that the patterns miss, so the
+field finds such numbers in documents where no pattern matches.
 """
 
 from __future__ import annotations
@@ -42,6 +44,16 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 MARK = re.compile(r"[0-9@]")
 SPACE = re.compile(r"\s")
+#: A phone number as written without its country code.
+LOCAL_NUMBER = re.compile(r"(?<![0-9])[0-9]{3}(?:\) ?|[-. ])[0-9]{3}[-.][0-9]{4}(?![0-9])")
+#: Spellings of phone numbers (of their last ten digits) and of card numbers that no pattern matches.
+RESPELLINGS = (
+    (r"(\1) \2-\3", "."),
+    (r"(\1)\2-\3", "/"),
+    (r"\1-\2-\3", "_"),
+    (r"\1.\2.\3", "."),
+    (r"\1 \2-\3", "/"),
+)
 EDGES = "\"'.,;:!?[]{}<>*$%&#|="
 
 Span = tuple[int, int, int]  # start, index in KINDS, end
@@ -80,11 +92,15 @@ def base_spans(text: str) -> list[Span]:
 
 
 def _tokens(text: str) -> list[tuple[int, int]]:
-    """Words with a digit or an at sign, without the punctuation around them."""
+    """Words with a digit or an at sign, without the punctuation around them.
+
+    A phone number stays whole where a space follows its area code.
+    """
     out, done = [], 0
     while m := MARK.search(text, done):
         begin = max(text.rfind(c, done, m.start()) for c in " \n\t\r") + 1 or done
-        end = s.start() if (s := SPACE.search(text, m.start())) else len(text)
+        number = LOCAL_NUMBER.match(text, m.start())
+        end = s.start() if (s := SPACE.search(text, number.end() if number else m.start())) else len(text)
         word = text[begin:end]
         left = len(word) - len(word.lstrip(EDGES))
         out.append((begin + left, begin + max(left + 1, len(word.rstrip(EDGES)))))
@@ -110,6 +126,7 @@ def _shape(word: str) -> list[float]:
             letters > 0,
             letters > digits,
             len(word) > 20,
+            LOCAL_NUMBER.search(word) is not None,
         )
     ]
 
@@ -148,6 +165,27 @@ def _known(tokens: list[tuple[int, int]], spans: list[Span]) -> np.ndarray:
     return labels
 
 
+def _respelled(text: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]]]:
+    """``text`` and its spans with all phone and card numbers in each of the other spellings."""
+    if not any(KINDS[kind] in ("card", "phone") for _, kind, _ in spans):
+        return
+    for phone, separator in RESPELLINGS:
+        parts, out, done, size = [], [], 0, 0
+        for start, kind, end in spans:
+            if start < done:
+                continue
+            word, digits = text[start:end], NOT_DIGIT.sub("", text[start:end])
+            if KINDS[kind] == "phone":
+                word = re.sub(r"^.*(...)(...)(....)$", phone, digits)
+            elif KINDS[kind] == "card":
+                word = separator.join(digits[i : i + 4] for i in range(0, len(digits), 4))
+            parts += [text[done:start], word]
+            size += start - done + len(word)
+            out.append((size - len(word), kind, size))
+            done = end
+        yield "".join([*parts, text[done:]]), out
+
+
 @dataclass(frozen=True)
 class EntityField:
     """Log potentials: of a label given a token's shape, of neighbours' and of alike tokens' labels."""
@@ -186,7 +224,7 @@ class EntityField:
         """All spans by start, then kind; the last field tells those of the patterns."""
         base = base_spans(text)
         out = [(*s, True) for s in base]
-        if base and len(tokens := _tokens(text)) > 1:
+        if tokens := _tokens(text):
             known = _known(tokens, base)
             if not known.all():
                 p = self.probabilities(text, tokens, known)
@@ -219,9 +257,10 @@ def fit_entity_field(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> EntityFie
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for text in batch["text"]:
+            labelled = ((text, base_spans(text)) for text in batch["text"])
+            for text, spans in (each for pair in labelled for each in (pair, *_respelled(*pair))):
                 tokens = _tokens(text)
-                known = _known(tokens, base_spans(text))
+                known = _known(tokens, spans)
                 near, far = _links(text, tokens)
                 around = np.zeros((len(tokens), 3, labels))
                 for i, j in near:

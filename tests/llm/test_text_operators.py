@@ -159,6 +159,23 @@ def test_personal_data(spark):
     assert clean[2] is None and clean[3] == "plain words" and "[email] or call [phone]" in clean[1]
 
 
+def test_personal_data_spelled_off_pattern(spark):
+    # Addresses and numbers are made up.
+    known = [(i, f"Call +1 ({200 + i}) 555-{6000 + 7 * i} or write to u{i}@mail.example.com", True) for i in range(100, 200)]
+    plain = [(i, f"On 20{i % 90 + 10}-10-12 we sold {i} of {7 * i} items, version 1.{i}", True) for i in range(200, 300)]
+    odd = {
+        1: ("Call (499) 555-6503 today", "Call [phone] today"),
+        2: ("499-555-6503", "[phone]"),
+        3: ("Call +1 (499) 555-6503, at night (499) 555-6503", "Call [phone], at night [phone]"),
+        4: ("Mail a.b@mail.example.com or call 499.555.6503 now", "Mail [email] or call [phone] now"),
+        5: ("On 2019-10-12 we sold 12 of 400", "On 2019-10-12 we sold 12 of 400"),
+    }
+    docs = spark.createDataFrame([*known, *plain, *((i, t, False) for i, (t, _) in odd.items())], "doc_id long, text string, learn boolean")
+    field = fit_entity_field(docs.where("learn"))
+    assert {r["doc_id"]: r["text"] for r in redact_personal_data(docs.where("not learn"), field).collect()} == {i: t for i, (_, t) in odd.items()}
+    assert redact_personal_data(docs.where("doc_id >= 200"), field).exceptAll(docs).count() == 0
+
+
 def test_licenses_come_from_the_nearest_directory(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/LICENSE.txt", "x\nLicensed under the Apache License, Version 2.0."),
