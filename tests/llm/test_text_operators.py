@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from churnlab.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from churnlab.llm.license_scan import scan_licenses
+from churnlab.llm.license_scan import known_texts, scan_licenses
 from churnlab.llm.ngram_join import near_duplicates
 from churnlab.llm.packing import best_cuts, pack_documents
 from churnlab.llm.personal_data import fit_entity_field, find_personal_data, redact_personal_data
@@ -189,6 +189,20 @@ def test_licenses_come_from_the_nearest_directory(spark):
     }
 
 
+def test_licenses_by_text_header_and_identifier(spark):
+    texts = dict(known_texts())
+    header = "#!/bin/sh\n# Copyright 2020 A. Writer\n#\n# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n\necho"
+    rows = [
+        ("a/LICENSE", "Copyright (c) 2020 A. Writer\n\n" + texts["MIT"].split("\n", 3)[3], "MIT"),
+        ("a/f.py", "# SPDX-License-Identifier: GPL-3.0-or-later\nx = 1", "GPL-3.0"), ("a/g.sh", header, "GPL-2.0"), ("a/h.py", "x = 1", "MIT"),
+        ("a/b/LICENSE", "This licence lets nobody do anything.", None), ("a/b/c/f.py", "x = 1", None), ("a/b/license.py", "x = 1", None),
+        ("c/f.md", "BSD 3-Clause License", "BSD-3-Clause"), ("c/g.md", "word " * 300 + "is released under the MIT License and " + "more " * 300, "MIT"),
+        ("c/h.md", "Released under the Foo License", None), *((f"{name}/COPYING", text, name) for name, text in texts.items()),
+    ]
+    files = spark.createDataFrame([(i, p, t) for i, (p, t, _) in enumerate(rows)], "doc_id long, path string, text string")
+    assert {r["path"]: r["license"] for r in scan_licenses(files).collect()} == {p: name for p, _, name in rows}
+
+
 def test_classifiers_tell_labels_apart(spark):
     rng, rows, labels = random.Random(1), [], []
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
