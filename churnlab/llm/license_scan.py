@@ -148,11 +148,13 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str, str]] = NOTICE
     are null where neither is found.  An SPDX identifier or a licence file's whole text goes
     before single notices; of equally similar ones the first by name wins.  A licence file that
     is not recognised also ends the search above it.  Of several licence files in a directory
-    the first recognised one by path counts.  Null texts have no notice, and a null path inherits
-    nothing.  Rows that repeat a path share the best notice of its texts.  Other columns are
+    the first recognised one by path counts.  Null texts have no notice.  A row with a null
+    path has its own text's licence, with a null license_from, and inherits nothing.  Rows that repeat a path share the best notice of its texts.  Other columns are
     ignored; an empty table gives no rows.
     """
-    files = files.select("doc_id", "path", "text")
+    # Files without a path are told apart by their text.
+    file = F.coalesce(F.concat(F.lit("path "), "path"), F.concat(F.lit("text "), F.sha2("text", 256)))
+    files = files.select("doc_id", "path", "text", file.alias("file"))
     is_licence = F.coalesce(F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE), F.lit(False))
 
     def passages(texts: Column, line: bool, rank: int) -> Column:
@@ -163,17 +165,17 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str, str]] = NOTICE
     blocks = F.array_distinct(F.concat(F.split("text", GAP), F.slice(F.split("text", AFTER_HEADER, 2), 1, 1)))
     whole = F.when(is_licence, F.array("text")).otherwise(F.array().cast("array<string>"))
     found = F.concat(passages(F.split("text", "\n"), True, 1), passages(blocks, False, 1), passages(whole, False, 0))
-    own = speaking.select("path", F.inline(found)).withColumn("passage", F.sha2(F.concat(F.col("line").cast("string"), "words"), 256))
+    own = speaking.select("file", F.inline(found)).withColumn("passage", F.sha2(F.concat(F.col("line").cast("string"), "words"), 256))
     # Equal passages are compared once, however many files carry them.
     distinct = own.groupBy("passage").agg(F.first("line").alias("line"), F.first("words").alias("words"))
     stated = F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"(?i)-only\b|-or-later\b|\+", "")
-    stated = speaking.select("path", F.lit(0).alias("rank"), stated.alias("license"), F.lit(1.0).alias("similarity")).where("license <> ''")
-    noticed = own.select("path", "rank", "passage").join(_similar(distinct, notices), "passage").select("path", "rank", "license", "similarity").union(stated)
-    noticed = noticed.groupBy("path").agg(F.min(F.struct("rank", (-F.col("similarity")).alias("s"), "license")).alias("best"))
-    noticed = noticed.select("path", "best.license", (-F.col("best.s")).alias("similarity"))
+    stated = speaking.select("file", F.lit(0).alias("rank"), stated.alias("license"), F.lit(1.0).alias("similarity")).where("license <> ''")
+    noticed = own.select("file", "rank", "passage").join(_similar(distinct, notices), "passage").select("file", "rank", "license", "similarity").union(stated)
+    noticed = noticed.groupBy("file").agg(F.min(F.struct("rank", (-F.col("similarity")).alias("s"), "license")).alias("best"))
+    noticed = noticed.select("file", "best.license", (-F.col("best.s")).alias("similarity"))
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")
-    licensed = files.where(is_licence).select("path").distinct().join(noticed, "path", "left").groupBy(folder.alias("above"))
+    licensed = files.where(is_licence).select("path", "file").distinct().join(noticed, "file", "left").groupBy(folder.alias("above"))
     licensed = licensed.agg(F.min(F.struct(F.col("license").isNull().alias("unknown"), "path", "license", "similarity")).alias("given"))
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
@@ -187,8 +189,8 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str, str]] = NOTICE
         .agg(F.max_by("given", F.length("above")).alias("given"))
     )
     return (
-        files.select("doc_id", "path", folder.alias("folder"))
-        .join(noticed, "path", "left")
+        files.select("doc_id", "path", "file", folder.alias("folder"))
+        .join(noticed, "file", "left")
         .join(inherited, "folder", "left")
         .select(
             "doc_id",

@@ -189,6 +189,12 @@ def test_licenses_come_from_the_nearest_directory(spark):
     }
 
 
+def test_licenses_of_files_without_a_path(spark):
+    rows = [(1, None, "Released under the MIT License."), (2, None, "Licensed under CC BY 4.0."), (3, None, "text"), (4, None, None)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {r["doc_id"]: (r["license"], r["license_from"]) for r in got} == {1: ("MIT", None), 2: ("CC-BY-4.0", None), 3: (None, None), 4: (None, None)}
+
+
 def test_licenses_by_text_header_and_identifier(spark):
     texts = dict(known_texts())
     header = "#!/bin/sh\n# Copyright 2020 A. Writer\n#\n# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n\necho"
