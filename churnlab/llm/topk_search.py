@@ -64,6 +64,7 @@ class _Search:
         self.queries, self.query_ids, self.points, self.ids, self.k = queries, query_ids, points, ids, k
         self.best = [(np.empty(0), np.empty(0, np.int64))] * len(queries)  # scores falling, ids rising on ties
         self.worst = np.full(len(queries), -np.inf)
+        self.repeated = len(np.unique(ids)) < len(ids)
 
     @staticmethod
     def bound(q: Node, x: Node) -> float:
@@ -86,13 +87,16 @@ class _Search:
         scores[self.query_ids[rows][:, None] == self.ids[others]] = -np.inf
         for row, values in zip(rows, scores):
             least = self.worst[row]
-            if len(values) > self.k:
+            if len(values) > self.k and not self.repeated:
                 least = max(least, np.partition(values, -self.k)[-self.k])
             hits = np.flatnonzero((values >= least) & (values > -np.inf))
             if len(hits):
                 score = np.concatenate([self.best[row][0], values[hits]])
                 ids = np.concatenate([self.best[row][1], self.ids[others[hits]]])
-                top = np.lexsort((ids, -score))[: self.k]
+                top = np.lexsort((ids, -score))
+                if self.repeated:
+                    top = top[np.sort(np.unique(ids[top], return_index=True)[1])]
+                top = top[: self.k]
                 self.best[row] = score[top], ids[top]
                 if len(top) == self.k:
                     self.worst[row] = score[top[-1]]
@@ -108,21 +112,21 @@ def _first_of_equals(points: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
+    """The ``k`` ids of ``vectors`` with the largest inner product for each id of ``queries``.
 
     Both have vec_id and vector, an array of whole numbers of at most 2^20 in size, held as
     doubles.  Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id,
-    and all rows come back where there are fewer than ``k``.  A vector is never its own result;
-    repeated vec_ids count as the same vector.  Null ids and vectors take no part, and only
+    and all ids come back where there are fewer than ``k``.  An id is never its own result.  Where
+    an id has several vectors, all take part and its best inner product counts.  Null ids and vectors take no part, and only
     vectors of equal length meet.  Other columns are ignored; empty tables give no rows.
     """
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("vector"), F.size("vector").alias("dims")]
-    vectors, queries = (t.where(usable).select(*columns).dropDuplicates(["vec_id", "dims"]) for t in (vectors, queries))
+    vectors, queries = (t.where(usable).select(*columns).dropDuplicates(["vec_id", "vector"]) for t in (vectors, queries))
     blocks, groups = (max(1, math.ceil(t.count() / BLOCK_ROWS)) for t in (vectors, queries))
 
     def dealt(table: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+        block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
         return table.select("*", block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
 
     def meet(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -144,5 +148,6 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         .cogroup(dealt(vectors, "vector_block", blocks, "query_block", groups).groupBy(*keys))
         .applyInPandas(meet, "query_id long, vec_id long, score long")
     )
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.select("query_id", F.row_number().over(best).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter
@@ -148,6 +149,19 @@ def test_nearest_vectors(spark):
     assert sorted(tuple(r) for r in exact_top_k(table, table.where("vec_id % 10 = 0"), 5).collect()) == want
 
 
+def test_nearest_vectors_of_repeated_ids(spark):
+    rng = random.Random(3)
+    rows = [(i % 40, [float(rng.randint(-9, 9)) for _ in range(4 + i % 2)]) for i in range(300)] + [(50, [9.0] * 4)] * 3
+    rows += [(51, [9.0 + i % 7, 9.0, 9.0, 9.0]) for i in range(60)]
+    table, best = spark.createDataFrame(rows, "vec_id long, vector array<double>").repartition(5), {}
+    for q, a in rows:
+        for i, b in rows:
+            if q != i and len(a) == len(b):
+                best.setdefault(q, {})[i] = max(best.get(q, {}).get(i, -math.inf), sum(x * y for x, y in zip(a, b)))
+    want = [(q, n + 1, i, int(s)) for q, of in best.items() for n, (i, s) in enumerate(sorted(of.items(), key=lambda x: (-x[1], x[0]))[:6])]
+    assert sorted(tuple(r) for r in exact_top_k(table, table, 6).collect()) == sorted(want)
+
+
 def test_personal_data(spark):
     # Addresses and numbers are made up.
     text = "Mail a.b@mail.example.com or call +1 (499) 555-6503, host 10.0.0.7, card 4111 1111 1111 1111. 300.1.1.1"
