@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.llm.centroid_clusters import cluster_vectors
 from churnlab.llm.exact_dedup import exact_duplicates
 from churnlab.llm.labelled_sample import held_out
 from churnlab.llm.ngram_join import near_duplicates
@@ -17,12 +18,19 @@ from churnlab.llm.repeated_passages import remove_repeated_passages
 from churnlab.llm.sentence_pieces import encode_pieces
 from churnlab.llm.topk_search import exact_top_k
 from churnlab.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
+from churnlab.llm.vector_forest import nearest_in_forest
 from churnlab.llm.word_tokenizer import default_tokenizer_path
 from churnlab.sources.tables import read_table
 
 #: Vectors whose id is a multiple of this are searched for.
 QUERY_STEP = 50
 NEIGHBOURS = 5
+#: The same for the approximate search.
+FOREST_QUERY_STEP = 20
+FOREST_NEIGHBOURS = 20
+
+#: Clusters of vectors with this many components, how often their centroids move, and which start.
+CLUSTERS, CLUSTER_DIMS, CLUSTER_ROUNDS, CLUSTER_SEED = 40, 64, 5, 2
 
 #: Score from which a document counts as good.
 GOOD_SCORE = 0.3
@@ -87,13 +95,31 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_vectors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the largest inner product for every fiftieth vector, on a grid of 1/256."""
-    table = read_table(spark, tables_dir, "embeddings")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
-    vectors = table.where(finite).select("vec_id", grid.alias("vector"))
+    vectors = _vectors_on_grid(spark, tables_dir, "double")
     return exact_top_k(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
 
 
+def _vectors_on_grid(spark: SparkSession, tables_dir: str, dtype: str) -> DataFrame:
+    """vec_id and vector of the embeddings whose components are all finite, in whole 1/256."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast(dtype))
+    return read_table(spark, tables_dir, "embeddings").where(finite).select("vec_id", grid.alias("vector"))
+
+
+def forest_search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the twenty vectors with the largest inner product for every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_in_forest(vectors, vectors.where(F.col("vec_id") % FOREST_QUERY_STEP == 0), FOREST_NEIGHBOURS)
+
+
+def vector_clusters_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster on a grid of 1/256, with the clusters' inertia and a checksum of the centroid."""
+    vectors = _vectors_on_grid(spark, tables_dir, "long").where(F.size("vector") == CLUSTER_DIMS)
+    clusters = cluster_vectors(vectors, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED)
+    checksum = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return clusters.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", checksum)
+
+
 def sentence_pieces_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, their checksum and that of the text they decode to."""
     docs = read_table(spark, tables_dir, "documents")
