@@ -45,7 +45,7 @@ class Forest:
     roots: list[int]
     held: np.ndarray         # rows of the sample, by leaf
     longest: float           # length of the longest vector of the table
-    reach: float = math.inf
+    reach: float = 1.0
 
     def lifted(self, points: np.ndarray) -> np.ndarray:
         rest = self.longest**2 - (points * points).sum(axis=1)
