@@ -882,7 +882,9 @@ def tune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_and_tune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw labelled customers to a tuned, saved model with its holdout AUC and path."""
     out = new_run_folder(spark, "train_and_tune_job")
-    return tuning_jobs.train_and_tune_job(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, out)
+    summary = tuning_jobs.train_and_tune_job(spark, bank_customers(spark, tables_dir), CUSTOMER_SPEC, out)
+    return summary.select("train_rows", "holdout_rows", "rejected_rows", "best_max_iter", "best_max_depth",
+                          "best_step_size", "holdout_auc", "model_path")
 
 
 # ------------------------------------------------------------------- streaming

@@ -1,26 +1,12 @@
-"""Jobs on files named by the caller: train from a CSV export, score with a model that already exists."""
+"""Jobs on files named by the caller: score with a model that already exists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlab.operators.runs import top_runs
-from churnlab.plans.jobs import batch_score, train_job
-from churnlab.sources.csv_export import read_csv_files
-from churnlab.sources.tables import write_parquet
-from churnlab.spec import CUSTOMER_COLUMNS, CUSTOMER_SPEC
-
-
-def train_from_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
-    """Train on labelled customers in CSV files with a header; model and run table go to ``out_dir``.
-
-    Rows with a text where a number belongs are left out and written to ``out_dir/bad_numbers``.
-    """
-    rows = read_csv_files(spark, csv_path, CUSTOMER_COLUMNS)
-    bad = F.size("bad_numbers") > 0
-    write_parquet(rows.where(bad), f"{out_dir}/bad_numbers")
-    return train_job(spark, rows.where(~bad).drop("bad_numbers"), CUSTOMER_SPEC, out_dir, f"{out_dir}/runs").summary
+from churnlab.plans.jobs import batch_score
+from churnlab.spec import CUSTOMER_SPEC
 
 
 def score_with_unit(spark: SparkSession, customers_path: str, unit_path: str, out_dir: str) -> DataFrame:

@@ -4,18 +4,21 @@ The input is one row per line of an exported file: (file_name, line_no, line).
 Line 1 of each file is its header; columns are found by header name ignoring
 case, so files may order them differently.  Everything runs as DataFrame
 expressions: fields are split by a quote-aware regular expression, each file's
-header is joined back to its lines on ``file_name`` (a shuffle join that AQE
-may turn into a broadcast, and whose skewed partitions it can split), and values
-are typed with ``try_cast`` behind strict number patterns, so a bad value is
-found and reported instead of silently becoming null.
+header comes to its lines by broadcast (or, with very many files, by a join on
+stretches of a file), and values are typed with ``try_cast`` behind strict number
+patterns, so a bad value is found and reported instead of silently becoming null.
+
+Export files in a folder become such a table by :func:`csv_file_lines`, so files and
+tables of lines are read by the same rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import select_where
+from churnlab.sources.tables import ensure_checkpoint_dir
 
 # A field after its comma: plain text and quoted parts; a quote that never closes runs to the line's end.
 FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
@@ -24,6 +27,9 @@ QUOTED = r'"([^"]*+)(?:"(?=(")?)|\z)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TYPES = ("int", "bigint")
+#: A table of headers up to this size is sent to every task; beyond it, stretches of so many lines are joined.
+BROADCAST_BYTES = 32 << 20
+STRETCH_LINES = 1_000_000
 
 
 def unquote(field: Column) -> Column:
@@ -48,10 +54,27 @@ def headers(split: DataFrame) -> DataFrame:
     )
 
 
+def _written_once(table: DataFrame) -> tuple[DataFrame, int]:
+    """The table, read back from the checkpoint folder, and its size in bytes as text."""
+    ensure_checkpoint_dir(table.sparkSession)
+    table = table.checkpoint()
+    return table, table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def with_headers(split: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, stretch_lines: int = STRETCH_LINES) -> DataFrame:
+    """Each line with its file's header.  No line is shuffled unless the headers are too large to broadcast."""
+    found, size = _written_once(headers(split))
+    if size <= broadcast_bytes:
+        return split.join(F.broadcast(found), "file_name", "left")
+    stretch = F.floor(F.col("line_no") / stretch_lines).alias("stretch")
+    lengths = split.groupBy("file_name").agg(F.max(stretch).alias("last"))
+    found = found.join(lengths, "file_name").withColumn("stretch", F.explode(F.sequence(F.lit(0), "last"))).drop("last")
+    return split.select("*", stretch).join(found, ["file_name", "stretch"], "left").drop("stretch")
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Every line with its header and a ``kind``: header, repeated_header, blank or data."""
-    split = split_fields(lines)
-    joined = split.join(headers(split), "file_name", "left")
+    joined = with_headers(split_fields(lines))
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(F.trim(F.col("text")) == "", F.lit("blank"))
@@ -166,29 +189,34 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     return layout.join(F.broadcast(stats), "name", "left").select("position", "column_name", dtype.alias("data_type"))
 
 
-def read_csv_files(spark, path: str, columns: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
-    """Read CSV files with a header row straight from storage.
+def csv_file_lines(spark: SparkSession, path: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """(file_name, line_no, line) of every line of the text files under ``path``.
 
-    With ``columns`` (name, type) fields are read as text under the header's
-    names, matched to the declared columns ignoring case, trimmed and cast, so
-    nothing is inferred and a file may order its columns differently from the
-    declaration.  All files under ``path`` must share one header, since the
-    reader takes column names from the first; exports with mixed headers, or
-    whose bad lines must be quarantined, go through :func:`ingest` on their raw
-    lines.  ``bad_numbers`` names the columns whose text is no number of their type;
-    they are null.  Without ``columns`` types are inferred in a distributed pass.
+    Large files are read in several splits at once.  A line's number is its place in its split plus
+    the lines of the splits before it, which are counted first.  A byte-order mark is left out.
+    """
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"),
+    )
+    splits = text.groupBy("file_name", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    splits, size = _written_once(splits.select("file_name", "split", (before - F.col("first") + 1).alias("shift")))
+    numbered = text.join(F.broadcast(splits) if size <= broadcast_bytes else splits, ["file_name", "split"])
+    line_no = F.col("at") + F.col("shift")
+    line = F.when(line_no == 1, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line"))
+    return numbered.select("file_name", line_no.alias("line_no"), line.alias("line"))
+
+
+def read_csv_files(spark: SparkSession, path: str, columns: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """Rows of the CSV files with a header row under ``path``.
+
+    With ``columns`` (name, type) nothing is inferred, files may order their columns
+    differently, and lines that don't parse are left out; :func:`write_ingested` on
+    :func:`csv_file_lines` also keeps those.  Without ``columns`` types are inferred in a
+    distributed pass, and all files must share one header.
     """
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
     if columns is None:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.csv(path)
-    by_lower = {c.strip().lower(): c for c in raw.columns}
-    selected, bad = [], []
-    for name, dtype in columns:
-        source = F.col(f"`{by_lower[name.lower()]}`")
-        if dtype == "string":
-            selected.append(source.alias(name))
-        else:
-            selected.append(F.trim(source).try_cast(dtype).alias(name))
-            bad.append(F.when(_bad_number(F.trim(source), F.lit(dtype)), F.lit(name)))
-    return raw.select(*selected, F.array_compact(F.array(*bad)).alias("bad_numbers"))
+        return spark.read.option("header", True).option("quote", '"').option("escape", '"').option("inferSchema", True).csv(path)
+    return ingest(csv_file_lines(spark, path), columns)[0].select(*[name for name, _ in columns])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlab.__main__ import resolve
 from churnlab.operators.spellings import canonical_spellings, with_canonical
-from churnlab.plans import catalog, customer_jobs
+from churnlab.plans import catalog, customer_jobs, export_jobs
 from churnlab.plans.training import prepare
 from churnlab.spec import CUSTOMER_SPEC
 
@@ -23,7 +23,7 @@ def tables():
 def test_names_on_the_command_line():
     assert resolve("top_runs") is catalog.top_runs_report
     assert resolve("holdout_split") is catalog.holdout_split_report
-    assert resolve("csv_train_job") is customer_jobs.csv_train_job
+    assert resolve("csv_train_job") is export_jobs.csv_train_job
     with pytest.raises(SystemExit):
         resolve("no_such_job")
 
@@ -51,12 +51,6 @@ def test_leakage_audit_adds_up(spark, tables):
     assert (rows["all"]["holdout_rows"], rows["all"]["auc"]) == (trained["holdout_rows"], pytest.approx(trained["holdout_auc"]))
 
 
-def test_training_from_export_lines(spark, tables):
-    row = customer_jobs.csv_train_job(spark, tables).first()
-    assert row["parsed_rows"] == row["rejected_rows"] + row["train_rows"] + row["holdout_rows"]
-    assert row["files"] > 0 and row["quarantined_lines"] > 0 and row["run_id"]
-
-
 def test_rows_without_a_key_are_rejected(spark, tables):
     customers = catalog.bank_customers(spark, tables)
     keyless = customers.withColumn("id", F.when(F.col("id") % 2 == 0, F.col("id")))

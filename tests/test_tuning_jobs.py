@@ -81,7 +81,8 @@ def test_jobs_on_named_files(spark, bank, scratch_dir):
     bank.select(*text).unionByName(broken).coalesce(1).write.csv(f"{out}/export", header=True, escape='"')
     summary = resolve("train_from_csv")(spark, f"{out}/export", f"{out}/model").first()
     assert summary["train_rows"] + summary["holdout_rows"] + summary["rejected_rows"] == bank.count()
-    assert [r["bad_numbers"] for r in spark.read.parquet(f"{out}/model/bad_numbers").collect()] == [["Age"]]
+    quarantined = spark.read.parquet(f"{out}/model/lines").where(F.col("reason").isNotNull()).collect()
+    assert [r["reason"] for r in quarantined] == ["bad_number"] and ",old," in quarantined[0]["line"]
     pending = f"{tables_dir('sf0.001')}/pending_customers.parquet"
     by_unit = file_jobs.score_with_unit(spark, pending, f"{out}/model/model", f"{out}/a")
     by_run = file_jobs.score_with_best_run(spark, pending, f"{out}/model/runs", f"{out}/b")
