@@ -36,7 +36,7 @@ from churnlab.plans.training import fit_unit, gbt_of, prepare, score_encoded
 from churnlab.plans.tuning_jobs import tune
 from churnlab.sources.csv_export import infer_schema, ingest, write_ingested
 from churnlab.sources.requests import decode_requests, rejected_requests
-from churnlab.sources.tables import new_run_folder, read_table, write_parquet
+from churnlab.sources.tables import new_run_folder, read_table, stream_source, write_parquet
 from churnlab.spec import CUSTOMER_COLUMNS, CUSTOMER_SPEC, FeatureSpec, feature_types
 from churnlab.streaming import scoring_stream as ss
 
@@ -889,17 +889,10 @@ def train_and_tune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- streaming
 
-def _request_source(spark: SparkSession, tables_dir: str):
-    """A file-stream source over the requests table, and its schema."""
-    path = f"{tables_dir.rstrip('/')}/{REQUESTS}.parquet"
-    # A file stream reads a folder or a pattern; a pattern matches the one table file.
-    return f"{path[:-1]}[{path[-1]}]", read_table(spark, tables_dir, REQUESTS).schema
-
-
 def request_decode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring requests decoded as a stream into typed records (rejects to their own output)."""
     out = new_run_folder(spark, "request_decode_stream")
-    source, schema = _request_source(spark, tables_dir)
+    source, schema = stream_source(spark, tables_dir, REQUESTS)
     ss.decode_stream(spark, source, schema, feature_types(CUSTOMER_SPEC), f"{out}/out", f"{out}/checkpoint")
     return ss.read_output(spark, f"{out}/out", "records", ss.RECORD_COLUMNS)
 
@@ -907,7 +900,7 @@ def request_decode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring requests scored as they arrive with a unit saved by training."""
     out, result = _train_and_save(spark, tables_dir, "stream_score_job")
-    source, schema = _request_source(spark, tables_dir)
+    source, schema = stream_source(spark, tables_dir, REQUESTS)
     ss.score_stream(spark, source, schema, feature_types(CUSTOMER_SPEC), list(CUSTOMER_SPEC.categorical),
                     result.unit_path, f"{out}/out", f"{out}/checkpoint")
     return ss.read_output(spark, f"{out}/out", "scores", ss.SCORE_COLUMNS)
@@ -916,7 +909,7 @@ def stream_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_score_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly requests, scored records and rejects per channel over the scoring stream."""
     out, result = _train_and_save(spark, tables_dir, "stream_score_monitor")
-    source, schema = _request_source(spark, tables_dir)
+    source, schema = stream_source(spark, tables_dir, REQUESTS)
     ss.monitor_stream(spark, source, schema, feature_types(CUSTOMER_SPEC), list(CUSTOMER_SPEC.categorical),
                       result.unit_path, f"{out}/out", f"{out}/checkpoint")
     return ss.monitor_totals(ss.read_output(spark, f"{out}/out", "monitor", ss.MONITOR_PARTS))

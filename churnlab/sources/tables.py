@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WRITE_MODES = ("error", "errorifexists", "overwrite", "append", "ignore")
 
@@ -15,6 +16,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, StructType]:
+    """A pattern by which a file stream finds the table ``name``, and its schema."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    # A file stream reads a folder or a pattern; a pattern also matches a table of one file.
+    return f"{path[:-1]}[{path[-1]}]", read_table(spark, tables_dir, name).schema
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet; by default fail when ``path`` already exists."""
     if mode not in WRITE_MODES:

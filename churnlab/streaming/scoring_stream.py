@@ -5,8 +5,9 @@ Every job has the same shape:
     file stream -> foreachBatch: drop resent copies, decode, write
 
 Resent requests are exact copies (same id and arrival time).  Each batch records the
-ids it took, and later batches leave those out, looking only at ids recorded for their
-own arrival times.  Requests are never dropped for arriving late or out of order.
+ids it took by the day they arrived, and later batches leave those out.  They read only
+the days that their own requests arrived on, so this does not grow with the stream's age.
+Requests are never dropped for arriving late or out of order.
 
 Each micro-batch writes its outputs to folders named after the batch id, in
 overwrite mode.  The file source logs its offsets before a batch runs, so after
@@ -18,6 +19,8 @@ not depend on where batches start and end.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -45,25 +48,35 @@ def request_stream(spark: SparkSession, source: str, schema: T.StructType, setti
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", settings.max_files_per_trigger).parquet(source)
 
 
-def _write_batch(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
+    """Write one batch's part of an output; a replayed batch replaces it."""
     df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
 
 
-def new_requests(batch: DataFrame, batch_id: int, out_dir: str, settings: StreamSettings) -> DataFrame:
+@contextmanager
+def new_requests(batch: DataFrame, batch_id: int, out_dir: str, settings: StreamSettings) -> Iterator[DataFrame]:
     """The batch's requests that no earlier batch took, each once; records them under ``taken``.
 
-    Only earlier batches count, so a batch that is replayed after a stop gives the same rows.
+    The batch is read once and kept until the block ends.  Only earlier batches count, so a
+    batch that is replayed after a stop gives the same rows.
     """
-    key, arrival, path = settings.key, settings.arrival, f"{out_dir}/taken"
-    fresh = batch.dropDuplicates([key])
-    if path_exists(batch.sparkSession, path):
-        first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
-        schema = T.StructType([batch.schema[key], batch.schema[arrival], T.StructField("batch_id", T.LongType())])
-        taken = batch.sparkSession.read.schema(schema).parquet(path)
-        taken = taken.where((F.col("batch_id") < batch_id) & F.col(arrival).between(F.lit(first), F.lit(last)))
-        fresh = fresh.join(taken.select(key), key, "left_anti").select(*batch.columns)
-    _write_batch(fresh.select(key, arrival), out_dir, "taken", batch_id)
-    return fresh
+    spark, key, path = batch.sparkSession, settings.key, f"{out_dir}/taken"
+    day = F.floor(F.unix_seconds(settings.arrival) / 86400).cast("int")
+    fresh = batch.dropDuplicates([key]).withColumn("arrival_day", day).persist()
+    try:
+        days = [f"{path}/arrival_day={r[0]}" for r in fresh.select("arrival_day").distinct().collect()]
+        if known := [folder for folder in days if path_exists(spark, folder)]:
+            schema = T.StructType([batch.schema[key]]).add("arrival_day", T.IntegerType()).add("batch_id", T.LongType())
+            taken = spark.read.schema(schema).option("basePath", path).parquet(*known).where(F.col("batch_id") < batch_id)
+            new = fresh.join(taken, [key, "arrival_day"], "left_anti")
+        else:
+            new = fresh
+        # A replayed batch takes the same requests, so it replaces just its own folders.
+        new.select(key, "arrival_day", F.lit(batch_id).alias("batch_id")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("arrival_day", "batch_id").parquet(path)
+        yield new.select(*batch.columns)
+    finally:
+        fresh.unpersist()
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
@@ -74,9 +87,10 @@ def read_output(spark: SparkSession, out_dir: str, name: str, schema: str) -> Da
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    """Handle all batches that are there now, going on where the checkpoint ends."""
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.outputMode(mode).foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -113,12 +127,13 @@ def decode_stream(spark: SparkSession, source: str, schema: T.StructType, featur
     """Decode requests into ``records`` and ``rejects`` outputs below ``out_dir``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked_requests = check_requests(new_requests(batch, batch_id, out_dir, settings), features).persist()
-        _write_batch(explode_records(checked_requests, features, [settings.key]), out_dir, "records", batch_id)
-        _write_batch(only_rejected(checked_requests, [settings.key, settings.channel]), out_dir, "rejects", batch_id)
-        checked_requests.unpersist()
+        with new_requests(batch, batch_id, out_dir, settings) as requests:
+            checked_requests = check_requests(requests, features).persist()
+            write_batch(explode_records(checked_requests, features, [settings.key]), out_dir, "records", batch_id)
+            write_batch(only_rejected(checked_requests, [settings.key, settings.channel]), out_dir, "rejects", batch_id)
+            checked_requests.unpersist()
 
-    _run(request_stream(spark, source, schema, settings), handle, checkpoint)
+    run_batches(request_stream(spark, source, schema, settings), handle, checkpoint)
 
 
 def score_stream(spark: SparkSession, source: str, schema: T.StructType, features: list[tuple[str, str]],
@@ -128,14 +143,15 @@ def score_stream(spark: SparkSession, source: str, schema: T.StructType, feature
     unit = PipelineModel.load(unit_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked_requests = vocabulary_check(check_requests(new_requests(batch, batch_id, out_dir, settings), features), unit, categorical).persist()
-        scores = add_scores(unit.transform(explode_records(checked_requests, features, [settings.key])),
-                            [settings.key, "position"]).select(settings.key, "position", "probability", "prediction")
-        _write_batch(scores, out_dir, "scores", batch_id)
-        _write_batch(only_rejected(checked_requests, [settings.key, settings.channel]), out_dir, "rejects", batch_id)
-        checked_requests.unpersist()
+        with new_requests(batch, batch_id, out_dir, settings) as requests:
+            checked_requests = vocabulary_check(check_requests(requests, features), unit, categorical).persist()
+            scores = add_scores(unit.transform(explode_records(checked_requests, features, [settings.key])),
+                                [settings.key, "position"]).select(settings.key, "position", "probability", "prediction")
+            write_batch(scores, out_dir, "scores", batch_id)
+            write_batch(only_rejected(checked_requests, [settings.key, settings.channel]), out_dir, "rejects", batch_id)
+            checked_requests.unpersist()
 
-    _run(request_stream(spark, source, schema, settings), handle, checkpoint)
+    run_batches(request_stream(spark, source, schema, settings), handle, checkpoint)
 
 
 def monitor_stream(spark: SparkSession, source: str, schema: T.StructType, features: list[tuple[str, str]],
@@ -145,27 +161,28 @@ def monitor_stream(spark: SparkSession, source: str, schema: T.StructType, featu
     unit = PipelineModel.load(unit_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked_requests = vocabulary_check(check_requests(new_requests(batch, batch_id, out_dir, settings), features), unit, categorical).persist()
-        # window() aligns to the epoch, so hours are UTC hours whatever the session time zone.
-        hour = F.window(F.col(settings.sent), "1 hour")["start"].alias("window_start")
-        requests = checked_requests.select(settings.key, settings.channel, hour, "reason")
-        scores = add_scores(unit.transform(explode_records(checked_requests, features, [settings.key])), [settings.key])
-        per_request = scores.groupBy(settings.key).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("probability").alias("p"),
-            F.count_if(F.col("prediction") == 1.0).alias("leavers"),
-        )
-        joined = requests.join(per_request, settings.key, "left")
-        parts = joined.groupBy("window_start", settings.channel).agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("scored_records"),
-            F.count_if(F.col("reason").isNotNull()).cast("long").alias("rejected_requests"),
-            F.sum("p").alias("probability_sum"),
-            F.coalesce(F.sum("leavers"), F.lit(0)).cast("long").alias("predicted_leavers"),
-        )
-        _write_batch(parts, out_dir, "monitor", batch_id)
-        checked_requests.unpersist()
-
-    _run(request_stream(spark, source, schema, settings), handle, checkpoint)
+        with new_requests(batch, batch_id, out_dir, settings) as taken:
+            checked_requests = vocabulary_check(check_requests(taken, features), unit, categorical).persist()
+            # window() aligns to the epoch, so hours are UTC hours whatever the session time zone.
+            hour = F.window(F.col(settings.sent), "1 hour")["start"].alias("window_start")
+            requests = checked_requests.select(settings.key, settings.channel, hour, "reason")
+            scores = add_scores(unit.transform(explode_records(checked_requests, features, [settings.key])), [settings.key])
+            per_request = scores.groupBy(settings.key).agg(
+                F.count(F.lit(1)).alias("n"), F.sum("probability").alias("p"),
+                F.count_if(F.col("prediction") == 1.0).alias("leavers"),
+            )
+            joined = requests.join(per_request, settings.key, "left")
+            parts = joined.groupBy("window_start", settings.channel).agg(
+                F.count(F.lit(1)).alias("requests"),
+                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("scored_records"),
+                F.count_if(F.col("reason").isNotNull()).cast("long").alias("rejected_requests"),
+                F.sum("p").alias("probability_sum"),
+                F.coalesce(F.sum("leavers"), F.lit(0)).cast("long").alias("predicted_leavers"),
+            )
+            write_batch(parts, out_dir, "monitor", batch_id)
+            checked_requests.unpersist()
+
+    run_batches(request_stream(spark, source, schema, settings), handle, checkpoint)
 
 
 def monitor_totals(parts: DataFrame, channel: str = "channel") -> DataFrame:
