@@ -122,7 +122,7 @@ class PieceCodec:
 
     def _learn(self, words: list[str]) -> None:
         """Encode ``words`` and remember them."""
-        raw = [w.replace("▁", " ").encode("utf-8", "replace") for w in words]
+        raw = [w.encode("utf-8", "replace") for w in words]
         data = np.frombuffer(b"\xff".join(raw) + b"\xff", np.uint8)
         edges = self._edges(data)
         sizes = np.array([len(r) for r in raw])
@@ -152,7 +152,8 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         for begin in range(0, len(texts), 500):
-            split = [WORD.findall(" " + t) if t else [] for t in texts[begin : begin + 500]]
+            # The model's sign for a space means a space in texts, too.
+            split = [WORD.findall(" " + t.replace("▁", " ")) if t else [] for t in texts[begin : begin + 500]]
             if len(self._known) > CACHED_WORDS:
                 self._known = {}
             new, size = [], 0

@@ -127,7 +127,8 @@ def toxicity_features(docs: DataFrame, lexicon: dict[str, float], *keep: str) ->
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on at most ``rows`` labelled documents; without both labels the score is a constant.
 
-    The lexicon and trees come from four fifths of the sample, the calibration from all of it.
+    The lexicon and trees come from four fifths of the sample, the calibration from the last fifth.  Where
+    that fifth lacks a label, the trees' own probability is the score.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sample = labelled_sample(docs, labels, label, rows).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5))).checkpoint()
@@ -139,10 +140,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAM
     rows_ = toxicity_features(sample, lexicon, "label", "part").checkpoint().coalesce(2)
     vectors = rows_.select("label", "part", array_to_vector("statistics").alias("features")).cache()
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, minInstancesPerNode=3, seed=7).fit(vectors.where("part > 0"))
-    scored = trees.transform(vectors).select("label", vector_to_array("probability")[1].alias("raw"))
-    curve = IsotonicRegression(featuresCol="raw").fit(scored)
+    apart = vectors.where("part = 0")
+    points = ((0.0, 0.0), (1.0, 1.0))
+    if apart.select("label").distinct().count() == 2:
+        scored = trees.transform(apart).select("label", vector_to_array("probability")[1].alias("raw"))
+        curve = IsotonicRegression(featuresCol="raw").fit(scored)
+        points = tuple(zip(curve.boundaries.toArray().tolist(), curve.predictions.toArray().tolist()))
     vectors.unpersist()
-    points = tuple(zip(curve.boundaries.toArray().tolist(), curve.predictions.toArray().tolist()))
     return ToxicityModel(lexicon, trees, points)
 
 

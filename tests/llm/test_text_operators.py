@@ -137,6 +137,16 @@ def test_sentence_pieces_equal_the_library(docs):
         assert r["decoded"] == texts[r["doc_id"]]
 
 
+def test_sign_for_a_space_counts_as_one(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path, random_ = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), random.Random(8)
+    texts = ["A▁ ", "▁", *("".join(random_.choices("ab ▁cé\n", k=random_.randint(1, 12))) for _ in range(300))]
+    model = SentencePieceProcessor(model_file=path)
+    for r in encode_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect():
+        assert np.frombuffer(r["token_ids"], "<u4").tolist() == model.encode(texts[r["doc_id"]])
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = np.concatenate([rng.integers(-50, 50, (300, 6)), np.full((40, 6), 9)])
