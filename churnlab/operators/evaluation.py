@@ -41,6 +41,21 @@ def auc_by_group(df: DataFrame, score: str, label: str, groups: list[str] | tupl
     The score must be non-null and not NaN.  ``auc`` is null when a class is absent.
     """
     groups = list(groups)
+    summed = score_ranks(df, score, label, groups, buckets).groupBy(*(groups or ["_all"])).agg(
+        F.sum("pos").alias("positives"),
+        F.sum("neg").alias("negatives"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below").cast("double") + F.col("neg") / 2.0)).alias("_u"),
+    )
+    auc = F.when(
+        (F.col("positives") > 0) & (F.col("negatives") > 0),
+        F.col("_u") / (F.col("positives").cast("double") * F.col("negatives").cast("double")),
+    )
+    return summed.select(*groups, F.col("positives").cast("long"), F.col("negatives").cast("long"), auc.alias("auc"))
+
+
+def score_ranks(df: DataFrame, score: str, label: str, groups: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Each group's distinct scores with pos and neg, the rows that have them, and pos_below and neg_below,
+    those with a lower score.  Without groups a column ``_all`` stands for them."""
     keys = groups if groups else ["_all"]
     data = df.select(*[F.col(g) for g in groups], F.col(score).cast("double").alias("score"),
                      F.col(label).alias("label"))
@@ -64,33 +79,23 @@ def auc_by_group(df: DataFrame, score: str, label: str, groups: list[str] | tupl
         edges = per_score.groupBy(*keys).agg(F.percentile_approx("score", probs, 10000).alias("edges"))
         # One row per group, each with buckets - 1 edges.
         bucketed = per_score.join(F.broadcast(edges), keys).withColumn(
-            "bucket", _count_at_or_below(F.col("edges"), F.col("score"), buckets - 1)
+            "bucket", count_at_or_below(F.col("edges"), F.col("score"), buckets - 1)
         ).drop("edges")
     else:
         bucketed = per_score.withColumn("bucket", F.lit(0))
 
-    totals = bucketed.groupBy(*keys, "bucket").agg(F.sum("neg").alias("bucket_neg"))
+    totals = bucketed.groupBy(*keys, "bucket").agg(F.sum("pos").alias("bucket_pos"), F.sum("neg").alias("bucket_neg"))
     before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "bucket", F.coalesce(F.sum("bucket_neg").over(before), F.lit(0)).alias("neg_before"))
+    offsets = totals.select(*keys, "bucket", *[
+        F.coalesce(F.sum(f"bucket_{c}").over(before), F.lit(0)).alias(f"{c}_before") for c in ("pos", "neg")])
     # At most (groups x buckets) rows: small enough to broadcast by construction.
     with_offsets = bucketed.join(F.broadcast(offsets), keys + ["bucket"])
     inside = Window.partitionBy(*keys, "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = with_offsets.withColumn(
-        "neg_below", F.col("neg_before") + F.coalesce(F.sum("neg").over(inside), F.lit(0))
-    )
-    summed = ranked.groupBy(*keys).agg(
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos").cast("double") * (F.col("neg_below").cast("double") + F.col("neg") / 2.0)).alias("_u"),
-    )
-    auc = F.when(
-        (F.col("positives") > 0) & (F.col("negatives") > 0),
-        F.col("_u") / (F.col("positives").cast("double") * F.col("negatives").cast("double")),
-    )
-    return summed.select(*groups, F.col("positives").cast("long"), F.col("negatives").cast("long"), auc.alias("auc"))
+    return with_offsets.select(*keys, "score", "pos", "neg", *[
+        (F.col(f"{c}_before") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_below") for c in ("pos", "neg")])
 
 
-def _count_at_or_below(edges: Column, value: Column, size: int) -> Column:
+def count_at_or_below(edges: Column, value: Column, size: int) -> Column:
     """How many of the sorted ``edges`` are <= ``value``: a binary search in
     ceil(log2(size + 1)) steps, monotone in ``value``."""
     steps = max(1, math.ceil(math.log2(size + 1)))
@@ -107,6 +112,44 @@ def _count_at_or_below(edges: Column, value: Column, size: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"].cast("int")
 
 
+def compare_aucs(scored: DataFrame, label: str) -> DataFrame:
+    """Whether model b ranks the same records better than model a: a paired test of their AUCs.
+
+    ``scored`` has margin_a, margin_b and a label of 1 (leaver) or 0 (stayer).  A leaver's placement is the
+    share of stayers with a lower margin, a stayer's that of leavers with a higher one, ties counting half.
+    One row: leavers, stayers, auc_a, auc_b, difference (b - a), std_error, p_value (two-sided, normal).
+    What cannot be told, without both classes, with a single record of one or without any spread, is null.
+    """
+    # Records with the same two margins have the same placements, so they are counted together first.
+    ensure_checkpoint_dir(scored.sparkSession)
+    alike = scored.groupBy("margin_a", "margin_b", F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    margins = [F.struct(F.lit(m).alias("model"), F.col(f"margin_{m}").alias("score")) for m in "ab"]
+    ranks = score_ranks(scored.select(F.col(label).alias("label"), F.inline(F.array(*margins))), "score", "label", ["model"])
+    sizes = {r["label"]: r["n"] for r in alike.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    leavers, stayers = sizes.get(1, 0), sizes.get(0, 0)
+    found = (leavers, stayers, None, None, None, None, None)
+    if leavers and stayers:
+        placement = {1: (F.col("neg_below") + F.col("neg") / 2) / stayers, 0: (leavers - F.col("pos_below") - F.col("pos") / 2) / leavers}
+        for m in "ab":
+            own = ranks.where(F.col("model") == m).select(
+                F.col("score").alias(f"margin_{m}"), *[value.alias(f"{m}_{y}") for y, value in placement.items()])
+            alike = alike.join(own, f"margin_{m}")
+        a, b = (F.when(F.col("label") == 1, F.col(f"{m}_1")).otherwise(F.col(f"{m}_0")) for m in "ab")
+        n, d = F.col("n"), F.col("b") - F.col("a")
+        rows = alike.select("label", "n", a.alias("a"), b.alias("b")).groupBy("label").agg(
+            *[F.sum(n * x).alias(name) for name, x in (("a", F.col("a")), ("b", F.col("b")), ("d", d), ("dd", d * d))]).collect()
+        sums = {r["label"]: r for r in rows}
+        auc_a, auc_b = sums[1]["a"] / leavers, sums[1]["b"] / leavers
+        error = p_value = None
+        if leavers > 1 and stayers > 1:
+            spread = [max(0.0, (sums[y]["dd"] - sums[y]["d"] ** 2 / size) / (size - 1)) / size for y, size in ((1, leavers), (0, stayers))]
+            error = math.sqrt(sum(spread))
+            p_value = math.erfc(abs(auc_b - auc_a) / error / math.sqrt(2)) if error else None
+        found = (leavers, stayers, auc_a, auc_b, auc_b - auc_a, error, p_value)
+    return scored.sparkSession.createDataFrame([found], "leavers long, stayers long, auc_a double, auc_b double, "
+                                               "difference double, std_error double, p_value double")
+
+
 def binned_auc(df: DataFrame, scores: list[str], label: str, bins: int = 1000,
                relative_error: float = 1e-4) -> DataFrame:
     """AUC of each score column from at most ``bins`` equal-count score bins.
@@ -165,7 +208,7 @@ def lift_table(scored: DataFrame, probability: str, label: str, groups: int = 10
     edges = scored.agg(F.percentile_approx(probability, probs, 10000).alias("edges")).withColumn("_one", F.lit(1))
     # One row of edges, joined on a constant key.
     banded = scored.withColumn("_one", F.lit(1)).join(F.broadcast(edges), "_one").select(
-        (F.lit(groups) - _count_at_or_below(F.col("edges"), F.col(probability), groups - 1)).alias("band"),
+        (F.lit(groups) - count_at_or_below(F.col("edges"), F.col(probability), groups - 1)).alias("band"),
         F.col(label).alias("y"),
     )
     counted = banded.groupBy("band").agg(

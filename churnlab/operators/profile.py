@@ -8,6 +8,10 @@ reshaped to one row per column with ``explode`` over the one aggregate row.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,47 +120,44 @@ def check_duplicates(df: DataFrame, fail: bool = False) -> DataFrame:
     return summary
 
 
+def _products(columns: int, centre: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For all rows of a partition: counts, sums, squares and products of every pair of columns, as one row."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((4, columns, columns))
+        for batch in batches:
+            values = batch.to_numpy(dtype=float, na_value=np.nan) - centre
+            there = ~np.isnan(values)
+            values, there = np.where(there, values, 0.0), there.astype(float)
+            total += [there.T @ there, values.T @ there, (values * values).T @ there, values.T @ values]
+        yield pd.DataFrame({"sums": [total.ravel()]})
+
+    return add_up
+
+
 def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of numeric columns: (var_a, var_b, r).
 
-    Each pair uses the rows where both are non-null and not NaN.  r is null for
-    fewer than two such rows or a constant variable; it is clipped to [-1, 1] and
-    exactly 1 on the diagonal.  Every row emits one (pair, x, y) cell per
-    unordered pair, and one grouped aggregation (combined partially on each
-    partition) gives all pairs at once.
+    Each pair uses the rows where both are non-null and not NaN.  r is null for fewer than two such
+    rows or a variable that is constant in them; it is clipped to [-1, 1] and exactly 1 on the diagonal.
+    A partition sends on one row of sums, made by matrix products; values are taken from their column's
+    mean first, so that large numbers lose no digits.
     """
-    clean = [valid_number(df, v).cast("double").alias(f"v{i}") for i, v in enumerate(variables)]
-    pairs = [(i, j) for i in range(len(variables)) for j in range(i, len(variables))]
-    cells = df.select(*clean).select(
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(f"v{i}").alias("x"), F.col(f"v{j}").alias("y"))
-            for i, j in pairs
-        ])).alias("c")
-    ).select("c.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = cells.groupBy("a", "b").agg(
-        F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")
-    )
-    r = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
-    # least/greatest skip nulls, so clip only a value that exists.
-    r = F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(
-        F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-    )
-    names = F.array(*[F.lit(v) for v in variables])
-    spark = df.sparkSession
-    all_pairs = spark.createDataFrame([(i, j) for i, j in pairs], "a int, b int")
-    # At most one row per unordered pair on each side.
-    found = all_pairs.join(F.broadcast(stats.select("a", "b", r.alias("r"))), ["a", "b"], "left")
-    mirrored = found.select(
-        F.posexplode(F.array(
-            F.struct(F.col("a").alias("i"), F.col("b").alias("j")),
-            F.struct(F.col("b").alias("i"), F.col("a").alias("j")),
-        )).alias("k", "p"), "r", "a", "b",
-    ).where((F.col("a") != F.col("b")) | (F.col("k") == 0))
-    return mirrored.select(
-        F.element_at(names, F.col("p.i") + 1).alias("var_a"),
-        F.element_at(names, F.col("p.j") + 1).alias("var_b"),
-        "r",
-    )
+    clean = df.select(*[valid_number(df, v).cast("double").alias(f"v{i}") for i, v in enumerate(variables)])
+    means = clean.agg(*[F.avg(c).alias(c) for c in clean.columns]).first()
+    size, centre = len(variables), np.array([m or 0.0 for m in means])
+    sums = clean.mapInPandas(_products(size, centre), "sums array<double>").select(F.posexplode("sums").alias("place", "value"))
+    total = np.zeros(4 * size * size)
+    for row in sums.groupBy("place").agg(F.sum("value").alias("value")).collect():
+        total[row["place"]] = row["value"]
+    n, of_x, squares, products = total.reshape(4, size, size)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread = squares - of_x * of_x / n
+        spread = np.where((n > 1) & (spread > 1e-12 * squares), spread, np.nan)
+        r = ((products - of_x * of_x.T / n) / np.sqrt(spread * spread.T)).clip(-1, 1)
+    rows = [(a, b, None if np.isnan(r[i, j]) else 1.0 if i == j else float(r[i, j]))
+            for i, a in enumerate(variables) for j, b in enumerate(variables)]
+    return df.sparkSession.createDataFrame(rows, "var_a string, var_b string, r double")
 
 
 def label_rate(df: DataFrame, columns: list[str], label: str) -> DataFrame:

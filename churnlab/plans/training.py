@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import first_failure
-from churnlab.operators.boosting import DEFAULT_PARAMS, add_scores, fit_gbt
+from churnlab.operators.boosting import DEFAULT_PARAMS, add_scores, fit_gbt, gbt_of
 from churnlab.operators.encoding import Vocabulary, build_encoder, fit_vocabulary
 from churnlab.operators.evaluation import auc_by_group
 from churnlab.operators.split import with_side
@@ -129,14 +129,6 @@ def fit_unit(prepared: PreparedData, **params) -> PipelineModel:
     return PipelineModel(stages=[*prepared.encoder.stages, model])
 
 
-def gbt_of(unit: PipelineModel):
-    """The boosted-tree stage of a unit."""
-    for stage in unit.stages:
-        if isinstance(stage, GBTClassificationModel):
-            return stage
-    raise ValueError("unit holds no boosted-tree model")
-
-
 def encoder_of(unit: PipelineModel) -> PipelineModel:
     """The encoding stages of a unit, without the model."""
     return PipelineModel(stages=[s for s in unit.stages if not isinstance(s, GBTClassificationModel)])

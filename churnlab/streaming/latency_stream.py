@@ -6,10 +6,11 @@ quantiles are those of all requests, whatever the batches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlab.operators.quantiles import quantiles_of_counts
 from churnlab.streaming.scoring_stream import StreamSettings, new_requests, request_stream, run_batches, write_batch
 
 DELAY_COUNTS = "window_start timestamp, channel string, delay_us bigint, requests bigint"
@@ -53,26 +54,11 @@ def latency_quantiles(counts: DataFrame, percents: tuple[int, ...] = PERCENTS) -
         F.coalesce(F.sum(F.when(F.col("delay_us").isNull(), F.col("requests"))), F.lit(0)).alias("skewed_requests"),
         F.max("delay_us").alias("longest"),
     )
-    delays = counts.where("delay_us is not null").groupBy(*group, "delay_us").agg(F.sum("requests").alias("n"))
-    delays = delays.withColumn("second", F.floor(F.col("delay_us") / 1_000_000))
-    seconds = delays.groupBy(*group, "second").agg(F.sum("n").alias("n"))
-    all_of, earlier = Window.partitionBy(*group), Window.partitionBy(*group).orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    seconds = seconds.select("*", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(all_of).alias("total"))
-    sought = seconds.withColumn("percent", F.explode(F.lit(list(percents)))).withColumn(
-        "place", F.ceil(F.col("total") * F.col("percent") / 100)).where("before < place and place <= before + n")
-
-    a, b = delays.alias("a"), sought.select(*group, "second", "percent", "place", "before").alias("b")
-    same = (F.col("a.second") == F.col("b.second")) & (F.col("a.window_start") == F.col("b.window_start"))
-    near = a.join(b, same & F.col("a.channel").eqNullSafe(F.col("b.channel"))).select("a.*", "percent", "place", "before")
-    upto = Window.partitionBy(*group, "percent").orderBy("delay_us")
-    reached = near.withColumn("reached", F.col("before") + F.sum("n").over(upto)).where("reached >= place")
-
-    def seconds_of(delay: Column) -> Column:
-        return delay / 1_000_000
-
-    values = reached.groupBy(*group).agg(
-        *[seconds_of(F.min(F.when(F.col("percent") == p, F.col("delay_us")))).alias(f"p{p}_seconds") for p in percents])
+    delays = counts.where("delay_us is not null").groupBy(*group, F.col("delay_us").alias("value")).agg(F.sum("requests").alias("n"))
+    found = quantiles_of_counts(delays.withColumn("bucket", F.floor(F.col("value") / 1_000_000)), group, percents)
+    values = found.groupBy(*group).agg(
+        *[(F.min(F.when(F.col("percent") == p, F.col("value"))) / 1_000_000).alias(f"p{p}_seconds") for p in percents])
     same = (F.col("t.window_start") == F.col("v.window_start")) & F.col("t.channel").eqNullSafe(F.col("v.channel"))
     return totals.alias("t").join(values.alias("v"), same, "left").select(
         "t.window_start", "t.channel", "requests", "skewed_requests", *[f"p{p}_seconds" for p in percents],
-        seconds_of(F.col("longest")).alias("max_seconds"))
+        (F.col("longest") / 1_000_000).alias("max_seconds"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from churnlab.__main__ import resolve
+from churnlab.operators.evaluation import compare_aucs
 from churnlab.operators.spellings import canonical_spellings, with_canonical
 from churnlab.plans import catalog, customer_jobs, export_jobs
 from churnlab.plans.training import prepare
@@ -60,5 +63,26 @@ def test_rows_without_a_key_are_rejected(spark, tables):
 
 def test_scores_of_the_best_run(spark, tables):
     rows = customer_jobs.best_run_score_job(spark, tables).collect()
-    assert len({(r["run_id"], r["max_iter"]) for r in rows}) == 1 and rows[0]["max_iter"] in (5, 9)
-    assert len({r["id"] for r in rows}) == len(rows)
+    # The larger model ranks the held-out customers better, also in a comparison that trains both anew.
+    difference = customer_jobs.run_difference_job(spark, tables).first()
+    assert difference["difference"] != 0 and {r["max_iter"] for r in rows} == {9 if difference["difference"] > 0 else 5}
+    assert len({r["run_id"] for r in rows}) == 1 and len({r["id"] for r in rows}) == len(rows)
+    assert 0 < difference["p_value"] < 1
+
+
+def test_paired_aucs_equal_all_pairs(spark):
+    random = np.random.default_rng(6)
+    rows = [(float(a), float(a + random.integers(-2, 3)), int(a + random.normal() > 4), "x") for a in random.integers(0, 8, 300)]
+    table = spark.createDataFrame(rows, "margin_a double, margin_b double, churned int, score string")
+    found = compare_aucs(table, "churned").first()
+    a, b, y = (np.array([r[i] for r in rows]) for i in range(3))
+    wins = [np.sign(m[y == 1][:, None] - m[y == 0]) / 2 + 0.5 for m in (a, b)]
+    change = wins[1] - wins[0]
+    error = np.sqrt(change.mean(axis=1).var(ddof=1) / (y == 1).sum() + change.mean(axis=0).var(ddof=1) / (y == 0).sum())
+    assert tuple(found)[:2] == ((y == 1).sum(), (y == 0).sum())
+    want = (wins[0].mean(), wins[1].mean(), change.mean(), error, math.erfc(abs(change.mean()) / error / math.sqrt(2)))
+    assert tuple(found)[2:] == pytest.approx(want)
+    swapped = compare_aucs(table.toDF("margin_b", "margin_a", "churned", "score"), "churned").first()
+    assert (swapped["difference"], swapped["p_value"]) == (-found["difference"], found["p_value"])
+    assert tuple(compare_aucs(table.where("churned = 1"), "churned").first())[2:] == (None,) * 5
+    assert compare_aucs(table.withColumn("margin_b", F.col("margin_a")), "churned").first()["p_value"] is None
