@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import select_where
-from churnlab.sources.tables import ensure_checkpoint_dir
+from churnlab.sources.tables import BROADCAST_BYTES, written_once
 
 # A field after its comma: plain text and quoted parts; a quote that never closes runs to the line's end.
 FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
@@ -27,8 +27,7 @@ QUOTED = r'"([^"]*+)(?:"(?=(")?)|\z)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TYPES = ("int", "bigint")
-#: A table of headers up to this size is sent to every task; beyond it, stretches of so many lines are joined.
-BROADCAST_BYTES = 32 << 20
+#: Where the headers are too large to send to every task, stretches of so many lines are joined with them.
 STRETCH_LINES = 1_000_000
 
 
@@ -54,16 +53,9 @@ def headers(split: DataFrame) -> DataFrame:
     )
 
 
-def _written_once(table: DataFrame) -> tuple[DataFrame, int]:
-    """The table, read back from the checkpoint folder, and its size in bytes as text."""
-    ensure_checkpoint_dir(table.sparkSession)
-    table = table.checkpoint()
-    return table, table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-
-
 def with_headers(split: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, stretch_lines: int = STRETCH_LINES) -> DataFrame:
     """Each line with its file's header.  No line is shuffled unless the headers are too large to broadcast."""
-    found, size = _written_once(headers(split))
+    found, size = written_once(headers(split))
     if size <= broadcast_bytes:
         return split.join(F.broadcast(found), "file_name", "left")
     stretch = F.floor(F.col("line_no") / stretch_lines).alias("stretch")
@@ -202,7 +194,7 @@ def csv_file_lines(spark: SparkSession, path: str, broadcast_bytes: int = BROADC
     splits = text.groupBy("file_name", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
     earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
-    splits, size = _written_once(splits.select("file_name", "split", (before - F.col("first") + 1).alias("shift")))
+    splits, size = written_once(splits.select("file_name", "split", (before - F.col("first") + 1).alias("shift")))
     numbered = text.join(F.broadcast(splits) if size <= broadcast_bytes else splits, ["file_name", "split"])
     line_no = F.col("at") + F.col("shift")
     line = F.when(line_no == 1, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line"))

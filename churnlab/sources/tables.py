@@ -6,8 +6,11 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: A table up to this size (as text) may be sent to every task.
+BROADCAST_BYTES = 32 << 20
 WRITE_MODES = ("error", "errorifexists", "overwrite", "append", "ignore")
 
 
@@ -59,6 +62,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
 
+def written_once(table: DataFrame) -> tuple[DataFrame, int]:
+    """The table, read back from the checkpoint folder, and its size in bytes as text."""
+    ensure_checkpoint_dir(table.sparkSession)
+    table = table.checkpoint()
+    return table, table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def new_run_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh folder name below the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/{prefix}-{uuid.uuid4().hex}"

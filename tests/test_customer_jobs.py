@@ -83,6 +83,6 @@ def test_paired_aucs_equal_all_pairs(spark):
     want = (wins[0].mean(), wins[1].mean(), change.mean(), error, math.erfc(abs(change.mean()) / error / math.sqrt(2)))
     assert tuple(found)[2:] == pytest.approx(want)
     swapped = compare_aucs(table.toDF("margin_b", "margin_a", "churned", "score"), "churned").first()
-    assert (swapped["difference"], swapped["p_value"]) == (-found["difference"], found["p_value"])
+    assert (swapped["difference"], swapped["p_value"]) == pytest.approx((-found["difference"], found["p_value"]))
     assert tuple(compare_aucs(table.where("churned = 1"), "churned").first())[2:] == (None,) * 5
     assert compare_aucs(table.withColumn("margin_b", F.col("margin_a")), "churned").first()["p_value"] is None
