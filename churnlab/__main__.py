@@ -15,13 +15,13 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from churnlab.plans import catalog, customer_jobs, explain_jobs, export_jobs, file_jobs, stream_jobs, surname_jobs
+from churnlab.plans import catalog, customer_jobs, explain_jobs, export_jobs, file_jobs, request_jobs, stream_jobs, surname_jobs
 
 
 def resolve(name: str):
     """The report or job of that name; functions that a module only imports don't count."""
     for candidate in (name, f"{name}_report"):
-        for module in (catalog, customer_jobs, explain_jobs, export_jobs, file_jobs, stream_jobs, surname_jobs):
+        for module in (catalog, customer_jobs, explain_jobs, export_jobs, file_jobs, request_jobs, stream_jobs, surname_jobs):
             fn = getattr(module, candidate, None)
             if getattr(fn, "__module__", None) == module.__name__ and not candidate.startswith("_"):
                 return fn

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from churnlab.operators.partial_dependence import partial_dependence
 from churnlab.operators.quantiles import column_limits
 from churnlab.operators.score_reasons import explain_scores
+from churnlab.operators.segments import band_of, log_loss, weak_segments
 from churnlab.operators.tree_leaves import leaves_of
 from churnlab.plans.jobs import load_unit, scoring_checks, train_job
-from churnlab.plans.training import checked_rows, fit_unit, prepare, training_rows
+from churnlab.plans.training import checked_rows, fit_unit, prepare, score_encoded, training_rows
 from churnlab.sources.tables import new_run_folder, read_table, write_parquet
 from churnlab.spec import CUSTOMER_SPEC, FeatureSpec
 
@@ -43,3 +44,19 @@ def partial_dependence_report(spark: SparkSession, tables_dir: str) -> DataFrame
     categories = {c: prepared.vocabulary.labels(c) for c in CUSTOMER_SPEC.categorical}
     numbers = column_limits(prepared.train, CUSTOMER_SPEC.numeric)
     return partial_dependence(fit_unit(prepared), CUSTOMER_SPEC, prepared.holdout.select(*CUSTOMER_SPEC.features), categories, numbers)
+
+
+def weak_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The held-out customers, grouped by up to three features, on whom the default model errs most.
+
+    Numbers are cut into bands at the deciles of the training rows; the limits are written as a table.
+    """
+    out, spec = new_run_folder(spark, "weak_segments"), CUSTOMER_SPEC
+    prepared = prepare(read_table(spark, tables_dir, "bank_customers"), spec, read_once=True)
+    limits = column_limits(prepared.train, spec.numeric, smallest=False)
+    listed = [(c, band, limit) for c, values in limits.items() for band, limit in enumerate(values, 1)]
+    write_parquet(spark.createDataFrame(listed, "feature string, band int, upper_limit double"), f"{out}/bands")
+    scored = score_encoded(fit_unit(prepared), prepared.holdout, [*spec.features, spec.target])
+    bands = [F.col(c) if c in spec.categorical else band_of(F.col(c), limits[c]).alias(c) for c in spec.features]
+    records = scored.select(*bands, spec.target, log_loss(F.col("margin"), F.col(spec.target)).alias("loss"))
+    return spark.read.parquet(write_parquet(weak_segments(records, spec.features, spec.target, "loss"), f"{out}/segments"))

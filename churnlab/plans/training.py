@@ -129,6 +129,13 @@ def fit_unit(prepared: PreparedData, **params) -> PipelineModel:
     return PipelineModel(stages=[*prepared.encoder.stages, model])
 
 
+def fit_rows(rows: DataFrame, spec: FeatureSpec, **params) -> PipelineModel:
+    """A unit fitted on all of ``rows``, which must be valid (see :func:`validity`); none is held out."""
+    encoder = build_encoder(rows, spec, fit_vocabulary(rows, list(spec.categorical)))
+    model = fit_gbt(encoder.transform(rows), spec.target, **{**DEFAULT_PARAMS, **params})
+    return PipelineModel(stages=[*encoder.stages, model])
+
+
 def encoder_of(unit: PipelineModel) -> PipelineModel:
     """The encoding stages of a unit, without the model."""
     return PipelineModel(stages=[s for s in unit.stages if not isinstance(s, GBTClassificationModel)])

@@ -121,10 +121,11 @@ def explode_records(checked_requests: DataFrame, features: list[tuple[str, str]]
     return exploded.select(*keep, F.col("position").cast("int"), *[F.col(f"r.{n}").alias(n) for n, _ in features])
 
 
-def decode_requests(requests: DataFrame, features: list[tuple[str, str]], key: str = "request_id") -> DataFrame:
-    """Typed rows of every valid request, each resent request once."""
+def decode_requests(requests: DataFrame, features: list[tuple[str, str]], key: str = "request_id",
+                    also: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of every valid request, each resent request once; columns named in ``also`` stay on them."""
     checked_requests = check_requests(requests.dropDuplicates([key]), features)
-    return explode_records(checked_requests, features, [key])
+    return explode_records(checked_requests, features, [key, *also])
 
 
 def rejected_requests(requests: DataFrame, features: list[tuple[str, str]], key: str = "request_id",

@@ -34,6 +34,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def write_parts(table: DataFrame, path: str, by: list[str]) -> None:
+    """Write the table in parts, replacing only those that it has itself."""
+    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

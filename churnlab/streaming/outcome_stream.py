@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlab.functions.columns import utc_day
 from churnlab.operators.boosting import add_scores, probability_of
 from churnlab.operators.evaluation import auc_by_group
 from churnlab.sources.requests import check_requests, explode_records
-from churnlab.sources.tables import path_exists
+from churnlab.sources.tables import path_exists, write_parts
 from churnlab.streaming.scoring_stream import StreamSettings, request_stream, run_batches, vocabulary_check
 
 #: Keeps the state on the executors' disks instead of in their memory.
@@ -35,8 +36,7 @@ def scored_records(requests: DataFrame, features: list[tuple[str, str]], categor
     checked = vocabulary_check(check_requests(requests, features), unit, categorical)
     records = explode_records(checked, features, [settings.key, settings.sent])
     scores = add_scores(unit.transform(records), [settings.key, "position", settings.sent])
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(settings.sent) / 86400).cast("int"))
-    return scores.select(F.col(settings.key).alias("request_id"), F.col("position").cast("long"), day.alias("day"), "margin")
+    return scores.select(F.col(settings.key).alias("request_id"), F.col("position").cast("long"), utc_day(settings.sent).alias("day"), "margin")
 
 
 def daily_evaluation(records: DataFrame) -> DataFrame:
@@ -64,11 +64,6 @@ def current_records(spark: SparkSession, out_dir: str, days: list | None = None,
     return written.groupBy("request_id", "position", "day").agg(last).select("request_id", "position", "day", "last.*")
 
 
-def _write_parts(table: DataFrame, path: str, by: list[str]) -> None:
-    """Write the table's parts, replacing only those that are there already."""
-    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
-
-
 def outcome_stream(spark: SparkSession, requests: tuple[str, T.StructType], outcomes: tuple[str, T.StructType],
                    features: list[tuple[str, str]], categorical: list[str], unit_path: str, out_dir: str, checkpoint: str,
                    settings: StreamSettings = StreamSettings()) -> None:
@@ -88,9 +83,9 @@ def outcome_stream(spark: SparkSession, requests: tuple[str, T.StructType], outc
     def handle(changed: DataFrame, batch_id: int) -> None:
         changed = changed.where("day is not null").withColumn("batch_id", F.lit(batch_id)).persist()
         if days := [row["day"] for row in changed.select("day").distinct().collect()]:
-            _write_parts(changed, f"{out_dir}/records", ["day", "batch_id"])
+            write_parts(changed, f"{out_dir}/records", ["day", "batch_id"])
             records = current_records(changed.sparkSession, out_dir, days, batch_id)
-            _write_parts(daily_evaluation(records), f"{out_dir}/daily", ["day"])
+            write_parts(daily_evaluation(records), f"{out_dir}/daily", ["day"])
         changed.unpersist()
 
     configured = spark.conf.get(STATE_STORE_SETTING, None)

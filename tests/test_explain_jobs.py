@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnlab.operators.quantiles import column_limits
 from churnlab.operators.score_reasons import explain_scores
+from churnlab.operators.segments import weak_segments
 from churnlab.operators.tree_leaves import leaves_of
 from churnlab.plans import explain_jobs
 from churnlab.plans.training import fit_unit, prepare, score_raw
@@ -92,3 +93,50 @@ def test_reasons_add_up_to_the_margin(spark, prepared, unit, tmp_path):
     both = reasons.select("id", F.col("margin").alias("told"), total.alias("total")).join(scored, "id")
     assert both.count() == reasons.count()
     assert both.where("abs(told - margin) > 1e-9 or abs(total - margin) > 1e-9").isEmpty()
+
+
+def _segments_by_hand(rows, features, depth, size_weight=0.05):
+    """All combinations in plain Python, without leaving any out early."""
+    overall, found = sum(r["loss"] for r in rows) / len(rows), {}
+    for size in range(1, depth + 1):
+        for chosen in combinations(features, size):
+            groups = {}
+            for r in rows:
+                groups.setdefault(tuple(x for c in chosen for x in (c, str(r[c]))), []).append(r)
+            for key, members in groups.items():
+                mean = sum(r["loss"] for r in members) / len(members)
+                score = (1 - size_weight) * (mean / overall - 1) - size_weight * (len(rows) / len(members) - 1)
+                if score > 1e-12:
+                    found[key + (None,) * 2 * (depth - size)] = (len(members), sum(r["y"] for r in members), mean, score)
+    return found
+
+
+@pytest.mark.parametrize("size_weight", [0.05, 0.002])
+def test_weak_segments_equal_all_combinations(spark, size_weight):
+    rng = np.random.default_rng(3)
+    # Made-up records; one combination of three columns has much larger losses than its parts, and c never changes.
+    rows = [{"a": int(a), "b": str(b), "c": 1, "d": int(d), "e": int(e), "y": int(y), "loss": float(x + 3 * (a == 1 and b == 2 and d == 0))}
+            for a, b, d, e, y, x in zip(*[rng.integers(0, k, 3000) for k in (4, 5, 3, 40, 2)], rng.exponential(0.3, 3000))]
+    table = spark.createDataFrame(rows, "a int, b string, c int, d int, e int, y int, loss double")
+    found = {tuple(r)[:6]: tuple(r)[6:] for r in weak_segments(table, ("a", "b", "c", "d", "e"), "y", "loss", 3, size_weight).collect()}
+    want = _segments_by_hand(rows, ("a", "b", "c", "d", "e"), 3, size_weight)
+    assert found.keys() == want.keys() and ("a", "1", "b", "2", "d", "0") in want
+    assert all(found[k] == pytest.approx(want[k]) for k in want)
+    assert weak_segments(table.limit(0), ("a", "b"), "y", "loss").isEmpty()
+
+
+def test_weak_segments_of_customers(spark, prepared):
+    found = {tuple(r)[:6]: tuple(r)[6:] for r in explain_jobs.weak_segments_job(spark, tables_dir("sf0.001")).collect()}
+    trained = [r.asDict() for r in prepared.train.select(*SPEC.numeric).collect()]
+    limits = {}
+    for c in SPEC.numeric:
+        values = sorted(r[c] for r in trained)
+        limits[c] = sorted({values[-(-p * len(values) // 100) - 1] for p in range(10, 101, 10)})
+    rows = []
+    for r in score_raw(fit_unit(prepared), prepared.holdout.select(*SPEC.features, SPEC.target), [*SPEC.features, SPEC.target]).collect():
+        band = {c: next((i for i, x in enumerate(limits[c], 1) if r[c] <= x), len(limits[c])) for c in SPEC.numeric}
+        right = r["probability"] if r[SPEC.target] else 1 - r["probability"]
+        rows.append({**{c: r[c] for c in SPEC.categorical}, **band, "y": r[SPEC.target], "loss": -math.log(right)})
+    want = _segments_by_hand(rows, SPEC.features, 3)
+    assert found.keys() == want.keys() and found
+    assert all(found[k] == pytest.approx(want[k]) for k in want)
