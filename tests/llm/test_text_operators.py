@@ -19,7 +19,7 @@ from churnlab.llm.personal_data import fit_entity_field, find_personal_data, red
 from churnlab.llm.quality_rules import fit_quality_rules, score_quality
 from churnlab.llm.repeated_passages import remove_repeated_passages
 from churnlab.llm.sentence_pieces import encode_pieces
-from churnlab.llm.topk_search import exact_top_k
+from churnlab.llm.topk_search import exact_top_k, find_cells, usable_vectors
 from churnlab.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from churnlab.llm.word_tokenizer import default_tokenizer_path
 
@@ -172,6 +172,29 @@ def test_nearest_vectors_of_repeated_ids(spark):
     assert sorted(tuple(r) for r in exact_top_k(table, table, 6).collect()) == sorted(want)
 
 
+def test_nearest_vectors_skip_far_cells(spark):
+    rng = np.random.default_rng(8)
+    # Made-up clusters in all directions, with copies, ties and one cluster that holds a third of all rows.
+    middles = rng.normal(size=(40, 16)) * 400
+    owner = np.where(rng.random(4000) < 0.33, 0, rng.integers(0, 40, 4000))
+    vectors = np.floor(middles[owner] + rng.normal(size=(4000, 16)) * 12)
+    vectors[100:140] = vectors[100]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    scores = vectors @ vectors[::20].T
+    want = []
+    for n, q in enumerate(range(0, 4000, 20)):
+        best = sorted((-int(s), i) for i, s in enumerate(scores[:, n]) if i != q)[:5]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    queries = table.where("vec_id % 20 = 0")
+    assert sorted(tuple(r) for r in exact_top_k(table, queries, 5, block_rows=50).collect()) == want
+
+    cells, _ = find_cells(usable_vectors(table), 50)
+    worst = spark.createDataFrame([(q, float(s)) for q, rank, _, s in want if rank == 5], "vec_id long, worst double")
+    asked = cells.add_nearest(usable_vectors(queries)).drop("distance").join(worst, "vec_id")
+    reached = [len(r["cells"]) for r in cells.add_reachable(asked).collect()]
+    assert len(cells.held[16]) > 50 and np.mean(reached) < len(cells.held[16]) / 4
+
+
 def test_personal_data(spark):
     # Addresses and numbers are made up.
     text = "Mail a.b@mail.example.com or call +1 (499) 555-6503, host 10.0.0.7, card 4111 1111 1111 1111. 300.1.1.1"
