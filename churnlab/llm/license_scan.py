@@ -75,6 +75,8 @@ AFTER_HEADER = r"(?m)^(?![ \t]*(?:#|//|/\*|\*|--|;|%|<!--|\r?$))."
 GAP = r"\n[\s#/*;%-]*\n"
 #: Stretches of a line, in words before and after one that speaks of a licence, also compared alone.
 STRETCHES = ((4, 0), (8, 0), (0, 7), (0, 9), (4, 3))
+#: Keys over which the files with one notice are spread.
+NOTICE_SHARES = 16
 
 
 def known_texts() -> list[tuple[str, str]]:
@@ -170,7 +172,10 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str, str]] = NOTICE
     distinct = own.groupBy("passage").agg(F.first("line").alias("line"), F.first("words").alias("words"))
     stated = F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"(?i)-only\b|-or-later\b|\+", "")
     stated = speaking.select("file", F.lit(0).alias("rank"), stated.alias("license"), F.lit(1.0).alias("similarity")).where("license <> ''")
-    noticed = own.select("file", "rank", "passage").join(_similar(distinct, notices), "passage").select("file", "rank", "license", "similarity").union(stated)
+    # A notice may stand in a third of all files, so its files are spread over several keys.
+    share = F.pmod(F.xxhash64("file"), F.lit(NOTICE_SHARES)).cast("int").alias("share")
+    known = _similar(distinct, notices).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(NOTICE_SHARES - 1))))
+    noticed = own.select("file", "rank", "passage", share).join(known, ["passage", "share"]).select("file", "rank", "license", "similarity").union(stated)
     noticed = noticed.groupBy("file").agg(F.min(F.struct("rank", (-F.col("similarity")).alias("s"), "license")).alias("best"))
     noticed = noticed.select("file", "best.license", (-F.col("best.s")).alias("similarity"))
 
