@@ -117,8 +117,7 @@ LEFT JOIN gen ON b.Gender = gen.v
 def string_index_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geography and Gender codes 0..k-1, most frequent first, fitted on all rows."""
     df = bank_customers(spark, tables_dir)
-    vocabulary = fit_vocabulary(df, list(CUSTOMER_SPEC.categorical))
-    coded = er.index_codes(df.select("id", *CUSTOMER_SPEC.categorical), CUSTOMER_SPEC, vocabulary)
+    coded = er.with_category_codes(df.select("id", *CUSTOMER_SPEC.categorical), CUSTOMER_SPEC)
     return coded.select("id", "geography_code", "gender_code")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnlab.operators.boosting import importance_by_column
 from churnlab.operators.encoding import build_encoder, fit_vocabulary, slot_names_from_metadata, slot_sources
-from churnlab.operators.encoding_reports import index_codes, onehot_arrays
+from churnlab.operators.encoding_reports import index_codes, onehot_arrays, with_category_codes
 from churnlab.operators.evaluation import auc_by_group, binned_auc, lift_table
 from churnlab.operators.split import with_side
 from churnlab.operators.stump import best_stump
@@ -49,6 +49,17 @@ def test_vocabulary_order_and_null(spark):
     assert fit_vocabulary(df, ["g"]).labels("g") == ["c", "a", "b"]
 
 
+def test_codes_by_sort_equal_the_fitted_ones(spark):
+    # Many values of equal count, a frequent one, nulls and a column without values.
+    values = [f"v{i % 700}" for i in range(1000)] + ["hot"] * 300 + [None] * 5
+    df = spark.createDataFrame([(i, v, "b" if i % 3 else "a", None) for i, v in enumerate(values)], "id int, g string, h string, n string")
+    spec = FeatureSpec(key="id", label="y", features=("g", "h", "n"), categorical=("g", "h", "n"))
+    want = {tuple(r) for r in index_codes(df, spec, fit_vocabulary(df, ["g", "h", "n"])).select("id", "g_code", "h_code", "n_code").collect()}
+    for broadcast_bytes in (1 << 20, 0):
+        coded = with_category_codes(df, spec, broadcast_bytes).select("id", "g_code", "h_code", "n_code").collect()
+        assert len(coded) == len(values) and {tuple(r) for r in coded} == want
+
+
 def test_onehot_report_matches_ml_encoder(spark):
     spec = FeatureSpec(key="id", label="y", features=("g", "x"), categorical=("g",))
     df = spark.createDataFrame([(i, g, float(i)) for i, g in enumerate("aabbbcx")], "id int, g string, x double")
