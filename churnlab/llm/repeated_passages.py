@@ -28,9 +28,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.shingles import mix
+from churnlab.sources.tables import ensure_checkpoint_dir
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 64
+#: Bits of a text's key.
+KEY_BITS = 63
 #: Places of an anchor in one part.
 PART_PLACES = 4_000
 #: Bytes indexed together.
@@ -256,7 +259,24 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
 
-def remove_repeated_passages(docs: DataFrame, part_places: int = PART_PLACES) -> DataFrame:
+def _with_keys(texts: DataFrame, key_bits: int) -> DataFrame:
+    """``texts`` with a key that is equal for equal texts only.
+
+    The key is short, as millions of passages carry it.  Where different texts have one, which
+    happens to a handful among billions, all but the first get a number below 0 instead.
+    """
+    ensure_checkpoint_dir(texts.sparkSession)
+    key = F.shiftrightunsigned(F.xxhash64("digest"), 64 - key_bits)
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    digests = texts.groupBy(key.alias("key")).agg(F.array_sort(F.collect_set("digest")).alias("found"))
+    later = digests.where(F.size("found") > 1).select(F.explode(F.slice("found", 2, F.size("found"))).alias("digest"))
+    own = later.withColumn("own", -F.row_number().over(Window.orderBy("digest")).cast("long")).checkpoint()
+    if own.isEmpty():
+        return texts.withColumn("key", key).drop("digest")
+    return texts.join(F.broadcast(own), "digest", "left").withColumn("key", F.coalesce("own", key)).drop("digest", "own")
+
+
+def remove_repeated_passages(docs: DataFrame, part_places: int = PART_PLACES, key_bits: int = KEY_BITS) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining UTF-8 bytes) of each row of ``docs``.
 
     Null text counts as empty.  Texts under 200 bytes stay whole.  Rows that repeat a text, with
@@ -265,8 +285,8 @@ def remove_repeated_passages(docs: DataFrame, part_places: int = PART_PLACES) ->
     no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    # Rows are known by their text's hash, so doc_ids may repeat or be null.
-    rows = docs.select(F.xxhash64(F.sha2(text, 256)).alias("key"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    # Rows are known by their text, so doc_ids may repeat or be null.
+    rows = _with_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")), key_bits)
     copies = F.count(F.lit(1)).alias("copies")
     # The only shuffle of whole texts: both joins below read it.
     texts = rows.groupBy("key").agg(F.first("text").alias("text"), F.min("doc_id").alias("doc_id"), copies)

@@ -66,8 +66,8 @@ def test_exact_duplicates(docs):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(keep.values())
 
 
-@pytest.mark.parametrize("part_places", [4000, 2])
-def test_repeated_passages(docs, part_places):
+@pytest.mark.parametrize(("part_places", "key_bits"), [(4000, 63), (2, 63), (4000, 2)])
+def test_repeated_passages(docs, part_places, key_bits):
     rows = _pairs(docs)
     seen = Counter(t.encode()[i : i + 200] for _, t in rows for i in range(len(t.encode()) - 199))
     want = []
@@ -77,7 +77,7 @@ def test_repeated_passages(docs, part_places):
             if seen[data[k : k + 200]] > 1:
                 gone.update(range(k, k + 200))
         want.append((i, len(data), len(gone), sum(k - 1 not in gone for k in gone), bytes(b for k, b in enumerate(data) if k not in gone)))
-    assert sorted(tuple(r) for r in remove_repeated_passages(docs, part_places).collect()) == sorted(want)
+    assert sorted(tuple(r) for r in remove_repeated_passages(docs, part_places, key_bits).collect()) == sorted(want)
 
 
 def test_near_duplicates(docs):
