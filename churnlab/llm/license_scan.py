@@ -144,10 +144,11 @@ def _similar(passages: DataFrame, notices: list[tuple[str, str, str]]) -> DataFr
 
 
 def scan_licenses(files: DataFrame, notices: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
-    """doc_id, path, license, similarity and license_from for every row of ``files`` (doc_id, path, text).
+    """doc_id, path, license, similarity, license_from and identifier for every row of ``files`` (doc_id, path, text).
 
-    license_from is the file's own path, or that of the licence file it inherits from; all three
-    are null where neither is found.  An SPDX identifier or a licence file's whole text goes
+    license_from is the file's own path, or that of the licence file it inherits from; all are
+    null where neither is found.  identifier is the SPDX identifier as it is written, which also
+    tells GPL-3.0-only from GPL-3.0-or-later; it is null where the licence comes from other words.  An SPDX identifier or a licence file's whole text goes
     before single notices; of equally similar ones the first by name wins.  A licence file that
     is not recognised also ends the search above it.  Of several licence files in a directory
     the first recognised one by path counts.  Null texts have no notice.  A row with a null
@@ -170,18 +171,20 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str, str]] = NOTICE
     own = speaking.select("file", F.inline(found)).withColumn("passage", F.sha2(F.concat(F.col("line").cast("string"), "words"), 256))
     # Equal passages are compared once, however many files carry them.
     distinct = own.groupBy("passage").agg(F.first("line").alias("line"), F.first("words").alias("words"))
-    stated = F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"(?i)-only\b|-or-later\b|\+", "")
-    stated = speaking.select("file", F.lit(0).alias("rank"), stated.alias("license"), F.lit(1.0).alias("similarity")).where("license <> ''")
+    stated = speaking.select("file", F.lit(0).alias("rank"), F.regexp_extract("text", SPDX, 1).alias("identifier")).where("identifier <> ''")
+    license_name = F.regexp_replace("identifier", r"(?i)-only\b|-or-later\b|\+", "")
+    stated = stated.select("file", "rank", license_name.alias("license"), F.lit(1.0).alias("similarity"), "identifier")
     # A notice may stand in a third of all files, so its files are spread over several keys.
     share = F.pmod(F.xxhash64("file"), F.lit(NOTICE_SHARES)).cast("int").alias("share")
     known = _similar(distinct, notices).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(NOTICE_SHARES - 1))))
-    noticed = own.select("file", "rank", "passage", share).join(known, ["passage", "share"]).select("file", "rank", "license", "similarity").union(stated)
-    noticed = noticed.groupBy("file").agg(F.min(F.struct("rank", (-F.col("similarity")).alias("s"), "license")).alias("best"))
-    noticed = noticed.select("file", "best.license", (-F.col("best.s")).alias("similarity"))
+    noticed = own.select("file", "rank", "passage", share).join(known, ["passage", "share"])
+    noticed = noticed.select("file", "rank", "license", "similarity", F.lit(None).cast("string").alias("identifier")).union(stated)
+    noticed = noticed.groupBy("file").agg(F.min(F.struct("rank", (-F.col("similarity")).alias("s"), "license", "identifier")).alias("best"))
+    noticed = noticed.select("file", "best.license", (-F.col("best.s")).alias("similarity"), "best.identifier")
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     licensed = files.where(is_licence).select("path", "file").distinct().join(noticed, "file", "left").groupBy(folder.alias("above"))
-    licensed = licensed.agg(F.min(F.struct(F.col("license").isNull().alias("unknown"), "path", "license", "similarity")).alias("given"))
+    licensed = licensed.agg(F.min(F.struct(F.col("license").isNull().alias("unknown"), "path", "license", "similarity", "identifier")).alias("given"))
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     inherited = (
@@ -203,5 +206,6 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str, str]] = NOTICE
             F.coalesce("license", "given.license").alias("license"),
             F.coalesce("similarity", "given.similarity").alias("similarity"),
             F.when(F.col("license").isNotNull(), F.col("path")).when(~F.col("given.unknown"), F.col("given.path")).alias("license_from"),
+            F.when(F.col("license").isNotNull(), F.col("identifier")).otherwise(F.col("given.identifier")).alias("identifier"),
         )
     )

@@ -242,6 +242,17 @@ def test_licenses_of_files_without_a_path(spark):
     assert {r["doc_id"]: (r["license"], r["license_from"]) for r in got} == {1: ("MIT", None), 2: ("CC-BY-4.0", None), 3: (None, None), 4: (None, None)}
 
 
+def test_licence_identifiers_are_kept_as_written(spark):
+    rows = [("a/f.c", "// SPDX-License-Identifier: GPL-3.0-or-later"), ("a/g.c", "// SPDX-License-Identifier: GPL-3.0-only"),
+            ("b/LICENSE", "SPDX-License-Identifier: LGPL-2.1-or-later"), ("b/h.c", "int x;"), ("c/i.c", "Licensed under the MIT License."), ("c/j.c", None)]
+    files = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, path string, text string")
+    got = {r["path"]: (r["license"], r["identifier"]) for r in scan_licenses(files).collect()}
+    assert got == {
+        "a/f.c": ("GPL-3.0", "GPL-3.0-or-later"), "a/g.c": ("GPL-3.0", "GPL-3.0-only"), "b/LICENSE": ("LGPL-2.1", "LGPL-2.1-or-later"),
+        "b/h.c": ("LGPL-2.1", "LGPL-2.1-or-later"), "c/i.c": ("MIT", None), "c/j.c": (None, None),
+    }
+
+
 def test_licenses_by_text_header_and_identifier(spark):
     texts = dict(known_texts())
     header = "#!/bin/sh\n# Copyright 2020 A. Writer\n#\n# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n\necho"
