@@ -7,6 +7,8 @@ typed ``from_json`` per array.  The first applicable reason wins, in this order:
 
     malformed_json, no_data, missing_feature, ragged, empty, null_element, wrong_type
 
+An object that gives one name twice is malformed, as its value would be open to choice.
+
 Valid requests are exploded to one row per record with ``arrays_zip`` and
 ``posexplode``; each request is handled on its own, so the work is a per-row
 projection plus an explode, with no shuffle beyond removing resent copies.

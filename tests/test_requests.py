@@ -117,6 +117,7 @@ def test_payloads_are_decoded_strictly(spark):
         '{"data": {"Age": [1], "Geography": ["a"]}} x': "malformed_json",
         '{"data": {"Age": [1], "Geography": ["a"]}}{}': "malformed_json",
         "{'data': {'Age': [1], 'Geography': ['a']}}": "malformed_json",
+        '{"data": {"Age": [1], "Geography": ["a"], "x": 1, "x": 2}}': "malformed_json",
         '{"data": "{\\"Age\\": [1], \\"Geography\\": [\\"a\\"]}"}': "no_data",
         '{"data": {"Age": "[1]", "Geography": ["a"]}}': "missing_feature",
         '{"data": {"Age": [1], "Geography": [2]}}': "wrong_type",

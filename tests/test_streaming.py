@@ -102,6 +102,27 @@ def test_score_stream_equals_batch_scoring(spark, stream_dirs):
     assert agg[0] == requests.select("request_id").distinct().count()
     assert agg[1] == scores.count() and agg[2] == rejects.count()
 
+    # Row by row, from the scores and rejects of the other stream.
+    sums, want = {}, {}
+    for r in scores.collect():
+        n, p, leavers = sums.get(r["request_id"], (0, 0.0, 0))
+        sums[r["request_id"]] = (n + 1, p + r["probability"], leavers + int(r["prediction"]))
+    rejected = {r["request_id"] for r in rejects.collect()}
+    seconds = F.unix_seconds("sent_at").alias("sent")
+    for r in requests.select("request_id", "channel", seconds).distinct().collect():
+        n, p, leavers = sums.get(r["request_id"], (0, 0.0, 0))
+        old = want.get((r["sent"] // 3600, r["channel"]), (0, 0, 0, 0.0, 0))
+        new = (1, n, int(r["request_id"] in rejected), p, leavers)
+        want[r["sent"] // 3600, r["channel"]] = tuple(a + b for a, b in zip(old, new))
+    columns = ("requests", "scored_records", "rejected_requests", "predicted_leavers", "mean_probability")
+    rows = totals.select(F.unix_seconds("window_start").alias("start"), "channel", *columns).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        assert r["start"] % 3600 == 0
+        count, n, bad, p, leavers = want[r["start"] // 3600, r["channel"]]
+        assert tuple(r)[2:6] == (count, n, bad, leavers)
+        assert r["mean_probability"] == (pytest.approx(p / n) if n else None)
+
 
 def test_files_out_of_order_lose_no_request(spark, stream_dirs, tmp_path):
     source = tmp_path / "late"
