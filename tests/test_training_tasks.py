@@ -6,7 +6,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from churnlab.operators import boosting
+from churnlab.operators import boosting, tuning
 
 
 def _rows(spark, n):
@@ -36,4 +36,11 @@ def test_no_task_of_a_fit_gets_more_rows_than_the_limit(spark, monkeypatch):
     monkeypatch.setattr(GBTClassifier, "fit", lambda self, data: seen.append(_largest(data)) or fit(self, data))
     model = boosting.fit_gbt(_rows(spark, 5000), "y", maxIter=1, maxDepth=1)
     assert model.trees[0].numNodes == 3
-    assert len(seen) == 1 and max(seen) <= 500
+    grid = tuning.Grid(trees=(1,), depths=(1,), steps=(0.1,))
+    rows = _rows(spark, 5000).withColumnRenamed("y", "label")
+    assert [r["fold_auc"] for r in tuning.cross_validate(rows, "id", "label", grid).collect()] == [1.0] * 3
+    assert len(seen) == 4 and max(seen) <= 500
+
+
+def test_fewer_fits_run_at_once_on_large_tables():
+    assert [tuning.fits_at_once(n, 8) for n in (0, 1_000_000, 4_000_000, 15_000_000, 10**9)] == [8, 8, 4, 1, 1]
