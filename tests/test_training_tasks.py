@@ -44,3 +44,17 @@ def test_no_task_of_a_fit_gets_more_rows_than_the_limit(spark, monkeypatch):
 
 def test_fewer_fits_run_at_once_on_large_tables():
     assert [tuning.fits_at_once(n, 8) for n in (0, 1_000_000, 4_000_000, 15_000_000, 10**9)] == [8, 8, 4, 1, 1]
+
+
+def test_rows_that_reach_the_same_leaves_are_scored_together(spark):
+    rows = _rows(spark, 5000).withColumn("y", ((F.col("x") > 3) != (F.col("id") % 5 == 0)).cast("int"))
+    model = boosting.fit_gbt(rows, "y", maxIter=3, maxDepth=2)
+    found = boosting.prefix_margins(model, rows, "y").collect()
+    # x has seven values and y two, so there are at most 14 kinds of rows.
+    assert len(found) <= 14 and sum(r["records"] for r in found) == 5000
+    whole = model.transform(rows).groupBy("y", boosting.margin_of().alias("m")).count().collect()
+    want, got = {(r["y"], round(r["m"], 12)): r["count"] for r in whole}, {}
+    for r in found:
+        key = (r["y"], round(r["margin_3"], 12))
+        got[key] = got.get(key, 0) + r["records"]
+    assert got == want
