@@ -7,6 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from churnlab.operators import boosting, tuning
+from churnlab.plans.training import prepare
+from churnlab.spec import FeatureSpec
 
 
 def _rows(spark, n):
@@ -58,3 +60,12 @@ def test_rows_that_reach_the_same_leaves_are_scored_together(spark):
         key = (r["y"], round(r["margin_3"], 12))
         got[key] = got.get(key, 0) + r["records"]
     assert got == want
+
+
+def test_checked_rows_of_one_large_part_are_dealt_before_they_are_encoded(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_ROWS", 500)
+    spec = FeatureSpec(key="id", label="y", features=("x", "c"), categorical=("c",))
+    rows = _rows(spark, 5000).select("id", "x", "y", F.when(F.col("x") > 2, "a").otherwise("b").alias("c"))
+    prepared = prepare(rows, spec, read_once=True)
+    assert _largest(prepared.train) <= 500
+    assert sorted(r["id"] for r in prepared.labelled.select("id").collect()) == list(range(5000))
