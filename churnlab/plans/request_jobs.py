@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import utc_day
-from churnlab.operators.boosting import DEFAULT_PARAMS
+from churnlab.operators.boosting import DEFAULT_PARAMS, in_small_tasks
 from churnlab.operators.daily_profiles import FIGURES, merge_profiles, profile_days
 from churnlab.operators.evaluation import auc_by_group
 from churnlab.operators.runs import append_runs, new_run_record
@@ -90,7 +90,8 @@ def retrain_on_outcomes(customers: DataFrame, requests: DataFrame, outcomes: Dat
     known = spark.read.parquet(write_parquet(labelled.where("not later").drop("later"), f"{out_dir}/known"))
 
     columns = [*spec.features, target]
-    first = training_rows(checked_rows(customers, spec)).select(*columns)
+    # A large part of the customers is dealt first, or one task would check, write and encode all of it.
+    first = training_rows(checked_rows(in_small_tasks(customers), spec)).select(*columns)
     rows = first.withColumn("known", F.lit(0)).unionByName(known.select(*columns, F.lit(1).alias("known"))).checkpoint()
     retrained = fit_rows(rows, spec)
     path = save_unit(spark, retrained, f"{out_dir}/model")

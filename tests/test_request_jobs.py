@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from churnlab.operators import boosting
 from churnlab.operators.daily_profiles import FIGURES, merge_profiles
 from churnlab.plans import request_jobs as rj
 from churnlab.sources.requests import decode_requests
@@ -107,3 +108,20 @@ def test_retraining_is_recorded_and_blind_to_later_outcomes(spark, tmp_path):
     assert len(runs) == 2 and first["retrained"]["auc"] in {dict(r["metrics"])["test_roc"] for r in runs}
     margins = [score_raw(load_unit(r["artifact_path"]), known, ["request_id", "position"]).orderBy("request_id", "position").collect() for r in runs]
     assert margins[0] == margins[1]
+
+
+def test_customers_in_one_large_part_are_dealt_before_retraining(spark, tmp_path, monkeypatch):
+    tables = [read_table(spark, tables_dir("sf0.001"), t) for t in ("bank_customers", "score_requests", "request_outcomes")]
+    customers = tables[0].coalesce(1)
+    served = rj.fit_rows(rj.training_rows(rj.checked_rows(customers, SPEC)), SPEC, maxIter=1)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 500)
+    parts, fit = [], rj.fit_rows
+
+    def seen(rows, spec):
+        parts.extend(rows.where("known = 0").groupBy(F.spark_partition_id().alias("part")).count().collect())
+        return fit(rows, spec, maxIter=1)
+
+    monkeypatch.setattr(rj, "fit_rows", seen)
+    report = rj.retrain_on_outcomes(customers, *tables[1:], served, SPEC, str(tmp_path / "out"), str(tmp_path / "runs"))
+    assert max(r["count"] for r in parts) <= 500
+    assert sum(r["count"] for r in parts) == report.where("model = 'served'").first()["train_rows"] > 500
