@@ -12,9 +12,11 @@ from __future__ import annotations
 from itertools import combinations
 from math import factorial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlab.operators.boosting import in_small_tasks
 from churnlab.operators.tree_leaves import Leaf
 
 #: Counts made in one aggregation at most.
@@ -36,13 +38,21 @@ def background_shares(background: DataFrame, leaves: list[Leaf]) -> list[dict[tu
             all_met = all_met & leaves[i].meets(column)
         return F.avg(all_met.cast("double"))
 
-    for begin in range(0, len(wanted), COUNTS_AT_ONCE):
-        part = wanted[begin : begin + COUNTS_AT_ONCE]
-        row = background.agg(*[met(*w).alias(f"share_{n}") for n, w in enumerate(part)]).first()
-        for (i, chosen), share in zip(part, row):
-            if share is None:
-                raise ValueError("there are no background rows to compare records with")
-            shares[i][chosen] = share
+    if not wanted:
+        return shares
+    # Each aggregation reads the rows again; kept, they are checked and dealt once.
+    asked = sorted({column for leaf in leaves for column in leaf.columns})
+    rows = in_small_tasks(background.select(*asked)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for begin in range(0, len(wanted), COUNTS_AT_ONCE):
+            part = wanted[begin : begin + COUNTS_AT_ONCE]
+            row = rows.agg(*[met(*w).alias(f"share_{n}") for n, w in enumerate(part)]).first()
+            for (i, chosen), share in zip(part, row):
+                if share is None:
+                    raise ValueError("there are no background rows to compare records with")
+                shares[i][chosen] = share
+    finally:
+        rows.unpersist()
     return shares
 
 

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnlab.operators import boosting, score_reasons
 from churnlab.operators.quantiles import column_limits
 from churnlab.operators.score_reasons import explain_scores
 from churnlab.operators.segments import weak_segments
-from churnlab.operators.tree_leaves import leaves_of
+from churnlab.operators.tree_leaves import Leaf, leaves_of
 from churnlab.plans import explain_jobs
 from churnlab.plans.training import fit_unit, prepare, score_raw
 from churnlab.sources.tables import read_table
@@ -83,6 +84,30 @@ def test_reasons_equal_all_sets_of_features(prepared, unit):
             assert r[f] == pytest.approx(want, abs=1e-12)
 
 
+def test_background_rows_are_worked_out_once_and_dealt(spark, monkeypatch):
+    monkeypatch.setattr(score_reasons, "COUNTS_AT_ONCE", 1)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 500)
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        worked_out.add(1)
+        return value
+
+    background = spark.range(0, 2000, 1, 1).select(counted("id").alias("x"))
+    parts, frame = [], type(background)
+    persist = frame.persist
+
+    def kept(rows, *level):
+        parts.extend(r["count"] for r in rows.groupBy(F.spark_partition_id().alias("part")).count().collect())
+        return persist(rows, *level)
+
+    monkeypatch.setattr(frame, "persist", kept)
+    leaves = [Leaf(1.0, {"x": (-math.inf, limit)}) for limit in (499.0, 999.0, 1499.0)]
+    assert [s["x",] for s in score_reasons.background_shares(background, leaves)] == [0.25, 0.5, 0.75]
+    assert worked_out.value == sum(parts) == 2000 and max(parts) <= 500
+
+
 def test_reasons_add_up_to_the_margin(spark, prepared, unit, tmp_path):
     pending = read_table(spark, tables_dir("sf0.001"), "pending_customers")
     reasons = explain_jobs.write_score_reasons(pending, prepared.train, unit, SPEC, str(tmp_path))
